@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.plans import sales
+from stockflow.plans import posting, sales
+from stockflow.session import run_folder
 from stockflow.sources.tables import load_tables
 
 
@@ -98,3 +99,41 @@ def approx_heavy_configurations(spark: SparkSession, path: str) -> DataFrame:
 
 def sample_orders_by_status(spark: SparkSession, path: str) -> DataFrame:
     return sales.sample_orders_by_status(load_tables(spark, path))
+
+
+# Posting incoming order lines.  Jobs that change tables write them under a
+# fresh folder in spark.checkpoint.dir.
+
+def fill_unit_price(spark: SparkSession, path: str) -> DataFrame:
+    return posting.fill_unit_price(load_tables(spark, path))
+
+
+def first_fit_batch(spark: SparkSession, path: str) -> DataFrame:
+    return posting.first_fit_batch(load_tables(spark, path))
+
+
+def admit_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    return posting.admit_order_lines(load_tables(spark, path), run_folder(spark, "admit_order_lines"))
+
+
+def allocate_batches(spark: SparkSession, path: str) -> DataFrame:
+    return posting.allocate_batches(load_tables(spark, path), run_folder(spark, "allocate_batches"))
+
+
+def deduct_configuration_stock(spark: SparkSession, path: str) -> DataFrame:
+    return posting.deduct_configuration_stock(load_tables(spark, path),
+                                              run_folder(spark, "deduct_configuration_stock"))
+
+
+def deduct_product_stock(spark: SparkSession, path: str) -> DataFrame:
+    return posting.deduct_product_stock(load_tables(spark, path),
+                                        run_folder(spark, "deduct_product_stock"))
+
+
+def increment_order_totals(spark: SparkSession, path: str) -> DataFrame:
+    return posting.increment_order_totals(load_tables(spark, path),
+                                          run_folder(spark, "increment_order_totals"))
+
+
+def post_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    return posting.post_order_lines(load_tables(spark, path), run_folder(spark, "post_order_lines"))
