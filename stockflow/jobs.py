@@ -8,11 +8,18 @@ tables also write their results under a fresh folder inside the cluster's
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockflow.plans import posting, sales
+from stockflow.plans import changes, operations, posting, quality, sales
+from stockflow.schema import ALL_TABLES, STORED_TABLES
 from stockflow.session import run_folder
-from stockflow.sources.tables import load_tables
+from stockflow.sources import writers
+from stockflow.sources.tables import Tables, load_tables, write_tables
+
+UTC = dt.timezone.utc
 
 
 def order_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -137,3 +144,204 @@ def increment_order_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def post_order_lines(spark: SparkSession, path: str) -> DataFrame:
     return posting.post_order_lines(load_tables(spark, path), run_folder(spark, "post_order_lines"))
+
+
+# Data quality and loading.
+
+def validate_rows(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_rows(load_tables(spark, path))
+
+
+def validate_unique(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_unique(load_tables(spark, path))
+
+
+def validate_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_foreign_keys(load_tables(spark, path))
+
+
+def ingest_operational_tables(spark: SparkSession, path: str) -> DataFrame:
+    return quality.ingest_operational_tables(spark, path, run_folder(spark, "ingest"))
+
+
+# Bulk changes.
+
+def apply_defaults(spark: SparkSession, path: str) -> DataFrame:
+    """Incoming lines as order_items inserts that omit id and the audit columns."""
+    rows = changes.incoming_as_inserts(load_tables(spark, path))
+    out = changes.apply_defaults(rows, "order_items", dt.datetime(2026, 1, 1, tzinfo=UTC))
+    return out.select("seq", "order_id", "configuration_id", "price_per_unit", "quantity",
+                      "created_at", "updated_at")
+
+
+def assign_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Ids for the orders that incoming lines name but no header carries yet."""
+    t = load_tables(spark, path)
+    return changes.assign_ids(changes.orders_to_create(t), "request_key", "first_seq",
+                              t["order_headers"]).select("request_key", "first_seq", "new_id")
+
+
+def insert_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    return changes.insert_order_lines(load_tables(spark, path),
+                                      run_folder(spark, "insert_order_lines"))
+
+
+def update_order_status(spark: SparkSession, path: str) -> DataFrame:
+    """Cancel orders still new that were placed before 2025-12-20."""
+    t = load_tables(spark, path)
+    out = changes.cancel_stale_orders(t, dt.datetime(2025, 12, 20, tzinfo=UTC),
+                                      dt.datetime(2026, 1, 1, tzinfo=UTC))
+    folder = run_folder(spark, "update_order_status")
+    out.drop("changed").write.mode("overwrite").parquet(f"{folder}/order_headers")
+    written = spark.read.parquet(f"{folder}/order_headers")
+    return written.join(t["order_headers"].select("id", F.col("status").alias("_old")), "id") \
+        .select("id", "status", "updated_at",
+                (~F.col("status").eqNullSafe(F.col("_old"))).alias("changed"))
+
+
+def upsert_used_materials(spark: SparkSession, path: str) -> DataFrame:
+    out = changes.resolve_used_materials(load_tables(spark, path))
+    folder = run_folder(spark, "upsert_used_materials")
+    out.write.mode("overwrite").parquet(f"{folder}/manufacturing_used_materials")
+    return spark.read.parquet(f"{folder}/manufacturing_used_materials")
+
+
+def _write_and_report(spark: SparkSession, t: Tables, kept: dict, names, verb: str,
+                      job: str) -> DataFrame:
+    folder = run_folder(spark, job)
+    write_tables(kept, folder, names)
+    after = load_tables(spark, folder)
+    return changes.change_report(t, after, names, verb)
+
+
+def cascade_delete_products(spark: SparkSession, path: str) -> DataFrame:
+    """Delete every product whose id is divisible by 50, with all its dependents."""
+    t = load_tables(spark, path)
+    kept = changes.cascade_delete(t, "products", F.col("id") % 50 == 0)
+    return _write_and_report(spark, t, kept, STORED_TABLES, "deleted", "cascade_delete_products")
+
+
+def cascade_delete_clients(spark: SparkSession, path: str) -> DataFrame:
+    """Delete every client whose id is divisible by 97, with their orders and lines."""
+    t = load_tables(spark, path)
+    names = ("client_accounts", "order_headers", "order_items")
+    kept = changes.cascade_delete(t, "client_accounts", F.col("id") % 97 == 0, names)
+    return _write_and_report(spark, t, kept, names, "deleted", "cascade_delete_clients")
+
+
+def purge_orphan_rows(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    kept = changes.purge_orphans(t)
+    return _write_and_report(spark, t, kept, STORED_TABLES, "removed", "purge_orphan_rows")
+
+
+def recompute_order_totals(spark: SparkSession, path: str) -> DataFrame:
+    report, headers = changes.recompute_totals(load_tables(spark, path))
+    folder = run_folder(spark, "recompute_order_totals")
+    headers.write.mode("overwrite").parquet(f"{folder}/order_headers")
+    return report
+
+
+def dedupe_order_items(spark: SparkSession, path: str) -> DataFrame:
+    folder = run_folder(spark, "dedupe_order_items")
+    load_tables(spark, path)["order_items"].distinct().write.mode("overwrite").parquet(
+        f"{folder}/order_items")
+    return spark.read.parquet(f"{folder}/order_items")
+
+
+def dedupe_incoming_lines(spark: SparkSession, path: str) -> DataFrame:
+    return changes.dedupe_incoming(load_tables(spark, path))
+
+
+def migrate_catalog_prices(spark: SparkSession, path: str) -> DataFrame:
+    report, tables = changes.migrate_prices(load_tables(spark, path))
+    folder = run_folder(spark, "migrate_catalog_prices")
+    write_tables(tables, folder)
+    return report
+
+
+def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    return changes.table_row_counts(load_tables(spark, path))
+
+
+def key_bounds(spark: SparkSession, path: str) -> DataFrame:
+    return changes.key_bounds(load_tables(spark, path), ALL_TABLES)
+
+
+def configuration_stock(spark: SparkSession, path: str) -> DataFrame:
+    """Stock of configuration 1017."""
+    return changes.configuration_stock(load_tables(spark, path), 1017)
+
+
+def write_documented_tables(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    folder = run_folder(spark, "write_documented_tables")
+    writers.write_documented(t, folder)
+    return writers.describe_written(spark, folder)
+
+
+CLUSTER_KEYS = (("order_headers", ("client_id", "order_date")),
+                ("order_items", ("order_id",)),
+                ("product_items", ("configuration_id",)))
+
+
+def write_clustered_tables(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    folder = run_folder(spark, "write_clustered_tables")
+    parts = []
+    for name, keys in CLUSTER_KEYS:
+        writers.write_clustered(t[name], keys, f"{folder}/{name}.parquet")
+        parts.append(spark.read.parquet(f"{folder}/{name}.parquet")
+                     .agg(F.count("*").alias("rows_written"))
+                     .select(F.lit(name).alias("table_name"),
+                             F.lit(",".join(keys)).alias("cluster_keys"), "rows_written"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# Inventory, production and catalog reports.
+
+def warehouse_stock_by_configuration(spark: SparkSession, path: str) -> DataFrame:
+    return operations.warehouse_stock_by_configuration(load_tables(spark, path))
+
+
+def stock_level_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    return operations.stock_level_reconciliation(load_tables(spark, path))
+
+
+def batch_aging(spark: SparkSession, path: str) -> DataFrame:
+    return operations.batch_aging(load_tables(spark, path))
+
+
+def manufacturing_status_summary(spark: SparkSession, path: str) -> DataFrame:
+    return operations.manufacturing_status_summary(load_tables(spark, path))
+
+
+def manufacturing_throughput(spark: SparkSession, path: str) -> DataFrame:
+    return operations.manufacturing_throughput(load_tables(spark, path))
+
+
+def raw_material_consumption(spark: SparkSession, path: str) -> DataFrame:
+    return operations.raw_material_consumption(load_tables(spark, path))
+
+
+def raw_material_shortfall(spark: SparkSession, path: str) -> DataFrame:
+    return operations.raw_material_shortfall(load_tables(spark, path))
+
+
+def material_usage_per_unit(spark: SparkSession, path: str) -> DataFrame:
+    return operations.material_usage_per_unit(load_tables(spark, path))
+
+
+def defect_losses_by_configuration(spark: SparkSession, path: str) -> DataFrame:
+    return operations.defect_losses_by_configuration(load_tables(spark, path))
+
+
+def defect_rate_by_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    return operations.defect_rate_by_warehouse(load_tables(spark, path))
+
+
+def catalog_consistency(spark: SparkSession, path: str) -> DataFrame:
+    return operations.catalog_consistency(load_tables(spark, path))
