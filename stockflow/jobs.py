@@ -9,11 +9,12 @@ tables also write their results under a fresh folder inside the cluster's
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.plans import changes, operations, posting, quality, sales
+from stockflow.plans import changes, clients, generate, operations, posting, quality, sales
 from stockflow.schema import ALL_TABLES, STORED_TABLES
 from stockflow.session import run_folder
 from stockflow.sources import writers
@@ -345,3 +346,89 @@ def defect_rate_by_warehouse(spark: SparkSession, path: str) -> DataFrame:
 
 def catalog_consistency(spark: SparkSession, path: str) -> DataFrame:
     return operations.catalog_consistency(load_tables(spark, path))
+
+
+# Duplicate clients.
+
+def duplicate_client_candidates(spark: SparkSession, path: str) -> DataFrame:
+    return clients.duplicate_client_candidates(load_tables(spark, path))
+
+
+def link_duplicate_clients(spark: SparkSession, path: str) -> DataFrame:
+    return clients.link_duplicate_clients(load_tables(spark, path))
+
+
+# Generation.  Growing tables take their size from the scale of the folder
+# they read (``.../sf0.01`` is scale 0.01; other folders are scale 1).
+
+def scale_of(path: str) -> float:
+    m = re.search(r"sf([0-9.]+)/*$", path)
+    return float(m.group(1)) if m else 1.0
+
+
+def _sized(path: str, base: int) -> int:
+    return max(1, int(round(base * scale_of(path))))
+
+
+def generate_storage_fields(spark: SparkSession, path: str) -> DataFrame:
+    return generate.generate_storage_fields(spark, 10)
+
+
+def generate_raw_materials(spark: SparkSession, path: str) -> DataFrame:
+    return generate.generate_raw_materials(spark, 50, seed=1)
+
+
+def generate_products(spark: SparkSession, path: str) -> DataFrame:
+    return generate.generate_products(spark, 100, seed=1)
+
+
+def generate_configurations(spark: SparkSession, path: str) -> DataFrame:
+    out = generate.generate_configurations(load_tables(spark, path)["products"], seed=1)
+    return out.select("id", "product_id", "name", "is_main", "price", "stock")
+
+
+def generate_batches(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    out = generate.generate_batches(spark, _sized(path, 200_000), t["product_configurations"],
+                                    t["storage_fields"], seed=1)
+    return out.select("id", "configuration_id", "storage_field_id", "description", "stock")
+
+
+def generate_clients(spark: SparkSession, path: str) -> DataFrame:
+    out = generate.generate_clients(spark, _sized(path, 20_000))
+    return out.select("id", "first_name", "last_name", "description", "manager_id", "phone",
+                      "email")
+
+
+def generate_orders(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    orders, lines = generate.generate_orders(spark, _sized(path, 500_000), t["client_accounts"],
+                                             t["product_configurations"], 4, seed=1)
+    folder = run_folder(spark, "generate_orders")
+    lines.write.mode("overwrite").parquet(f"{folder}/order_items")
+    orders.write.mode("overwrite").parquet(f"{folder}/orders")
+    return spark.read.parquet(f"{folder}/orders")
+
+
+def generate_manufacturing_items(spark: SparkSession, path: str) -> DataFrame:
+    out = generate.generate_manufacturing_items(load_tables(spark, path)["product_items"], seed=1)
+    return out.select("id", "product_item_id", "description", "status", "count")
+
+
+def generate_used_materials(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return generate.generate_used_materials(t["manufacturing_items"], t["raw_materials"], seed=1)
+
+
+def generate_defects(spark: SparkSession, path: str) -> DataFrame:
+    out = generate.generate_defects(load_tables(spark, path)["manufacturing_items"], 0.1, seed=1)
+    return out.select("id", "product_item_id", "description", "losses", "count")
+
+
+def seed_operational_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """Generate and write all eleven tables at the folder's scale; report their row counts."""
+    tables = generate.seed_dataset(spark, scale_of(path), seed=1)
+    folder = run_folder(spark, "seed_operational_dataset")
+    write_tables(tables, folder)
+    return changes.table_row_counts(load_tables(spark, folder)).select(
+        F.col("Table").alias("table_name"), F.col("Rows").alias("rows"))
