@@ -14,7 +14,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.plans import changes, clients, generate, operations, posting, quality, sales
+from stockflow.plans import (changes, clients, generate, operations, posting, quality, sales,
+                             scheduled)
+from stockflow.streaming import order_stream
+from stockflow.streaming.sources import incoming_lines_stream
 from stockflow.schema import ALL_TABLES, STORED_TABLES
 from stockflow.session import run_folder
 from stockflow.sources import writers
@@ -432,3 +435,52 @@ def seed_operational_dataset(spark: SparkSession, path: str) -> DataFrame:
     write_tables(tables, folder)
     return changes.table_row_counts(load_tables(spark, folder)).select(
         F.col("Table").alias("table_name"), F.col("Rows").alias("rows"))
+
+
+# Scheduled, request-driven and streaming posting.
+
+def post_daily_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    return scheduled.post_daily_order_lines(load_tables(spark, path),
+                                            run_folder(spark, "post_daily_order_lines"))
+
+
+def place_orders(spark: SparkSession, path: str) -> DataFrame:
+    return scheduled.place_orders(load_tables(spark, path), run_folder(spark, "place_orders"))
+
+
+def _incoming_stream(spark: SparkSession, path: str) -> DataFrame:
+    return incoming_lines_stream(spark, path, "incoming_order_lines.parquet")
+
+
+def stream_order_posting(spark: SparkSession, path: str) -> DataFrame:
+    ledger = order_stream.stream_order_posting(
+        _incoming_stream(spark, path), load_tables(spark, path),
+        run_folder(spark, "stream_order_posting"))
+    return order_stream.posting_outcomes(ledger)
+
+
+def stream_low_stock_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return order_stream.stream_low_stock_alerts(
+        _incoming_stream(spark, path), load_tables(spark, path),
+        run_folder(spark, "stream_low_stock_alerts"), threshold=10)
+
+
+def stream_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
+    return order_stream.hourly_sales(_incoming_stream(spark, path),
+                                     run_folder(spark, "stream_hourly_sales"))
+
+
+def stream_order_totals(spark: SparkSession, path: str) -> DataFrame:
+    return order_stream.order_totals(_incoming_stream(spark, path),
+                                     load_tables(spark, path)["product_configurations"],
+                                     run_folder(spark, "stream_order_totals"))
+
+
+def stream_late_lines(spark: SparkSession, path: str) -> DataFrame:
+    return order_stream.late_lines(_incoming_stream(spark, path),
+                                   run_folder(spark, "stream_late_lines"))
+
+
+def stream_hourly_sales_watermarked(spark: SparkSession, path: str) -> DataFrame:
+    return order_stream.hourly_sales_watermarked(_incoming_stream(spark, path),
+                                                 run_folder(spark, "stream_hourly_sales_wm"))

@@ -276,12 +276,14 @@ def run_fold(rows: DataFrame, allocate: bool = True, partitions: int | None = No
     """Run the ordered fold over ``fold_input`` rows.
 
     With ``allocate`` False only admission is decided and batches are ignored.
+    Without ``partitions`` the shuffle uses the session's partition count and
+    adaptive execution merges small partitions, so a small run folds in few
+    tasks and a large one spreads over the cluster.
     """
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def fold(batches):
         return _fold_partition(batches, allocate)
 
-    return (rows.repartition(n, "pid")
+    shuffled = rows.repartition(partitions, "pid") if partitions else rows.repartition("pid")
+    return (shuffled
             .sortWithinPartitions("pid", "kind", "k1", "k2", "k3")
             .mapInPandas(fold, FOLD_OUTPUT))

@@ -99,13 +99,19 @@ class Posting:
 
 
 def post_lines(t: Tables, folder: str, lines: DataFrame | None = None,
-               allocate: bool = True) -> Posting:
-    """Decide every line in ascending seq and write the decisions to ``folder``."""
+               allocate: bool = True, outcomes_path: str | None = None) -> Posting:
+    """Decide every line in ascending seq and write the decisions to ``folder``.
+
+    The fold runs once: its whole output is written, and both the outcomes
+    and the stock changes are read from that copy.
+    """
+    spark = t["product_configurations"].sparkSession
     checked = checked_lines(t, lines)
     in_fold = checked.where(F.col("config_found").isNotNull())
     batches = t["product_items"] if allocate else t["product_items"].limit(0)
     rows = fo.fold_input(t["products"], t["product_configurations"], batches, in_fold)
-    folded = fo.run_fold(rows, allocate=allocate)
+    fo.run_fold(rows, allocate=allocate).write.mode("overwrite").parquet(f"{folder}/fold_output")
+    folded = spark.read.parquet(f"{folder}/fold_output")
     fold_lines = folded.where(F.col("rtype") == fo.OUT_LINE).select(
         F.col("id").alias("seq"), "order_id", "configuration_id",
         F.col("quantity").cast("int").alias("quantity"),
@@ -123,14 +129,13 @@ def post_lines(t: Tables, folder: str, lines: DataFrame | None = None,
                       F.lit(None).cast("long").alias("batch_stock_after"),
                       F.lit(None).cast("long").alias("config_stock_after"),
                       F.lit(None).cast("long").alias("product_stock_after")))
-    written = materialize(
-        folded.where(F.col("rtype") != fo.OUT_LINE).select("rtype", "id", "stock"),
-        f"{folder}/stock_changes")
-    outcomes = materialize(fold_lines.unionByName(direct), f"{folder}/outcomes")
-    return Posting(outcomes, written)
+    changes = folded.where(F.col("rtype") != fo.OUT_LINE).select("rtype", "id", "stock")
+    outcomes = materialize(fold_lines.unionByName(direct),
+                           outcomes_path or f"{folder}/outcomes")
+    return Posting(outcomes, changes)
 
 
-def _apply_stock(df: DataFrame, changes: DataFrame, rtype: str, as_of: dt.datetime) -> DataFrame:
+def apply_stock(df: DataFrame, changes: DataFrame, rtype: str, as_of: dt.datetime) -> DataFrame:
     """``df`` with stock replaced where the posting changed it; updated_at moves there only."""
     ch = changes.where(F.col("rtype") == rtype).select(
         F.col("id").alias("_cid"), F.col("stock").alias("_new"))
@@ -174,12 +179,18 @@ def apply_totals(headers: DataFrame, added: DataFrame, as_of: dt.datetime) -> Da
     return joined.select(*cols)
 
 
-def new_order_items(t: Tables, outcomes: DataFrame, stamp: str | dt.datetime = "arrival") -> DataFrame:
-    """Accepted lines as order_items rows with dense ids above the current maximum, by seq."""
+def new_order_items(t: Tables, outcomes: DataFrame, stamp: str | dt.datetime = "arrival",
+                    start: int | None = None) -> DataFrame:
+    """Accepted lines as order_items rows with dense ids above ``start``, by seq.
+
+    ``start`` defaults to the current largest order_items id.  Lines are
+    stamped with their arrival time.
+    """
     accepted = outcomes.where(F.col("outcome") == "accepted")
     arrival = distinct_incoming(t).select("seq", "arrival_time")
     accepted = accepted.join(arrival, "seq", "left")
-    start = t["order_items"].agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    if start is None:
+        start = t["order_items"].agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = dense_ids(accepted, ["seq"], start, "id")
     ts = F.col("arrival_time") if stamp == "arrival" else F.lit(stamp).cast("timestamp")
     return numbered.select("id", "order_id", "configuration_id", "price_per_unit", "quantity",
@@ -191,10 +202,10 @@ def write_posting_effects(t: Tables, posting: Posting, folder: str,
     """Write the tables a posting changes under ``folder``; returns table to path."""
     paths = {}
     changed = {
-        "products": _apply_stock(t["products"], posting.changes, fo.OUT_PRODUCT, as_of),
-        "product_configurations": _apply_stock(t["product_configurations"], posting.changes,
+        "products": apply_stock(t["products"], posting.changes, fo.OUT_PRODUCT, as_of),
+        "product_configurations": apply_stock(t["product_configurations"], posting.changes,
                                                fo.OUT_CONFIG, as_of),
-        "product_items": _apply_stock(t["product_items"], posting.changes, fo.OUT_BATCH, as_of),
+        "product_items": apply_stock(t["product_items"], posting.changes, fo.OUT_BATCH, as_of),
         "order_headers": apply_totals(t["order_headers"], order_additions(posting.outcomes), as_of),
         "order_items_appended": new_order_items(t, posting.outcomes),
         "line_outcomes": posting.outcomes,
@@ -230,7 +241,7 @@ def allocate_batches(t: Tables, folder: str, as_of: dt.datetime = AS_OF) -> Data
     Writes product_items with every batch's resulting stock to ``folder``.
     """
     posting = post_lines(t, f"{folder}/fold")
-    batches = _apply_stock(t["product_items"], posting.changes, fo.OUT_BATCH, as_of)
+    batches = apply_stock(t["product_items"], posting.changes, fo.OUT_BATCH, as_of)
     batches.write.mode("overwrite").parquet(f"{folder}/product_items")
     return (posting.outcomes.where(F.col("outcome") == "accepted")
             .select("seq", F.col("configuration_id").cast("long"), "quantity", "batch_id",
@@ -250,7 +261,7 @@ def _deduct(t: Tables, folder: str, table: str, key: str, by_product: bool,
     units = accepted.groupBy("_k").agg(F.sum("quantity").cast("long").alias("units"))
     base = t[table]
     rtype = fo.OUT_PRODUCT if by_product else fo.OUT_CONFIG
-    _apply_stock(base, posting.changes, rtype, as_of).write.mode("overwrite").parquet(
+    apply_stock(base, posting.changes, rtype, as_of).write.mode("overwrite").parquet(
         f"{folder}/{table}")
     return (base.join(units, base["id"] == units["_k"], "left")
             .select(F.col("id").alias(key), F.col("stock").alias("stock_before"),
