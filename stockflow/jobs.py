@@ -14,8 +14,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.plans import (changes, clients, generate, operations, posting, quality, sales,
-                             scheduled)
+from stockflow.plans import (changes, clients, generate, operations, planning, posting, quality,
+                             sales, scheduled)
 from stockflow.streaming import order_stream
 from stockflow.streaming.sources import incoming_lines_stream
 from stockflow.schema import ALL_TABLES, STORED_TABLES
@@ -484,3 +484,17 @@ def stream_late_lines(spark: SparkSession, path: str) -> DataFrame:
 def stream_hourly_sales_watermarked(spark: SparkSession, path: str) -> DataFrame:
     return order_stream.hourly_sales_watermarked(_incoming_stream(spark, path),
                                                  run_folder(spark, "stream_hourly_sales_wm"))
+
+
+# Planning models.
+
+def forecast_configuration_demand(spark: SparkSession, path: str) -> DataFrame:
+    return planning.forecast_configuration_demand(load_tables(spark, path))
+
+
+def predict_job_defects(spark: SparkSession, path: str) -> DataFrame:
+    return planning.predict_job_defects(load_tables(spark, path))
+
+
+def segment_clients(spark: SparkSession, path: str) -> DataFrame:
+    return planning.segment_clients(load_tables(spark, path))
