@@ -79,7 +79,9 @@ def test_first_fit_matches_brute_force(spark):
 
 def _golden_tables(spark):
     """The hand-worked posting case: two products, three variants, five batches."""
-    day = lambda d: dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)
+    def day(d):
+        return dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)
+
     t0 = day(1)
 
     def df(name, rows):
@@ -121,7 +123,9 @@ def test_golden_case(spark):
         11: ("accepted", D("7.25"), None),
     }
     assert {s: (r["outcome"], r["price_per_unit"], r["batch_id"]) for s, r in got.items()} == expected
-    read = lambda n, c: [r[c] for r in spark.read.parquet(f"{folder}/{n}").orderBy("id").collect()]
+    def read(name, column):
+        return [r[column] for r in spark.read.parquet(f"{folder}/{name}").orderBy("id").collect()]
+
     assert read("products", "stock") == [4, 98]
     assert read("product_configurations", "stock") == [3, 6, 48]
     assert read("product_items", "stock") == [0, 3, 4, 6, 4]
