@@ -245,10 +245,11 @@ def fold_input(products: DataFrame, configs: DataFrame, batches: DataFrame,
                lines: DataFrame) -> DataFrame:
     """State and line rows in the fold's common layout.
 
-    ``lines`` carries seq, order_id, configuration_id, product_id, quantity,
-    price_cents (the filled unit price in cents) and pre (a ``PRE_*`` code);
-    only lines whose configuration exists belong here.  ``batches`` may be
-    empty when only admission is wanted.
+    ``lines`` carries seq, order_id, configuration_id, product_id (the
+    partition key: a line whose configuration is absent may carry any key no
+    product uses), quantity, price_cents (the filled unit price in cents) and
+    pre (a ``PRE_*`` code).  ``batches`` may be empty when only admission is
+    wanted.
     """
     def row(pid, kind, k1, k2, k3, v, pre, k4=None):
         # Unused fields are 0, so every column reaches pandas as int64.
@@ -276,14 +277,15 @@ def run_fold(rows: DataFrame, allocate: bool = True, partitions: int | None = No
     """Run the ordered fold over ``fold_input`` rows.
 
     With ``allocate`` False only admission is decided and batches are ignored.
-    Without ``partitions`` the shuffle uses the session's partition count and
-    adaptive execution merges small partitions, so a small run folds in few
-    tasks and a large one spreads over the cluster.
+    The fold is Python work per row, so the shuffle keeps an explicit
+    partition count (the session's, by default) instead of letting adaptive
+    execution merge partitions by byte size into a few long tasks.
     """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def fold(batches):
         return _fold_partition(batches, allocate)
 
-    shuffled = rows.repartition(partitions, "pid") if partitions else rows.repartition("pid")
-    return (shuffled
+    return (rows.repartition(n, "pid")
             .sortWithinPartitions("pid", "kind", "k1", "k2", "k3")
             .mapInPandas(fold, FOLD_OUTPUT))

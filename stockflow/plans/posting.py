@@ -102,36 +102,29 @@ def post_lines(t: Tables, folder: str, lines: DataFrame | None = None,
                allocate: bool = True, outcomes_path: str | None = None) -> Posting:
     """Decide every line in ascending seq and write the decisions to ``folder``.
 
-    The fold runs once: its whole output is written, and both the outcomes
-    and the stock changes are read from that copy.
+    Every line goes through the fold.  A line whose configuration is absent
+    needs no stock, so instead of its (missing) product it is keyed by its own
+    negated seq: such lines spread over all partitions and each forms a
+    group of one.  The fold runs once: its whole output is written, and both
+    the outcomes and the stock changes are read from that copy.
     """
     spark = t["product_configurations"].sparkSession
-    checked = checked_lines(t, lines)
-    in_fold = checked.where(F.col("config_found").isNotNull())
+    checked = checked_lines(t, lines).withColumn(
+        "product_id", F.coalesce(F.col("product_id"), -F.col("seq") - F.lit(1)))
     batches = t["product_items"] if allocate else t["product_items"].limit(0)
-    rows = fo.fold_input(t["products"], t["product_configurations"], batches, in_fold)
+    rows = fo.fold_input(t["products"], t["product_configurations"], batches, checked)
     fo.run_fold(rows, allocate=allocate).write.mode("overwrite").parquet(f"{folder}/fold_output")
     folded = spark.read.parquet(f"{folder}/fold_output")
-    fold_lines = folded.where(F.col("rtype") == fo.OUT_LINE).select(
+    outcomes = folded.where(F.col("rtype") == fo.OUT_LINE).select(
         F.col("id").alias("seq"), "order_id", "configuration_id",
         F.col("quantity").cast("int").alias("quantity"),
         F.when(F.col("outcome") == "accepted",
                (F.col("price_cents").cast("decimal(20,0)") / 100).cast(MONEY))
         .alias("price_per_unit"),
         "outcome", "batch_id", "batch_stock_after", "config_stock_after", "product_stock_after")
-    # Lines naming an absent configuration never reach the fold: no stock is involved.
-    direct = (checked.where(F.col("config_found").isNull()).dropDuplicates(["seq"])
-              .select("seq", "order_id", "configuration_id", "quantity",
-                      F.lit(None).cast(MONEY).alias("price_per_unit"),
-                      F.when(F.col("pre") % fo.PRE_NULL_QUANTITY == fo.PRE_NOT_NULL,
-                             "not_null").otherwise("foreign_key").alias("outcome"),
-                      F.lit(None).cast("long").alias("batch_id"),
-                      F.lit(None).cast("long").alias("batch_stock_after"),
-                      F.lit(None).cast("long").alias("config_stock_after"),
-                      F.lit(None).cast("long").alias("product_stock_after")))
     changes = folded.where(F.col("rtype") != fo.OUT_LINE).select("rtype", "id", "stock")
-    outcomes = materialize(fold_lines.unionByName(direct),
-                           outcomes_path or f"{folder}/outcomes")
+    if outcomes_path is not None:
+        outcomes = materialize(outcomes, outcomes_path)
     return Posting(outcomes, changes)
 
 
@@ -187,11 +180,11 @@ def new_order_items(t: Tables, outcomes: DataFrame, stamp: str | dt.datetime = "
     stamped with their arrival time.
     """
     accepted = outcomes.where(F.col("outcome") == "accepted")
-    arrival = distinct_incoming(t).select("seq", "arrival_time")
-    accepted = accepted.join(arrival, "seq", "left")
     if start is None:
         start = t["order_items"].agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = dense_ids(accepted, ["seq"], start, "id")
+    arrival = distinct_incoming(t).select("seq", "arrival_time")
+    numbered = numbered.join(arrival, "seq", "left")
     ts = F.col("arrival_time") if stamp == "arrival" else F.lit(stamp).cast("timestamp")
     return numbered.select("id", "order_id", "configuration_id", "price_per_unit", "quantity",
                            ts.alias("created_at"), ts.alias("updated_at"))

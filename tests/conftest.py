@@ -36,7 +36,7 @@ def norm_value(v):
             return "nan"
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return decimal.Decimal(v).quantize(decimal.Decimal("0.01")) if v == v.to_integral_value() or True else v
+        return v.quantize(decimal.Decimal("0.01"))
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
