@@ -362,7 +362,7 @@ def link_duplicate_clients(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Generation.  Growing tables take their size from the scale of the folder
-# they read (``.../sf0.01`` is scale 0.01; other folders are scale 1).
+# they read: a folder named ``sf<scale>`` has that scale, any other scale 1.
 
 def scale_of(path: str) -> float:
     m = re.search(r"sf([0-9.]+)/*$", path)

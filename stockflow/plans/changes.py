@@ -44,6 +44,103 @@ def apply_defaults(rows: DataFrame, table: str, as_of: dt.datetime = AS_OF) -> D
     return rows.select(*cols)
 
 
+def migrate_schema(df: DataFrame, target: dict[str, str]) -> DataFrame:
+    """Convert existing rows to changed column types (``{column: sql type}``).
+
+    Decimal to integer conversions round half away from zero, as a database
+    column-type change does; a bare cast would truncate.
+    """
+    cols = []
+    for f in df.schema.fields:
+        if f.name not in target:
+            cols.append(F.col(f.name))
+            continue
+        to = target[f.name]
+        c = F.col(f.name)
+        if to in ("int", "integer", "bigint", "long", "smallint") and \
+                f.dataType.typeName() in ("decimal", "double", "float"):
+            c = F.round(c, 0)
+        cols.append(c.cast(to).alias(f.name))
+    return df.select(*cols)
+
+
+def insert_rows(t: Tables, table: str, rows: DataFrame, order_by: Sequence[str],
+                as_of: dt.datetime = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Append rows (literal or a query result) to ``table`` as checked inserts.
+
+    Omitted columns take their defaults; each row is then checked on its own
+    against the column rules, the references (parents must exist) and the
+    unique keys (stored rows hold their values first, then new rows in
+    ``order_by`` order).  Accepted rows get dense ids above the current
+    maximum in ``order_by`` order.  Returns (the table with the accepted rows
+    appended, rejected rows with their broken rules).
+    """
+    from stockflow.plans.quality import broken_rules, unique_violations
+    s = spec(table)
+    existing = t[table]
+    full = apply_defaults(rows, table, as_of)
+    extra = [c for c in full.columns if c not in s.column_names]
+    has_id = "id" in s.column_names
+    if has_id:
+        full = full.withColumn("id", F.lit(-1).cast("long"))
+    checked = full.withColumn("_rules", broken_rules(s))
+    for fk in s.foreign_keys:
+        parent = t[fk.parent].select(F.col(fk.parent_column).alias("_pk")).distinct() \
+            .withColumn("_found", F.lit(True))
+        checked = (checked.join(parent, checked[fk.column] == parent["_pk"], "left")
+                   .withColumn("_rules", F.when(F.col("_found").isNull() & F.col(fk.column)
+                                                .isNotNull(),
+                                                F.concat("_rules", F.array(F.lit(
+                                                    f"foreign_key:{fk.column}"))))
+                               .otherwise(F.col("_rules")))
+                   .drop("_pk", "_found"))
+    checked = dense_ids(checked, list(order_by), 0, "_n")
+    keys = [k for k in [s.primary_key] + list(s.unique_keys) if k != ("id",)]
+    for key in keys:
+        # Stored rows come first; new rows follow in insert order.
+        old = existing.select(*key, F.lit(0).alias("_grp"), F.lit(0).cast("long").alias("_n"))
+        new = checked.select(*key, F.lit(1).alias("_grp"), "_n")
+        both = old.unionByName(new).withColumn("_order", F.struct("_grp", "_n"))
+        probe = TableSpecView(s, "_n", ("_order",))
+        v = unique_violations(both.withColumn("_n", F.col("_n").cast("long")), probe, key)
+        v = v.select(F.col("row_key").cast("long").alias("_n"),
+                     F.lit(f"unique:{'+'.join(key)}").alias("_u"))
+        checked = (checked.join(v, "_n", "left")
+                   .withColumn("_rules", F.when(F.col("_u").isNotNull(),
+                                                F.concat("_rules", F.array("_u")))
+                               .otherwise(F.col("_rules"))).drop("_u"))
+    ok = checked.where(F.size("_rules") == 0)
+    rejected = checked.where(F.size("_rules") > 0).drop("id")
+    if has_id:
+        ok = dense_ids(ok.drop("id"), ["_n"], max_id(existing), "id")
+    appended = existing.unionByName(ok.select(*s.column_names))
+    return appended, rejected.select(*extra, *[c for c in s.column_names if c != "id"], "_rules")
+
+
+class TableSpecView:
+    """The parts of a table spec that key checks read, with another row key and holder order."""
+
+    def __init__(self, base, row_key: str, holder_order: tuple[str, ...]):
+        self.name = base.name
+        self.row_key = row_key
+        self.holder_order = holder_order
+        self.holder_latest = None
+
+
+def upsert_rows(df: DataFrame, rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    """Insert ``rows``, or on a key clash overwrite: the last value (by ``order_by``) wins.
+
+    Counts and other values are replaced, never added.  Stored rows rank
+    before all new rows.
+    """
+    cols = df.columns
+    tagged = (df.select(*cols, F.lit(0).alias("_grp"), F.lit(None).cast("long").alias("_o"))
+              .unionByName(rows.select(*cols, F.lit(1).alias("_grp"),
+                                       F.col(order_by).cast("long").alias("_o"))))
+    latest = F.max_by(F.struct(*cols), F.struct("_grp", "_o"))
+    return tagged.groupBy(*keys).agg(latest.alias("_w")).select("_w.*")
+
+
 def incoming_as_inserts(t: Tables) -> DataFrame:
     """Each distinct incoming line as an order_items insert (seq kept as the request key)."""
     return (t["incoming_order_lines"].dropDuplicates(["seq"])

@@ -154,3 +154,34 @@ def test_daily_runs_equal_one_posting_and_rerun_is_idempotent(spark):
     assert again == daily
     stock = ledger.final_tables()["product_configurations"].first()["stock"]
     assert stock == 0
+
+
+def test_migrate_schema_rounds_decimal_to_int(spark):
+    df = spark.createDataFrame([(D("10.49"),), (D("10.50"),), (D("-10.50"),)], "price decimal(12,2)")
+    got = [r["price"] for r in changes.migrate_schema(df, {"price": "int"}).collect()]
+    assert got == [10, 11, -11]
+
+
+def test_upsert_rows_last_value_wins(spark):
+    stored = spark.createDataFrame([(1, 1, 1)], "job long, material long, count int")
+    new = spark.createDataFrame([(1, 1, 3, 5), (2, 1, 2, 6), (2, 1, 4, 7)],
+                                "job long, material long, count int, seq long")
+    got = sorted(map(tuple, changes.upsert_rows(stored, new, ["job", "material"], "seq").collect()))
+    assert got == [(1, 1, 3), (2, 1, 4)]
+
+
+def test_insert_rows_checks_each_row_and_numbers_the_rest(spark):
+    t = empty_tables(spark, client_accounts=[
+        (1, "a", "b", None, None, "+380000000001", "ann@example.com", T0, T0)])
+    rows = spark.createDataFrame(
+        [(10, "c", "d", "+380000000002", "ANN@example.com "),   # email taken under the collation
+         (11, "e", "f", "+380000000003", "bob@example.com"),
+         (12, "g", "h", "+380000000003", "carl@example.com"),   # phone taken by the row before
+         (13, "i", "j", None, "dan@example.com"),               # phone missing
+         (14, "k", "l", "+380000000005", None)],
+        "req long, first_name string, last_name string, phone string, email string")
+    table, rejected = changes.insert_rows(t, "client_accounts", rows, ["req"], T0)
+    got = {r["id"]: r["email"] for r in table.collect()}
+    assert got == {1: "ann@example.com", 2: "bob@example.com", 3: None}
+    why = {r["req"]: sorted(r["_rules"]) for r in rejected.collect()}
+    assert why == {10: ["unique:email"], 12: ["unique:phone"], 13: ["not_null:phone"]}
