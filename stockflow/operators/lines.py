@@ -18,8 +18,15 @@ from stockflow.functions.expr import not_cancelled
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
-    """Order lines with full-row repeats collapsed, partitioned by order."""
-    return items.repartition("order_id").distinct()
+    """Order lines with full-row repeats collapsed, partitioned by order.
+
+    An order line's id identifies it: two stored rows with one id are copies
+    of the same line.  Deduplicating on (order_id, id) is therefore the same
+    as on the full row, but lets the scan skip columns a report does not use
+    (the audit timestamps), and runs inside the shuffle by order that the
+    join to the order headers needs anyway.
+    """
+    return items.repartition("order_id").dropDuplicates(["order_id", "id"])
 
 
 def sold_lines(t: Mapping[str, DataFrame]) -> DataFrame:

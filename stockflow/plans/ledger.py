@@ -2,8 +2,9 @@
 
 A ledger is a folder.  Run ``k`` (a day, a micro-batch) writes:
 
-* ``outcomes/run_key=k``: each line's outcome (accepted lines carry their
-  filled price, so order totals and appended lines derive from these);
+* ``fold/run_key=k``: the fold's output, holding each line's outcome
+  (accepted lines carry their filled price, so order totals and appended
+  lines derive from these) and the stock rows it changed;
 * ``stock/run_key=k``: the stock of every product, configuration and batch
   changed since the base tables, as it stands after the run (one narrow
   table, ``rtype, id, stock``, carried forward from the previous run).
@@ -55,8 +56,6 @@ class Ledger:
     def _stock_path(self, key: int) -> str:
         return f"{self.root}/stock/run_key={key}"
 
-    def _outcomes_path(self, key: int) -> str:
-        return f"{self.root}/outcomes/run_key={key}"
 
     def stock_state(self, key: int | None) -> DataFrame:
         """Changed stock (rtype, id, stock) as left by committed run ``key`` (empty for None)."""
@@ -75,22 +74,27 @@ class Ledger:
     # Running ------------------------------------------------------------
 
     def post(self, key: int, lines: DataFrame, skip_posted: bool = True,
-             orders: DataFrame | None = None) -> DataFrame:
-        """Post ``lines`` (incoming rows) as run ``key`` and commit it; returns its outcomes."""
-        earlier = [k for k in self.committed() if k < key]
+             orders: DataFrame | None = None, committed: list[int] | None = None) -> DataFrame:
+        """Post ``lines`` (incoming rows) as run ``key`` and commit it; returns its outcomes.
+
+        ``committed`` may pass the committed run keys when the caller already
+        knows them (a loop over runs), saving a read of the ledger.
+        """
+        done = self.committed() if committed is None else committed
+        earlier = [k for k in done if k < key]
         prev = earlier[-1] if earlier else None
         t = self.tables_after(prev)
         if orders is not None:
             t = Tables({**{n: t[n] for n in t}, "order_headers": orders}, self.spark)
         if skip_posted and earlier:
             lines = lines.join(self.outcomes(earlier).select("seq"), "seq", "left_anti")
-        result = posting.post_lines(t, f"{self.root}/work/run_key={key}", lines,
-                                    outcomes_path=self._outcomes_path(key))
+        fold = f"{self.root}/fold/run_key={key}"
+        result = posting.post_lines(t, fold, lines, fold_path=fold)
         state = self.stock_state(prev)
         carried = state.join(result.changes.select("rtype", "id"), ["rtype", "id"], "left_anti")
         carried.unionByName(result.changes).write.mode("overwrite").parquet(self._stock_path(key))
-        self.spark.createDataFrame([(key,)], "run_key long").write.mode("append") \
-            .parquet(f"{self.root}/_ledger")
+        self.spark.createDataFrame([(key,)], "run_key long") \
+            .write.mode("append").parquet(f"{self.root}/_ledger")
         return result.outcomes
 
     # Reading results ----------------------------------------------------
@@ -100,8 +104,9 @@ class Ledger:
         keys = keys if keys is not None else self.committed()
         if not keys:
             return self.spark.createDataFrame([], "seq long, run_key long")
-        return (self.spark.read.option("basePath", f"{self.root}/outcomes")
-                .parquet(*[self._outcomes_path(k) for k in keys]))
+        folded = (self.spark.read.option("basePath", f"{self.root}/fold")
+                  .parquet(*[f"{self.root}/fold/run_key={k}" for k in keys]))
+        return posting.line_outcomes(folded)
 
     def final_tables(self, as_of: dt.datetime = posting.AS_OF) -> dict[str, DataFrame]:
         """Stock tables after the newest committed run, order totals raised by every run,

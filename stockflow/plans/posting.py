@@ -99,7 +99,8 @@ class Posting:
 
 
 def post_lines(t: Tables, folder: str, lines: DataFrame | None = None,
-               allocate: bool = True, outcomes_path: str | None = None) -> Posting:
+               allocate: bool = True, outcomes_path: str | None = None,
+               fold_path: str | None = None) -> Posting:
     """Decide every line in ascending seq and write the decisions to ``folder``.
 
     Every line goes through the fold.  A line whose configuration is absent
@@ -113,19 +114,27 @@ def post_lines(t: Tables, folder: str, lines: DataFrame | None = None,
         "product_id", F.coalesce(F.col("product_id"), -F.col("seq") - F.lit(1)))
     batches = t["product_items"] if allocate else t["product_items"].limit(0)
     rows = fo.fold_input(t["products"], t["product_configurations"], batches, checked)
-    fo.run_fold(rows, allocate=allocate).write.mode("overwrite").parquet(f"{folder}/fold_output")
-    folded = spark.read.parquet(f"{folder}/fold_output")
-    outcomes = folded.where(F.col("rtype") == fo.OUT_LINE).select(
+    fold_path = fold_path or f"{folder}/fold_output"
+    fo.run_fold(rows, allocate=allocate).write.mode("overwrite").parquet(fold_path)
+    folded = spark.read.parquet(fold_path)
+    outcomes = line_outcomes(folded)
+    changes = folded.where(F.col("rtype") != fo.OUT_LINE).select("rtype", "id", "stock")
+    if outcomes_path is not None:
+        outcomes = materialize(outcomes, outcomes_path)
+    return Posting(outcomes, changes)
+
+
+def line_outcomes(folded: DataFrame) -> DataFrame:
+    """The per-line rows of a written fold output, in the outcome layout."""
+    extra = [c for c in folded.columns if c == "run_key"]
+    return folded.where(F.col("rtype") == fo.OUT_LINE).select(
         F.col("id").alias("seq"), "order_id", "configuration_id",
         F.col("quantity").cast("int").alias("quantity"),
         F.when(F.col("outcome") == "accepted",
                (F.col("price_cents").cast("decimal(20,0)") / 100).cast(MONEY))
         .alias("price_per_unit"),
-        "outcome", "batch_id", "batch_stock_after", "config_stock_after", "product_stock_after")
-    changes = folded.where(F.col("rtype") != fo.OUT_LINE).select("rtype", "id", "stock")
-    if outcomes_path is not None:
-        outcomes = materialize(outcomes, outcomes_path)
-    return Posting(outcomes, changes)
+        "outcome", "batch_id", "batch_stock_after", "config_stock_after", "product_stock_after",
+        *extra)
 
 
 def apply_stock(df: DataFrame, changes: DataFrame, rtype: str, as_of: dt.datetime) -> DataFrame:

@@ -33,24 +33,26 @@ def arrival_days(lines: DataFrame) -> list[dt.date]:
     return [r["d"] for r in days.collect()]
 
 
-def post_day(ledger: Ledger, lines: DataFrame, day: dt.date) -> DataFrame:
+def post_day(ledger: Ledger, lines: DataFrame, day: dt.date,
+             committed: list[int] | None = None) -> DataFrame:
     """Post (or re-post) the lines that arrived on ``day``.
 
     Copies of a line share its arrival time, hence its day, so no earlier
     day can have posted one of today's lines.
     """
     todays = lines.where(F.to_date("arrival_time") == F.lit(day))
-    return ledger.post(day_key(day), todays, skip_posted=False)
+    return ledger.post(day_key(day), todays, skip_posted=False, committed=committed)
 
 
 def post_daily_order_lines(t: Tables, root: str) -> DataFrame:
     """Post every arrival day in order; returns seq, run_day, outcome and batch_id."""
     ledger = Ledger(t["incoming_order_lines"].sparkSession, t, root)
     lines = t["incoming_order_lines"]
-    done = set(ledger.committed())
+    done = ledger.committed()
     for day in arrival_days(lines):
         if day_key(day) not in done:
-            post_day(ledger, lines, day)
+            post_day(ledger, lines, day, committed=done)
+            done = sorted(done + [day_key(day)])
     ledger.write_final(f"{root}/final")
     return daily_outcomes(ledger)
 
