@@ -8,8 +8,8 @@ table specs in ``stockflow.schema``.
   and ``explode(array_compact(...))`` emits one row per broken rule.
 * ``validate_unique``: the holder of each key value is found with a grouped
   ``min_by``/``max_by`` (partially aggregated, so a key value shared by a
-  third of the table still costs one partial row per partition), then the
-  rows join their holder.
+  third of the table still costs one partial row per partition); only values
+  held more than once are joined back to their rows.
 * ``validate_foreign_keys``: a left anti join per reference.
 """
 
@@ -95,7 +95,10 @@ def unique_violations(df: DataFrame, s: TableSpec, key: tuple[str, ...]) -> Data
     else:
         order = F.struct(*[F.col(c) for c in s.holder_order])
         holder = F.min_by("_rk", order)
-    holders = keyed.groupBy(*kcols).agg(holder.alias("holder_key"))
+    # Only values held by more than one row can be broken; usually few, so
+    # adaptive execution can broadcast them instead of shuffling every row.
+    holders = (keyed.groupBy(*kcols).agg(holder.alias("holder_key"), F.count("*").alias("_n"))
+               .where(F.col("_n") > 1).drop("_n"))
     joined = keyed.join(holders, kcols, "inner")
     value = F.concat_ws("+", *[F.col(c).cast("string") for c in key])
     return (joined.where(F.col("_rk") != F.col("holder_key"))
