@@ -224,6 +224,22 @@ def update_rows(df: DataFrame, where: Column, assignments: dict[str, Column],
     return df.select(*cols, changed.alias("changed"))
 
 
+def update_from(df: DataFrame, source: DataFrame, on: str | Sequence[str],
+                assignments: dict[str, Column], as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Update rows of ``df`` through a join with ``source`` (``UPDATE ... JOIN``).
+
+    ``source`` must hold at most one row per join key; its columns may be
+    used in ``assignments`` (prefixed ``src_``).  Rows without a match keep
+    their values; updated_at moves only where a value really changes.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    src = source.select(*keys, *[F.col(c).alias(f"src_{c}") for c in source.columns
+                                 if c not in keys], F.lit(True).alias("_matched"))
+    joined = df.join(src, keys, "left")
+    updated = update_rows(joined, F.coalesce(F.col("_matched"), F.lit(False)), assignments, as_of)
+    return updated.select(*df.columns, "changed")
+
+
 def cancel_stale_orders(t: Tables, cutoff: dt.datetime, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Orders placed before ``cutoff`` and still new become cancelled."""
     h = t["order_headers"]

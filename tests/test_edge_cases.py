@@ -185,3 +185,14 @@ def test_insert_rows_checks_each_row_and_numbers_the_rest(spark):
     assert got == {1: "ann@example.com", 2: "bob@example.com", 3: None}
     why = {r["req"]: sorted(r["_rules"]) for r in rejected.collect()}
     assert why == {10: ["unique:email"], 12: ["unique:phone"], 13: ["not_null:phone"]}
+
+
+def test_update_through_a_join(spark):
+    t = empty_tables(spark, product_configurations=[(1, 1, "a", True, D("1"), 5, T0, T0),
+                                                    (2, 1, "b", False, D("1"), 7, T0, T0),
+                                                    (3, 1, "c", False, D("1"), 9, T0, T0)])
+    deltas = spark.createDataFrame([(1, 2), (2, 0)], "id long, units long")
+    out = changes.update_from(t["product_configurations"], deltas, "id",
+                              {"stock": F.col("stock") - F.col("src_units")})
+    got = {r["id"]: (r["stock"], r["changed"]) for r in out.collect()}
+    assert got == {1: (3, True), 2: (7, False), 3: (9, False)}
