@@ -150,6 +150,20 @@ def post_order_lines(spark: SparkSession, path: str) -> DataFrame:
     return posting.post_order_lines(load_tables(spark, path), run_folder(spark, "post_order_lines"))
 
 
+def posting_exceptions_report(spark: SparkSession, path: str) -> DataFrame:
+    """Post the incoming lines and report the rejected ones by reason, configuration and day."""
+    t = load_tables(spark, path)
+    result = posting.post_lines(t, run_folder(spark, "posting_exceptions_report"))
+    return posting.posting_exceptions_report(t, result)
+
+
+def batch_allocation_by_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    """Post the incoming lines and report units taken per warehouse and day."""
+    t = load_tables(spark, path)
+    result = posting.post_lines(t, run_folder(spark, "batch_allocation_by_warehouse"))
+    return posting.batch_allocation_by_warehouse(t, result)
+
+
 # Data quality and loading.
 
 def validate_rows(spark: SparkSession, path: str) -> DataFrame:

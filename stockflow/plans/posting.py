@@ -323,3 +323,32 @@ def first_fit_batch(t: Tables) -> DataFrame:
             & (stairs["lo"].isNull() | (lines["quantity"] > stairs["lo"])))
     return lines.join(stairs, cond, "left").select(
         "seq", lines["configuration_id"], "quantity", "batch_id")
+
+
+def posting_exceptions_report(t: Tables, posting_result: Posting) -> DataFrame:
+    """Rejected lines of a posting grouped by reason, configuration and arrival day.
+
+    For stock rejections, ``missing_units`` is how many units the stock
+    lacked when the line was judged (quantity minus the stock then left).
+    """
+    arrival = distinct_incoming(t).select("seq", F.to_date("arrival_time").alias("day"))
+    rejected = posting_result.outcomes.where(F.col("outcome") != "accepted").join(
+        arrival, "seq", "left")
+    missing = (F.when(F.col("outcome") == "config_stock",
+                      F.col("quantity") - F.col("config_stock_after"))
+               .when(F.col("outcome") == "product_stock",
+                     F.col("quantity") - F.col("product_stock_after")))
+    return rejected.groupBy(F.col("outcome").alias("reason"), "configuration_id", "day").agg(
+        F.count("*").alias("lines"), F.sum("quantity").cast("long").alias("units"),
+        F.sum(missing).cast("long").alias("missing_units"))
+
+
+def batch_allocation_by_warehouse(t: Tables, posting_result: Posting) -> DataFrame:
+    """Units taken from each warehouse's batches per arrival day by a posting."""
+    arrival = distinct_incoming(t).select("seq", F.to_date("arrival_time").alias("day"))
+    batches = t["product_items"].select(F.col("id").alias("batch_id"), "storage_field_id")
+    taken = (posting_result.outcomes.where(F.col("batch_id").isNotNull())
+             .join(batches, "batch_id", "left").join(arrival, "seq", "left"))
+    return taken.groupBy("storage_field_id", "day").agg(
+        F.count("*").alias("lines"), F.sum("quantity").cast("long").alias("units"),
+        F.countDistinct("batch_id").alias("batches"))

@@ -130,3 +130,40 @@ def test_golden_case(spark):
     assert read("product_configurations", "stock") == [3, 6, 48]
     assert read("product_items", "stock") == [0, 3, 4, 6, 4]
     assert read("order_headers", "total_price") == [D("200.00"), D("3.46"), D("0.00")]
+
+
+def test_exception_and_allocation_reports_match_model(spark):
+    t = load_tables(spark, data_dir("odd"))
+    want, _ = model_from_tables(t)
+    result = posting.post_lines(t, run_folder(spark, "reports"))
+    day = {r["seq"]: r["arrival_time"].date() for r in t["incoming_order_lines"].collect()}
+    cfg = {r["seq"]: r["configuration_id"] for r in t["incoming_order_lines"].collect()}
+    qty = {r["seq"]: r["quantity"] for r in t["incoming_order_lines"].collect()}
+    exp = {}
+    for seq, w in want.items():
+        if w["outcome"] == "accepted":
+            continue
+        key = (w["outcome"], cfg[seq], day[seq])
+        lines, units, missing = exp.get(key, (0, None, None))
+        q = qty[seq]
+        units = (units or 0) + q if q is not None else units
+        gap = None
+        if w["outcome"] == "config_stock":
+            gap = q - w["config_stock_after"]
+        elif w["outcome"] == "product_stock":
+            gap = q - w["product_stock_after"]
+        missing = (missing or 0) + gap if gap is not None else missing
+        exp[key] = (lines + 1, units, missing)
+    got = {(r["reason"], r["configuration_id"], r["day"]): (r["lines"], r["units"], r["missing_units"])
+           for r in posting.posting_exceptions_report(t, result).collect()}
+    assert got == exp
+    wh = {r["id"]: r["storage_field_id"] for r in t["product_items"].collect()}
+    alloc = {}
+    for seq, w in want.items():
+        if w["batch_id"] is not None:
+            key = (wh[w["batch_id"]], day[seq])
+            n, u = alloc.get(key, (0, 0))
+            alloc[key] = (n + 1, u + qty[seq])
+    got_a = {(r["storage_field_id"], r["day"]): (r["lines"], r["units"])
+             for r in posting.batch_allocation_by_warehouse(t, result).collect()}
+    assert got_a == alloc
