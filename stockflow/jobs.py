@@ -157,6 +157,13 @@ def posting_exceptions_report(spark: SparkSession, path: str) -> DataFrame:
     return posting.posting_exceptions_report(t, result)
 
 
+def stock_movement_journal(spark: SparkSession, path: str) -> DataFrame:
+    """Post the incoming lines and list every stock change with its before and after."""
+    t = load_tables(spark, path)
+    result = posting.post_lines(t, run_folder(spark, "stock_movement_journal"))
+    return posting.stock_movement_journal(t, result)
+
+
 def batch_allocation_by_warehouse(spark: SparkSession, path: str) -> DataFrame:
     """Post the incoming lines and report units taken per warehouse and day."""
     t = load_tables(spark, path)
@@ -510,5 +517,9 @@ def predict_job_defects(spark: SparkSession, path: str) -> DataFrame:
     return planning.predict_job_defects(load_tables(spark, path))
 
 
+def material_reorder_plan(spark: SparkSession, path: str) -> DataFrame:
+    return planning.material_reorder_plan(load_tables(spark, path))
+
+
 def segment_clients(spark: SparkSession, path: str) -> DataFrame:
     return planning.segment_clients(load_tables(spark, path))

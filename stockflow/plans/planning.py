@@ -1,8 +1,8 @@
 """Planning models: demand forecasts, defect risk and client segments.
 
-* ``forecast_configuration_demand``: a least-squares linear trend per
-  configuration over its trailing weekly sales, fitted from five grouped
-  sums (n, sum x, sum y, sum xy, sum x^2).  Weeks without sales count as zero
+* ``forecast_configuration_demand``: the trailing weekly mean per
+  configuration plus a damped least-squares trend, fitted from grouped sums
+  (n, sum x, sum y, sum xy, sum x^2).  Weeks without sales count as zero
   without being materialized: they add to n, sum x and sum x^2 only, which
   have closed forms over the week range.  No per-series Python.
 * ``predict_job_defects``: logistic regression (Spark MLlib) over job,
@@ -60,10 +60,14 @@ def trend_fit(weekly: DataFrame, last_week, window: int) -> DataFrame:
                        (F.col("sy") / F.lit(n)).alias("mean_units"))
 
 
-def forecast_configuration_demand(t: Tables, horizon: int = 4, window: int = 26,
-                                  last_week=None) -> DataFrame:
+def forecast_configuration_demand(t: Tables, horizon: int = 4, window: int = 52,
+                                  damping: float = 0.25, last_week=None) -> DataFrame:
     """Weekly units per configuration for the ``horizon`` weeks after the last week of history.
 
+    The forecast is the trailing ``window``-week mean plus the least-squares
+    trend damped by ``damping`` (0 gives the flat mean, 1 the full trend):
+    mean + damping * slope * (x - mean x).  Sales of single configurations
+    are intermittent, so an undamped trend overshoots on held-out weeks.
     One row per (configuration with sales in the trailing window, future
     week): configuration_id, week, forecast_units (never below zero),
     trend_slope and recent_mean.
@@ -73,11 +77,12 @@ def forecast_configuration_demand(t: Tables, horizon: int = 4, window: int = 26,
         last_week = weekly.agg(F.max("week")).scalar()
     fit = trend_fit(weekly, last_week, window)
     steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    x = F.lit(window - 1).cast("double") + F.col("h")
+    offset = F.lit((window - 1) / 2.0) + F.col("h")
     week = F.timestamp_add("DAY", F.col("h") * 7, last_week)
+    value = F.col("mean_units") + F.lit(damping) * F.col("slope") * offset
     return steps.select(
         "configuration_id", week.alias("week"),
-        F.greatest(F.col("intercept") + F.col("slope") * x, F.lit(0.0)).alias("forecast_units"),
+        F.greatest(value, F.lit(0.0)).alias("forecast_units"),
         F.col("slope").alias("trend_slope"), F.col("mean_units").alias("recent_mean"))
 
 
@@ -210,3 +215,33 @@ def segment_clients(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
                       "r_score", "f_score", "m_score",
                       F.coalesce("segment", F.lit("no_orders")).alias("segment"))
 
+
+
+def material_reorder_plan(t: Tables, horizon: int = 4) -> DataFrame:
+    """Raw materials to reorder for open jobs and the forecast demand of the coming weeks.
+
+    need_open_jobs: material reported by open (new or producing) jobs, the
+    latest report per job and material.  need_forecast: forecast units of
+    each configuration over ``horizon`` weeks times the material it used per
+    finished unit so far.  reorder = max(0, both needs minus stock).
+    """
+    from stockflow.plans.operations import material_usage_per_unit
+    open_jobs = (t["manufacturing_items"].where(has_status("status", "new", "producing"))
+                 .select(F.col("id").alias("manufacturing_item_id")))
+    open_need = (resolve_used_materials(t).join(open_jobs, "manufacturing_item_id", "left_semi")
+                 .groupBy("raw_material_id").agg(F.sum("count").cast("double")
+                                                 .alias("need_open_jobs")))
+    demand = (forecast_configuration_demand(t, horizon=horizon)
+              .groupBy("configuration_id").agg(F.sum("forecast_units").alias("units")))
+    bom = material_usage_per_unit(t).select("configuration_id", "raw_material_id", "per_unit")
+    forecast_need = (demand.join(bom, "configuration_id")
+                     .groupBy("raw_material_id")
+                     .agg(F.sum(F.col("units") * F.col("per_unit")).alias("need_forecast")))
+    mats = t["raw_materials"].select(F.col("id").alias("raw_material_id"), "stock")
+    j = (mats.join(open_need, "raw_material_id", "left")
+         .join(forecast_need, "raw_material_id", "left"))
+    need = F.coalesce("need_open_jobs", F.lit(0.0)) + F.coalesce("need_forecast", F.lit(0.0))
+    return j.select("raw_material_id", "stock",
+                    F.coalesce("need_open_jobs", F.lit(0.0)).alias("need_open_jobs"),
+                    F.coalesce("need_forecast", F.lit(0.0)).alias("need_forecast"),
+                    F.greatest(need - F.col("stock"), F.lit(0.0)).alias("reorder"))

@@ -352,3 +352,35 @@ def batch_allocation_by_warehouse(t: Tables, posting_result: Posting) -> DataFra
     return taken.groupBy("storage_field_id", "day").agg(
         F.count("*").alias("lines"), F.sum("quantity").cast("long").alias("units"),
         F.countDistinct("batch_id").alias("batches"))
+
+
+def _movements(posting_result: Posting) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Product, configuration and batch movements of the accepted lines."""
+    acc = posting_result.outcomes.where(F.col("outcome") == "accepted")
+    configs = acc.select("seq", F.lit("configuration").alias("level"),
+                         F.col("configuration_id").alias("entity_id"), "quantity",
+                         F.col("config_stock_after").alias("stock_after"))
+    products = acc.where(F.col("product_stock_after").isNotNull()).select(
+        "seq", F.lit("product").alias("level"), F.lit(None).cast("long").alias("entity_id"),
+        "quantity", F.col("product_stock_after").alias("stock_after"), "configuration_id")
+    batches = acc.where(F.col("batch_id").isNotNull()).select(
+        "seq", F.lit("batch").alias("level"), F.col("batch_id").alias("entity_id"), "quantity",
+        F.col("batch_stock_after").alias("stock_after"))
+    return products, configs, batches
+
+
+def stock_movement_journal(t: Tables, posting_result: Posting) -> DataFrame:
+    """One row per stock change made by a posting: level, entity, change, before and after.
+
+    Every accepted line moves its configuration's stock, its product's stock
+    (when the product exists) and, when one was allocated, a batch's stock.
+    """
+    products, configs, batches = _movements(posting_result)
+    cfg = t["product_configurations"].select(F.col("id").alias("configuration_id"),
+                                             F.col("product_id").alias("_pid"))
+    products = (products.join(cfg, "configuration_id", "left")
+                .withColumn("entity_id", F.col("_pid")).drop("_pid", "configuration_id"))
+    out = configs.unionByName(products).unionByName(batches)
+    return out.select("seq", "level", "entity_id", (-F.col("quantity")).cast("long").alias("change"),
+                      (F.col("stock_after") + F.col("quantity")).cast("long").alias("stock_before"),
+                      F.col("stock_after").cast("long").alias("stock_after"))

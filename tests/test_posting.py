@@ -167,3 +167,20 @@ def test_exception_and_allocation_reports_match_model(spark):
     got_a = {(r["storage_field_id"], r["day"]): (r["lines"], r["units"])
              for r in posting.batch_allocation_by_warehouse(t, result).collect()}
     assert got_a == alloc
+
+
+def test_journal_movements_add_up_to_the_stock_changes(spark):
+    t = load_tables(spark, data_dir("odd"))
+    want, state = model_from_tables(t)
+    result = posting.post_lines(t, run_folder(spark, "journal"))
+    j = posting.stock_movement_journal(t, result)
+    for level, table, final in (("configuration", "product_configurations", state["configs"]),
+                                ("product", "products", state["products"]),
+                                ("batch", "product_items", state["batches"])):
+        start = {r["id"]: r["stock"] for r in t[table].collect()}
+        moved = {r["entity_id"]: r["c"] for r in
+                 j.where(F.col("level") == level).groupBy("entity_id")
+                 .agg(F.sum("change").alias("c")).collect()}
+        for k, v in final.items():
+            assert start[k] + moved.get(k, 0) == v, (level, k)
+    assert j.where(F.col("stock_before") + F.col("change") != F.col("stock_after")).count() == 0
