@@ -55,3 +55,26 @@ def test_segments_cover_every_client(spark):
     assert seg.where(F.col("segment").isNull()).count() == 0
     scores = seg.where(F.col("frequency") > 0).agg(F.min("r_score"), F.max("r_score")).first()
     assert scores[0] >= 1 and scores[1] <= 5
+
+
+def test_defect_model_holds_up_on_held_out_jobs(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from stockflow.functions.expr import has_status
+    t = load_tables(spark, data_dir("sf0.1"))
+    feats = planning.job_features(t).where(has_status("status", "made"))
+    train, test = feats.randomSplit([0.7, 0.3], seed=3)
+    model = planning.train_defect_model(train)
+    p = vector_to_array(model.transform(test)["probability"])[1]
+    scored = model.transform(test).select("label", p.alias("p"))
+    base = train.agg(F.avg("label")).first()[0]
+    eps = 1e-9
+
+    def logloss(col):
+        return F.avg(-(F.col("label") * F.log(col + eps)
+                       + (1 - F.col("label")) * F.log(1 - col + eps)))
+
+    r = scored.agg(logloss(F.col("p")).alias("model"), logloss(F.lit(base)).alias("const"),
+                   F.avg("p").alias("mean_p"), F.avg("label").alias("rate")).first()
+    assert r["model"] <= r["const"] * 1.02
+    assert abs(r["mean_p"] - r["rate"]) < 0.03
