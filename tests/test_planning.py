@@ -65,8 +65,8 @@ def test_defect_model_holds_up_on_held_out_jobs(spark):
     feats = planning.job_features(t).where(has_status("status", "made"))
     train, test = feats.randomSplit([0.7, 0.3], seed=3)
     model = planning.train_defect_model(train)
-    p = vector_to_array(model.transform(test)["probability"])[1]
-    scored = model.transform(test).select("label", p.alias("p"))
+    scored = model.transform(test).select(
+        "label", vector_to_array(F.col("probability"))[1].alias("p"))
     base = train.agg(F.avg("label")).first()[0]
     eps = 1e-9
 
