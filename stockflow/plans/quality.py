@@ -171,10 +171,9 @@ def ingest_operational_tables(spark, path: str, folder: str) -> DataFrame:
         else:
             dedup = raw.distinct()
         if name == "incoming_order_lines":
-            clean, bad = dedup, None
+            marked = dedup.withColumn("_rules", F.array().cast("array<string>"))
         else:
-            rules = [broken_rules(s)]
-            marked = dedup.withColumn("_rules", rules[0]).withColumn("_rk", row_key(s))
+            marked = dedup.withColumn("_rules", broken_rules(s)).withColumn("_rk", row_key(s))
             for key in unique_keys(s):
                 v = unique_violations(dedup, s, key).select(
                     F.col("row_key").alias("_rk"),
@@ -192,19 +191,22 @@ def ingest_operational_tables(spark, path: str, folder: str) -> DataFrame:
                               "_rules", F.array(F.lit(f"foreign_key:{fk.column}"))))
                               .otherwise(F.col("_rules")))
                           .drop("_pk", "_found"))
-            marked = marked.checkpoint(eager=True)
-            clean = marked.where(F.size("_rules") == 0).drop("_rules", "_rk")
-            bad = marked.where(F.size("_rules") > 0)
-            quarantine.append(bad.select(F.lit(name).alias("table_name"),
-                                         F.col("_rk").alias("row_key"),
-                                         F.col("_rules").alias("rules")))
-        clean = clean.checkpoint(eager=True)
-        kept[name] = clean
-        clean.write.mode("overwrite").parquet(f"{folder}/clean/{name}.parquet")
+        # One reliable checkpoint per table: the clean rows, the quarantine and
+        # the counts below all read the same marked rows.
+        marked = marked.checkpoint(eager=True)
+        clean_path = f"{folder}/clean/{name}.parquet"
+        marked.where(F.size("_rules") == 0).select(*s.column_names) \
+            .write.mode("overwrite").parquet(clean_path)
+        kept[name] = spark.read.parquet(clean_path)
+        if name != "incoming_order_lines":
+            quarantine.append(marked.where(F.size("_rules") > 0).select(
+                F.lit(name).alias("table_name"), F.col("_rk").alias("row_key"),
+                F.col("_rules").alias("rules")))
+        counts = marked.agg(F.count("*").alias("n"),
+                            F.count(F.when(F.size("_rules") == 0, 1)).alias("k")).first()
         n_read = raw.count()
-        n_dedup = dedup.count()
-        n_kept = clean.count()
-        reports.append((name, n_read, n_read - n_dedup, n_dedup - n_kept, n_kept))
+        reports.append((name, n_read, n_read - counts["n"], counts["n"] - counts["k"],
+                        counts["k"]))
     q = quarantine[0]
     for p in quarantine[1:]:
         q = q.unionByName(p)
