@@ -32,6 +32,7 @@ from stockflow.operators import fold as fo
 from stockflow.operators.ids import dense_ids
 from stockflow.schema import MONEY, MONEY_SUM
 from stockflow.session import materialize
+from stockflow.sources.tables import write_all
 
 Tables = Mapping[str, DataFrame]
 
@@ -212,10 +213,9 @@ def write_posting_effects(t: Tables, posting: Posting, folder: str,
         "order_items_appended": new_order_items(t, posting.outcomes),
         "line_outcomes": posting.outcomes,
     }
-    for name, df in changed.items():
-        path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+    for name in changed:
+        paths[name] = f"{folder}/{name}"
+    write_all({paths[name]: df for name, df in changed.items()})
     return paths
 
 

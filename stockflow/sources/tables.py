@@ -115,8 +115,26 @@ def load_tables(spark: SparkSession, path: str, strict: bool = False) -> Tables:
     return Tables(spark=spark, path=path, strict=strict)
 
 
+def write_all(writes: Mapping[str, DataFrame], mode: str = "overwrite", threads: int = 4) -> None:
+    """Write several independent DataFrames (path to DataFrame) as concurrent Spark jobs.
+
+    Each write is its own job; submitting them from a few threads lets the
+    scheduler run small jobs side by side instead of one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    items = list(writes.items())
+    if len(items) <= 1 or threads <= 1:
+        for path, df in items:
+            df.write.mode(mode).parquet(path)
+        return
+    with ThreadPoolExecutor(max_workers=min(threads, len(items))) as pool:
+        futures = [pool.submit(lambda p=p, d=d: d.write.mode(mode).parquet(p)) for p, d in items]
+        for f in futures:
+            f.result()
+
+
 def write_tables(tables: Mapping[str, DataFrame], path: str, names: Iterable[str] | None = None,
                  mode: str = "overwrite") -> None:
     """Write tables as ``{path}/{name}.parquet`` folders."""
-    for name in names if names is not None else list(tables):
-        tables[name].write.mode(mode).parquet(f"{path.rstrip('/')}/{name}.parquet")
+    chosen = names if names is not None else list(tables)
+    write_all({f"{path.rstrip('/')}/{name}.parquet": tables[name] for name in chosen}, mode)

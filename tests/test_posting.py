@@ -184,3 +184,17 @@ def test_journal_movements_add_up_to_the_stock_changes(spark):
         for k, v in final.items():
             assert start[k] + moved.get(k, 0) == v, (level, k)
     assert j.where(F.col("stock_before") + F.col("change") != F.col("stock_after")).count() == 0
+
+
+def test_outcomes_do_not_depend_on_partitioning(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    runs = []
+    try:
+        for n in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            out = posting.post_order_lines(t, run_folder(spark, f"parts-{n}"))
+            runs.append(sorted(map(tuple, out.collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert runs[0] == runs[1]
