@@ -31,7 +31,7 @@ from stockflow.operators import fold as fo
 from stockflow.operators.ids import dense_ids
 from stockflow.plans import posting
 from stockflow.schema import MONEY_SUM
-from stockflow.sources.tables import Tables
+from stockflow.sources.tables import Tables, write_all
 
 STOCK_TABLES = {"products": fo.OUT_PRODUCT, "product_configurations": fo.OUT_CONFIG,
                 "product_items": fo.OUT_BATCH}
@@ -133,5 +133,5 @@ class Ledger:
         return out
 
     def write_final(self, folder: str, as_of: dt.datetime = posting.AS_OF) -> None:
-        for name, df in self.final_tables(as_of).items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        """Write the final stock tables, order totals and appended lines under ``folder``."""
+        write_all({f"{folder}/{name}": df for name, df in self.final_tables(as_of).items()})
