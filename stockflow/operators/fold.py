@@ -242,14 +242,16 @@ def _fold_partition(batches: Iterator[pd.DataFrame], allocate: bool = True
 
 
 def fold_input(products: DataFrame, configs: DataFrame, batches: DataFrame,
-               lines: DataFrame) -> DataFrame:
+               lines: DataFrame, only_touched: bool = False) -> DataFrame:
     """State and line rows in the fold's common layout.
 
     ``lines`` carries seq, order_id, configuration_id, product_id (the
     partition key: a line whose configuration is absent may carry any key no
     product uses), quantity, price_cents (the filled unit price in cents) and
     pre (a ``PRE_*`` code).  ``batches`` may be empty when only admission is
-    wanted.
+    wanted.  With ``only_touched`` the state rows are limited to the products
+    the lines name, so a small run (a day, a micro-batch) shuffles the state
+    it needs rather than every batch in the catalog.
     """
     def row(pid, kind, k1, k2, k3, v, pre, k4=None):
         # Unused fields are 0, so every column reaches pandas as int64.
@@ -270,7 +272,11 @@ def fold_input(products: DataFrame, configs: DataFrame, batches: DataFrame,
     ln = lines.select(*row("product_id", LINE, F.col("seq"), F.col("configuration_id"),
                            F.col("quantity"), F.col("price_cents"), F.col("pre"),
                            F.col("order_id")))
-    return p.unionByName(c).unionByName(b).unionByName(ln)
+    state = p.unionByName(c).unionByName(b)
+    if only_touched:
+        touched = ln.select("pid").distinct()
+        state = state.join(touched, "pid", "left_semi")
+    return state.unionByName(ln)
 
 
 def run_fold(rows: DataFrame, allocate: bool = True, partitions: int | None = None) -> DataFrame:

@@ -89,7 +89,7 @@ class Ledger:
         if skip_posted and earlier:
             lines = lines.join(self.outcomes(earlier).select("seq"), "seq", "left_anti")
         fold = f"{self.root}/fold/run_key={key}"
-        result = posting.post_lines(t, fold, lines, fold_path=fold)
+        result = posting.post_lines(t, fold, lines, fold_path=fold, only_touched=True)
         state = self.stock_state(prev)
         carried = state.join(result.changes.select("rtype", "id"), ["rtype", "id"], "left_anti")
         carried.unionByName(result.changes).write.mode("overwrite").parquet(self._stock_path(key))

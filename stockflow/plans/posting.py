@@ -101,10 +101,11 @@ class Posting:
 
 def post_lines(t: Tables, folder: str, lines: DataFrame | None = None,
                allocate: bool = True, outcomes_path: str | None = None,
-               fold_path: str | None = None) -> Posting:
+               fold_path: str | None = None, only_touched: bool = False) -> Posting:
     """Decide every line in ascending seq and write the decisions to ``folder``.
 
-    Every line goes through the fold.  A line whose configuration is absent
+    ``only_touched`` limits the state sent to the fold to the products the
+    lines name (for small incremental runs).  Every line goes through the fold.  A line whose configuration is absent
     needs no stock, so instead of its (missing) product it is keyed by its own
     negated seq: such lines spread over all partitions and each forms a
     group of one.  The fold runs once: its whole output is written, and both
@@ -114,7 +115,8 @@ def post_lines(t: Tables, folder: str, lines: DataFrame | None = None,
     checked = checked_lines(t, lines).withColumn(
         "product_id", F.coalesce(F.col("product_id"), -F.col("seq") - F.lit(1)))
     batches = t["product_items"] if allocate else t["product_items"].limit(0)
-    rows = fo.fold_input(t["products"], t["product_configurations"], batches, checked)
+    rows = fo.fold_input(t["products"], t["product_configurations"], batches, checked,
+                         only_touched=only_touched)
     fold_path = fold_path or f"{folder}/fold_output"
     fo.run_fold(rows, allocate=allocate).write.mode("overwrite").parquet(fold_path)
     folded = spark.read.parquet(fold_path)
