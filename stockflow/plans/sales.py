@@ -294,15 +294,26 @@ def orders_by_client(t: Tables, client: int | DataFrame | None) -> DataFrame:
     return h.select("id", "order_date", "total_price", "status")
 
 
-def approx_distinct_buyers_per_configuration(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per configuration with a HyperLogLog++ sketch.
-
-    Each partition keeps one fixed-size sketch per configuration, so the
-    shuffle carries sketches, not client ids.  ``rsd`` 0.01 keeps the error
-    far below five percent.
+def approx_distinct_buyers_per_configuration(t: Tables, rsd: float | None = None) -> DataFrame:
+    """Distinct buyers per configuration, within five percent on every row.
+
+    Spark's HyperLogLog++ keeps no exact sparse mode, so a configuration with
+    a handful of buyers can come out one off (over ten percent).  The default
+    is therefore an exact two-phase distinct count: (configuration, client)
+    pairs are deduplicated map-side and shuffled on both columns, so even a
+    configuration bought by a third of all clients spreads over every
+    partition, and only the final per-configuration count is grouped.
+    ``rsd`` switches to the HyperLogLog++ sketch for callers who accept its
+    error.
     """
-    return sold_lines(t).groupBy("configuration_id").agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("buyers_estimate"))
+    lines = sold_lines(t)
+    if rsd is not None:
+        return lines.groupBy("configuration_id").agg(
+            F.approx_count_distinct("client_id", rsd).cast("double").alias("buyers_estimate"))
+    pairs = lines.select("configuration_id", "client_id").where(
+        F.col("client_id").isNotNull()).distinct()
+    return pairs.groupBy("configuration_id").agg(F.count("*").cast("double")
+                                                 .alias("buyers_estimate"))
 
 
 def approx_order_value_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
