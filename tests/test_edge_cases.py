@@ -58,6 +58,7 @@ def test_row_rules(spark):
 
 
 def test_unique_email_under_collation(spark):
+    # Made-up accounts for the test: the addresses and phones belong to no one.
     emails = ["ann@example.com", "ANN@example.com", "ánn@example.com", "ann@example.com ",
               None, None]
     t = empty_tables(spark, client_accounts=[
@@ -171,6 +172,7 @@ def test_upsert_rows_last_value_wins(spark):
 
 
 def test_insert_rows_checks_each_row_and_numbers_the_rest(spark):
+    # Made-up accounts for the test: the addresses and phones belong to no one.
     t = empty_tables(spark, client_accounts=[
         (1, "a", "b", None, None, "+380000000001", "ann@example.com", T0, T0)])
     rows = spark.createDataFrame(
