@@ -279,19 +279,23 @@ def fold_input(products: DataFrame, configs: DataFrame, batches: DataFrame,
     return state.unionByName(ln)
 
 
-def run_fold(rows: DataFrame, allocate: bool = True, partitions: int | None = None) -> DataFrame:
+def run_fold(rows: DataFrame, allocate: bool = True, partitions: int | None = None,
+             adaptive: bool = False) -> DataFrame:
     """Run the ordered fold over ``fold_input`` rows.
 
     With ``allocate`` False only admission is decided and batches are ignored.
     The fold is Python work per row, so the shuffle keeps an explicit
     partition count (the session's, by default) instead of letting adaptive
-    execution merge partitions by byte size into a few long tasks.
+    execution merge partitions by byte size into a few long tasks.  Small
+    incremental runs pass ``adaptive`` so that a run of a few thousand lines
+    is not spread over hundreds of near-empty Python tasks.
     """
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def fold(batches):
         return _fold_partition(batches, allocate)
 
-    return (rows.repartition(n, "pid")
+    shuffled = rows.repartition("pid") if adaptive else rows.repartition(n, "pid")
+    return (shuffled
             .sortWithinPartitions("pid", "kind", "k1", "k2", "k3")
             .mapInPandas(fold, FOLD_OUTPUT))

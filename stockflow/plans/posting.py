@@ -118,7 +118,8 @@ def post_lines(t: Tables, folder: str, lines: DataFrame | None = None,
     rows = fo.fold_input(t["products"], t["product_configurations"], batches, checked,
                          only_touched=only_touched)
     fold_path = fold_path or f"{folder}/fold_output"
-    fo.run_fold(rows, allocate=allocate).write.mode("overwrite").parquet(fold_path)
+    fo.run_fold(rows, allocate=allocate, adaptive=only_touched).write.mode("overwrite") \
+        .parquet(fold_path)
     folded = spark.read.parquet(fold_path)
     outcomes = line_outcomes(folded)
     changes = folded.where(F.col("rtype") != fo.OUT_LINE).select("rtype", "id", "stock")
