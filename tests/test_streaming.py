@@ -104,3 +104,29 @@ def test_stream_aggregates_match_batch_definitions(spark, small):
                                            F.max("arrival_time").alias("last_arrival"))
     assert sorted(map(tuple, totals.select("order_id", "lines", "last_arrival").collect())) \
         == sorted(map(tuple, want_t.collect()))
+
+
+def test_low_stock_alerts_match_the_sequential_model(spark, small):
+    from tests.posting_model import model_from_tables
+    scratch = tempfile.mkdtemp(prefix="alerts-")
+    chunks = _split_lines(spark, small, 2, f"{scratch}/chunks")
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    _stage(spark, chunks, inbox, 2)
+    got = order_stream.stream_low_stock_alerts(
+        incoming_lines_stream(spark, inbox, max_files_per_trigger=1), small,
+        f"{scratch}/job", threshold=10)
+    got = {r["configuration_id"]: (r["seq"], r["stock_after"]) for r in got.collect()}
+    want_out, _ = model_from_tables(small)
+    lines = {r["seq"]: r for r in small["incoming_order_lines"].collect()}
+    initial = {r["id"]: r["stock"] for r in small["product_configurations"].collect()}
+    want = {}
+    for seq in sorted(want_out):
+        w = want_out[seq]
+        cid = lines[seq]["configuration_id"]
+        if w["outcome"] != "accepted" or cid in want or initial[cid] < 10:
+            continue
+        after = w["config_stock_after"]
+        if after < 10 <= after + lines[seq]["quantity"]:
+            want[cid] = (seq, after)
+    assert got == want
