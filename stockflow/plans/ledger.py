@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,7 @@ class Ledger:
         """Committed run keys, ascending (one small row per run)."""
         try:
             led = self.spark.read.parquet(f"{self.root}/_ledger")
-        except Exception:  # no run committed yet
+        except AnalysisException:  # no run committed yet
             return []
         return sorted({r["run_key"] for r in led.collect()})
 

@@ -17,6 +17,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +81,7 @@ def stream_low_stock_alerts(stream: DataFrame, base, root: str, threshold: int =
 def _alerts(spark: SparkSession, root: str, below: int) -> DataFrame | None:
     try:
         df = spark.read.parquet(f"{root}/alerts")
-    except Exception:  # no alert written yet
+    except AnalysisException:  # no alert written yet
         return None
     return df.where(F.col("batch") < below)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ class UpsertTable:
     def _commits(self) -> list[int]:
         try:
             rows = self.spark.read.parquet(f"{self.root}/_commits").distinct().collect()
-        except Exception:  # nothing committed yet
+        except AnalysisException:  # nothing committed yet
             return []
         return sorted(r["batch_id"] for r in rows)
 
