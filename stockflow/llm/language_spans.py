@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.sampling import about
-from stockflow.llm.words import Block, blocks
+from stockflow.llm.words import Block, blocks, portions
 
 #: Log-likelihood that a change of language costs.
 SWITCH = 12.0
 #: About as many texts are learned from; a larger table is sampled by its key.
 TRAINING_ROWS = 20_000
 GROUPS = 1 << 16
+#: Texts whose words are labelled together.
+PART_BYTES = 8_000_000
 UNDETERMINED = "und"
 
 #: First bytes of UTF-8 characters by script; a first byte stands for a range of code points.
@@ -156,8 +158,7 @@ def detector(model: Model, switch: float = SWITCH):
     names = pa.array(model.languages)
     n_langs = len(model.languages)
 
-    @F.arrow_udf("lang string, score double, spans array<struct<start: long, end: long, lang: string>>")
-    def detect(texts: pa.Array) -> pa.Array:
+    def label(texts: pa.Array) -> pa.Array:
         scores, first, letters, known, starts, ends = [], [np.zeros(1, np.int64)], [], [], [], []
         for block in blocks(texts):
             groups, script = _groups(block), _SCRIPT[block.data]
@@ -204,4 +205,8 @@ def detector(model: Model, switch: float = SWITCH):
             [pa.array(starts[begin]), pa.array(ends[stop]), names.take(pa.array(labels[begin]))], fields=list(span)))
         return pa.StructArray.from_arrays([lang, pa.array(score), spans], names=["lang", "score", "spans"])
 
+    @F.arrow_udf("lang string, score double, spans array<struct<start: long, end: long, lang: string>>")
+    def detect(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([label(part) for part in portions(texts, PART_BYTES)] or [label(texts)])
+
     return detect

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,8 +18,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import functions as F
 
-#: Words a task remembers, about 150 bytes each; at the limit it starts afresh.
-REMEMBERED = 1_500_000
+from stockflow.llm.words import portions
+
+#: Words a task remembers, about 200 bytes each; beyond, it starts afresh.
+REMEMBERED = 300_000
+#: Texts whose new words are merged together.
+PART_BYTES = 6_000_000
 
 # The published split of byte-level vocabularies: contractions, letters, numbers,
 # marks, each with one space before, and white space.
@@ -169,18 +172,6 @@ def _loaded(content: str) -> ByteTokenizer:
     return ByteTokenizer(content)
 
 
-def _portions(texts: pa.Array, size: int = 16_000_000) -> Iterator[list[str | None]]:
-    """Runs of texts of about ``size`` characters, which bounds the words held at once."""
-    part, held = [], 0
-    for text in texts:
-        part.append(text.as_py())
-        held += len(part[-1] or "")
-        if held >= size:
-            yield part
-            part, held = [], 0
-    yield part
-
-
 def bpe_encoder(content: str):
     """A column function of a text: its ids as little-endian unsigned 32-bit binary.
 
@@ -191,7 +182,8 @@ def bpe_encoder(content: str):
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         tokenizer = _loaded(content)
-        return pa.array([ids for part in _portions(texts) for ids in tokenizer.encode(part)], pa.binary())
+        return pa.array([ids for part in portions(texts, PART_BYTES)
+                         for ids in tokenizer.encode(part.to_pylist())], pa.binary())
 
     return encode
 

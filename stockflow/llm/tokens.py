@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 
 from stockflow.llm.pair_index_bpe import PairIndex
 
-#: Words a task remembers, about 150 bytes each; at the limit it starts afresh.
-REMEMBERED = 1_500_000
+#: Words a task remembers, about 200 bytes each; beyond, it starts afresh.
+REMEMBERED = 250_000
 #: ASCII and the letters of Latin-1, whose lower case and composition are simple.
 _PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 _PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
@@ -43,7 +43,6 @@ class WordEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.pairs = PairIndex(content)
-        self.pieces: dict[str, bytes] = {}
         trial = "The SEA's 12 (Caf\u00e9), it's a.b##"
         if b"".join(self.encode([trial])) != self._ids(trial):
             raise ValueError("this tokenizer splits words in another way")
@@ -54,7 +53,7 @@ class WordEncoder(dict):
     def _learn(self, words: Iterable[bytes]) -> None:
         # Lists of pieces are made twice rather than kept: half a million live
         # containers would cost more in garbage collection.
-        known, plain, new = self.pieces, [], set()
+        plain, new = [], set()
         for word in words:
             text = word.decode()
             if _PLAIN.fullmatch(text) and "<|" not in text:
@@ -62,16 +61,17 @@ class WordEncoder(dict):
                 new.update(_PIECES.findall(text.lower()))
             else:
                 self[word] = self._ids(text)
-        fresh = [p for p in new if p not in known]
-        known.update(zip(fresh, self.pairs.encode([p.encode() for p in fresh])))
+        pieces = list(new)
+        known = dict(zip(pieces, self.pairs.encode([p.encode() for p in pieces])))
         for word in plain:
             self[word] = b"".join(map(known.__getitem__, _PIECES.findall(word.decode().lower())))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null as an empty one."""
-        split = [(t or "").encode().split() for t in texts]
         if len(self) > REMEMBERED:
             self.clear()
-            self.pieces.clear()
-        self._learn([w for w in set().union(*split) if w not in self])
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        new: set[bytes] = set()
+        for text in texts:  # split twice: all words of many texts would not fit a task
+            new.update(w for w in (text or "").encode().split() if w not in self)
+        self._learn(new)
+        return [b"".join(map(self.__getitem__, (text or "").encode().split())) for text in texts]

@@ -23,15 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.tokens import WordEncoder
+from stockflow.llm.words import portions
 
 #: Pieces that wait for a place at a time.
 WAITING = 2048
+#: Texts whose new words are encoded together.
+PART_BYTES = 5_000_000
 END = 1
 
 
 @lru_cache(maxsize=2)
 def _encoder(content: str) -> WordEncoder:
-    """One for each worker process, which keeps the words it has met."""
+    """One for each worker process."""
     return WordEncoder(content)
 
 
@@ -162,9 +165,9 @@ def pack(docs: DataFrame, content: str, id_col: str = "doc_id", text_col: str =
 
         id_type = pa.int64()
         for batch in batches:
-            id_type = batch.column("id").type
-            for at in range(0, len(batch), 4000):
-                part = batch.slice(at, 4000)
+            id_type, at = batch.column("id").type, 0
+            for part in portions(batch.column("text"), PART_BYTES):
+                part, at = batch.slice(at, len(part)), at + len(part)
                 texts = encoder.encode(part.column("text").to_pylist())
                 prompts = encoder.encode(part.column("prompt").to_pylist()) if prompt_col else [b""] * len(part)
                 for own, before, ids in zip(part.column("id").to_pylist(), prompts, texts):
@@ -172,6 +175,7 @@ def pack(docs: DataFrame, content: str, id_col: str = "doc_id", text_col: str =
                     held[number] = [own, whole, len(whole) // 4]
                     yield from placed(packer.add(number, len(whole) // 4, len(before) // 4))
                     number += 1
+        encoder.clear()  # the worker process goes on to other tasks
         yield from placed(packer.finish())
 
     return rows.mapInArrow(run, f"id {kind}, start long, length long, ids binary, loss_length long, "

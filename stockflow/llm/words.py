@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -86,19 +86,23 @@ class Block:
         return mix(sums * _powers(_BASE_INVERSE, len(values))[self.starts])
 
 
-def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The texts of a column in order, null as an empty text."""
-    filled = pc.fill_null(texts.cast(pa.large_string()), "")
-    lengths = np.asarray(pc.binary_length(filled)).astype(np.int64)
-    ends = np.cumsum(lengths)
+def portions(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Runs of whole texts of at most ``size`` bytes, or a single longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(texts):
         done = ends[at - 1] if at else 0
         stop = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
+        yield texts.slice(at, stop - at)
+        at = stop
+
+
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
+    """The texts of a column in order, null as an empty text."""
+    for part in portions(texts, size):
+        filled = pc.fill_null(part.cast(pa.large_string()), "")
         part = pc.binary_join_element_wise(
-            *(pa.scalar(x, pa.large_string()) if isinstance(x, str) else x
-              for x in ("", filled.slice(at, stop - at), "", " ")))
+            *(pa.scalar(x, pa.large_string()) if isinstance(x, str) else x for x in ("", filled, "", " ")))
         bounds = np.frombuffer(part.buffers()[1], dtype=np.int64)[part.offset:part.offset + len(part) + 1]
         data = np.frombuffer(part.buffers()[2] or b"", dtype=np.uint8)[bounds[0]:bounds[-1]]
         yield Block(data, bounds - bounds[0])
-        at = stop
