@@ -57,9 +57,13 @@ def unique_text_key(c: str | Column) -> Column:
     return F.collate(col(c), UNIQUE_COLLATION)
 
 
+#: White space that people type or paste around a value.
+WHITE_SPACE = " \t\n\x0b\x0c\r\u00a0\u2007\u202f\u3000"
+
+
 def match_text_key(c: str | Column) -> Column:
     """Text as duplicate search compares it: trimmed, ignoring case and accents."""
-    return F.collate(F.trim(col(c)), MATCH_COLLATION)
+    return F.collate(F.btrim(col(c), F.lit(WHITE_SPACE)), MATCH_COLLATION)
 
 
 def line_value(price: str | Column, quantity: str | Column) -> Column:

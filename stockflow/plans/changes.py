@@ -280,8 +280,9 @@ def cascade_delete(t: Tables, table: str, where: Column,
             continue
         keep = df
         for fk in fks:
-            keys = gone_keys[fk.parent].select(F.col("id").alias(fk.column))
-            keep = keep.join(keys, fk.column, "left_anti")
+            # Joined by expression, which leaves the columns in their declared order.
+            keys = gone_keys[fk.parent].select(F.col("id").alias("_gone"))
+            keep = keep.join(keys, F.col(fk.column) == F.col("_gone"), "left_anti")
         kept[name] = keep
         if "id" in df.columns:
             hit = None
@@ -316,6 +317,8 @@ def change_report(before: Tables, after: Tables, names: Sequence[str], verb: str
 def purge_orphans(t: Tables, tables: Sequence[str] = STORED_TABLES) -> dict[str, DataFrame]:
     """Tables without rows whose reference names an id no remaining parent row carries.
 
+    A NULL reference names no id, so its row stays.
+
     Parents are purged before their children, so one pass in dependency order
     reaches the fixed point: children of removed rows go too, and parents
     never lose rows for lack of children.
@@ -324,8 +327,9 @@ def purge_orphans(t: Tables, tables: Sequence[str] = STORED_TABLES) -> dict[str,
     for name in tables:
         df = t[name]
         for fk in spec(name).foreign_keys:
-            parent = out[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
-            df = df.join(parent, fk.column, "left_semi")
+            parent = out[fk.parent].select(F.col(fk.parent_column).alias("_parent"))
+            known = parent.unionByName(parent.sparkSession.createDataFrame([(None,)], parent.schema)).distinct()
+            df = df.join(known, F.col(fk.column).eqNullSafe(F.col("_parent")), "left_semi")
         out[name] = df
     return out
 

@@ -55,7 +55,7 @@ def duplicate_client_candidates(t: Tables) -> DataFrame:
                       .alias("matched_on"))
 
 
-def link_duplicate_clients(t: Tables, max_rounds: int = 100) -> DataFrame:
+def link_duplicate_clients(t: Tables) -> DataFrame:
     """Connected components of matching accounts with two or more members."""
     node = ["kind", "key"]
     edges = match_keys(t)
@@ -63,11 +63,15 @@ def link_duplicate_clients(t: Tables, max_rounds: int = 100) -> DataFrame:
     shared = edges.groupBy(*node).agg(F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
     edges = edges.join(shared, node, "left_semi").checkpoint(eager=True)
     labels = edges.select("client_id").distinct().withColumn("label", F.col("client_id"))
-    for _ in range(max_rounds):
+    while True:
         node_label = (edges.join(labels, "client_id")
                       .groupBy(*node).agg(F.min("label").alias("label")))
         new = (edges.join(node_label, node)
                .groupBy("client_id").agg(F.min("label").alias("label"))).checkpoint(eager=True)
+        # Taking each label's own label halves the way to the smallest, so a
+        # chain of n accounts needs about log2(n) rounds.
+        onward = new.select(F.col("client_id").alias("label"), F.col("label").alias("next"))
+        new = new.join(onward, "label").select("client_id", F.col("next").alias("label")).checkpoint(eager=True)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "client_id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new

@@ -23,8 +23,8 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: a machine-local fallback would not be
-    visible to other executors.
+    Where the cluster names none, a folder under the session's warehouse, which
+    all executors share as well.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -33,9 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by the cluster "
-            "(for example an HDFS or object-store path) before running writing jobs")
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -45,7 +45,8 @@ def read_table(spark: SparkSession, path: str, name: str, strict: bool = False)
     """Read one table from ``{path}/{name}.parquet`` with its declared columns.
 
     With ``strict`` the file's own schema must match the declaration exactly;
-    otherwise the declared columns are selected and cast.
+    otherwise the declared columns are selected and cast.  A missing column
+    always raises ``SchemaMismatch``.
     """
     use_utc(spark)
     df = spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet")
@@ -56,10 +57,8 @@ def read_table(spark: SparkSession, path: str, name: str, strict: bool = False)
     cols = []
     for f in declared.fields:
         if f.name not in present:
-            if strict:
-                raise SchemaMismatch(f"{name}: column {f.name} is missing")
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif present[f.name] == f.dataType:
+            raise SchemaMismatch(f"{name}: column {f.name} is missing")
+        if present[f.name] == f.dataType:
             cols.append(F.col(f.name))
         else:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
