@@ -52,15 +52,17 @@ class PairIndex:
         self.left, self.right = left.tolist(), right.tolist()
         self.joined = [vocab[a + b] for a, b in merges]
         keys = left << 32 | right
-        self.order = np.argsort(keys, kind="stable")
-        self.keys = np.append(keys[self.order], np.iinfo(np.int64).max)
+        order = np.argsort(keys, kind="stable")
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        # Ranks of 16 bits, if they suffice, are sorted in linear time.
+        self.ranks = order.astype(np.min_scalar_type(len(keys)))
 
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of each pair, -1 for one that never merges."""
+    def _mergeable(self, places: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places whose pair merges, and its rank there."""
         key = left << 32 | right
         at = np.searchsorted(self.keys, key)
-        found = self.keys[at] == key
-        return np.where(found & (right >= 0), self.order[np.where(found, at, 0)], -1)
+        found = np.flatnonzero(self.keys[at] == key)
+        return places[found], self.ranks[at[found]]
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word as little-endian unsigned 32-bit bytes."""
@@ -82,8 +84,7 @@ class PairIndex:
         active: list[int] = []
 
         def enter(places: np.ndarray) -> None:
-            rank = self._ranks(symbol[places], symbol[following[places]])
-            places, rank = places[rank >= 0], rank[rank >= 0]
+            places, rank = self._mergeable(places, symbol[places], symbol[following[places]])
             if not len(rank):
                 return
             order = np.argsort(rank, kind="stable")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from itertools import compress, filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,9 +13,10 @@ from stockflow.llm.pair_index_bpe import PairIndex
 
 #: Words a task remembers, about 200 bytes each; beyond, it starts afresh.
 REMEMBERED = 250_000
-#: ASCII and the letters of Latin-1, whose lower case and composition are simple.
-_PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
-_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
+#: ASCII and the letters of Latin-1, whose lower case and composition are simple; no special tokens.
+_PLAIN = re.compile(r"(?:[!-;=-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]++|<(?!\|))++")
+_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^ a-z0-9\u00df-\u00f6\u00f8-\u00ff]+| ")
+_MARK = np.array(0xFFFFFFFF, dtype="<u4")
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -50,21 +51,24 @@ class WordEncoder(dict):
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, words: Iterable[bytes]) -> None:
-        # Lists of pieces are made twice rather than kept: half a million live
-        # containers would cost more in garbage collection.
-        plain, new = [], set()
-        for word in words:
-            text = word.decode()
-            if _PLAIN.fullmatch(text) and "<|" not in text:
-                plain.append(word)
-                new.update(_PIECES.findall(text.lower()))
-            else:
+    def _learn(self, words: list[bytes]) -> None:
+        # All words are split in one pass over their joined text; a mark that is
+        # no id keeps them apart.
+        texts = b" ".join(words).decode().split(" ") if words else []
+        plain = list(map(bool, map(_PLAIN.fullmatch, texts)))
+        for word, text, simple in zip(words, texts, plain):
+            if not simple:
                 self[word] = self._ids(text)
-        pieces = list(new)
-        known = dict(zip(pieces, self.pairs.encode([p.encode() for p in pieces])))
-        for word in plain:
-            self[word] = b"".join(map(known.__getitem__, _PIECES.findall(word.decode().lower())))
+        pieces = _PIECES.findall("".join([text + " " for text in compress(texts, plain)]).lower())
+        new = list(set(pieces) - {" "})
+        known = dict(zip(new, self.pairs.encode([piece.encode() for piece in new])))
+        known[" "] = _MARK.tobytes()
+        ids = b"".join(map(known.__getitem__, pieces))
+        ends = (np.flatnonzero(np.frombuffer(ids, dtype="<u4") == _MARK) * 4).tolist()
+        start = 0
+        for word, end in zip(compress(words, plain), ends):
+            self[word] = ids[start:end]
+            start = end + 4
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null as an empty one."""
@@ -72,6 +76,6 @@ class WordEncoder(dict):
             self.clear()
         new: set[bytes] = set()
         for text in texts:  # split twice: all words of many texts would not fit a task
-            new.update(w for w in (text or "").encode().split() if w not in self)
-        self._learn(new)
+            new.update(filterfalse(self.__contains__, (text or "").encode().split()))
+        self._learn(list(new))
         return [b"".join(map(self.__getitem__, (text or "").encode().split())) for text in texts]

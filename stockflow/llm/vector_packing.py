@@ -72,28 +72,29 @@ class Packer:
     def _pack(self, leave: int) -> Iterator[list[Piece]]:
         """Fill sequences until ``leave`` pieces wait."""
         pieces = self.waiting
-        sizes = np.array([(p[2], 1, p[3]) for p in pieces], dtype=np.float64).reshape(-1, 3)
+        # A row for each limit: whole rows are compared faster than many short ones.
+        sizes = np.array([(p[2], 1, p[3]) for p in pieces], dtype=np.float64).reshape(-1, 3).T.copy()
         free = np.ones(len(pieces), dtype=bool)
         left = len(pieces)
         while left > leave:
             room, chosen = self.limits.copy(), []
             while left and room[0] > 0 and room[1] > 0:
-                fits = free & (sizes <= room).all(axis=1)
+                fits = free & (sizes[0] <= room[0]) & (sizes[1] <= room[1]) & (sizes[2] <= room[2])
                 if fits.any():
-                    worth = sizes @ (room / self.limits**2)
+                    worth = (room / self.limits**2) @ sizes
                     at = int(np.where(fits, worth, -1).argmax())
                     chosen.append(pieces[at])
                     free[at] = False
                     left -= 1
-                    room -= sizes[at]
+                    room -= sizes[:, at]
                     continue
-                at = int(np.where(free, sizes[:, 0], -1).argmax())
+                at = int(np.where(free, sizes[0], -1).argmax())
                 prompt = pieces[at][2] - pieces[at][3]
                 length = int(min(room[0], prompt + room[2], pieces[at][2] - 1))
                 if length <= 0:
                     break
                 first, pieces[at] = self._cut(pieces[at], length)
-                sizes[at] = pieces[at][2], 1, pieces[at][3]
+                sizes[:, at] = pieces[at][2], 1, pieces[at][3]
                 chosen.append(first)
                 room -= (first[2], 1, first[3])
             yield from [chosen] if room[0] == 0 else self._at_powers(chosen)
