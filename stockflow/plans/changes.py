@@ -101,7 +101,7 @@ def insert_rows(t: Tables, table: str, rows: DataFrame, order_by: Sequence[str],
         old = existing.select(*key, F.lit(0).alias("_grp"), F.lit(0).cast("long").alias("_n"))
         new = checked.select(*key, F.lit(1).alias("_grp"), "_n")
         both = old.unionByName(new).withColumn("_order", F.struct("_grp", "_n"))
-        probe = TableSpecView(s, "_n", ("_order",))
+        probe = TableSpecView(s, "_n", ("_order",), [*key, "_grp", "_n"])
         v = unique_violations(both.withColumn("_n", F.col("_n").cast("long")), probe, key)
         v = v.select(F.col("row_key").cast("long").alias("_n"),
                      F.lit(f"unique:{'+'.join(key)}").alias("_u"))
@@ -118,9 +118,10 @@ def insert_rows(t: Tables, table: str, rows: DataFrame, order_by: Sequence[str],
 
 
 class TableSpecView:
-    """The parts of a table spec that key checks read, with another row key and holder order."""
+    """The parts of a table spec that key checks read, with other columns and holder order."""
 
-    def __init__(self, base, row_key: str, holder_order: tuple[str, ...]):
+    def __init__(self, base, row_key: str, holder_order: tuple[str, ...], column_names: list[str]):
+        self.column_names = column_names
         self.name = base.name
         self.row_key = row_key
         self.holder_order = holder_order

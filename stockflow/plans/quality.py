@@ -6,10 +6,10 @@ table specs in ``stockflow.schema``.
 
 * ``validate_rows``: one scan per table; every rule becomes a nullable string
   and ``explode(array_compact(...))`` emits one row per broken rule.
-* ``validate_unique``: the holder of each key value is found with a grouped
-  ``min_by``/``max_by`` (partially aggregated, so a key value shared by a
-  third of the table still costs one partial row per partition); only values
-  held more than once are joined back to their rows.
+* ``validate_unique``: values held more than once are counted from the key
+  columns alone, and only their rows are compared.  The holder comes from a
+  grouped ``min_by`` (partially aggregated, so a key value shared by a third
+  of the table still costs one partial row per partition).
 * ``validate_foreign_keys``: a left anti join per reference.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from stockflow.functions.expr import norm_status, unique_text_key
 from stockflow.schema import ALL_TABLES, STORED_TABLES, TableSpec, spec
+from stockflow.session import materialize, run_folder
 
 Tables = Mapping[str, DataFrame]
 
@@ -76,48 +77,79 @@ def _key_expr(df: DataFrame, col: str) -> Column:
     return F.col(col)
 
 
-def unique_violations(df: DataFrame, s: TableSpec, key: tuple[str, ...]) -> DataFrame:
-    """Rows of ``df`` that share ``key`` with an earlier holder.
+def row_text(s: TableSpec) -> Column:
+    """All columns of a row as one text, by which rows with the same id are told apart."""
+    return F.to_json(F.struct(*s.column_names), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
 
-    ``df`` should already be free of full-row copies.  Returns key_name,
-    row_key, key_value and holder_key.
+
+def _key_columns(key: tuple[str, ...]) -> list[str]:
+    return [f"_k{i}" for i in range(len(key))]
+
+
+def repeated_keys(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Values of ``key`` on more than one row, copies included; NULL never clashes."""
+    held = df.dropna(subset=list(key))
+    return (held.groupBy(*[_key_expr(df, c).alias(k) for c, k in zip(key, _key_columns(key))])
+            .count().where("count > 1").drop("count"))
+
+
+def unique_violations(df: DataFrame, s: TableSpec, key: tuple[str, ...],
+                      repeated: DataFrame | None = None) -> DataFrame:
+    """Rows of ``df`` that share ``key`` with an earlier, different row.
+
+    Copies identical in all columns count as one row.  Only rows whose key is
+    among the ``repeated`` ones are compared.  Returns key_name, row_key,
+    key_value, holder_key and row_text.
     """
-    kcols = [f"_k{i}" for i in range(len(key))]
-    keyed = df.select("*", *[_key_expr(df, c).alias(k) for c, k in zip(key, kcols)],
-                      row_key(s).alias("_rk"))
-    present = F.lit(True)
-    for k in kcols:
-        present = present & F.col(k).isNotNull()
-    keyed = keyed.where(present)  # NULL never clashes
-    if s.holder_latest:
-        order = F.struct(F.col(s.holder_latest), F.col("_rk"))
-        holder = F.max_by("_rk", order)
-    else:
-        order = F.struct(*[F.col(c) for c in s.holder_order])
-        holder = F.min_by("_rk", order)
-    # Only values held by more than one row can be broken; usually few, so
-    # adaptive execution can broadcast them instead of shuffling every row.
-    holders = (keyed.groupBy(*kcols).agg(holder.alias("holder_key"), F.count("*").alias("_n"))
-               .where(F.col("_n") > 1).drop("_n"))
-    joined = keyed.join(holders, kcols, "inner")
+    repeated = repeated_keys(df, key) if repeated is None else repeated
+    kcols = _key_columns(key)
+    first = ([-F.col(s.holder_latest)] if s.holder_latest else [F.col(c) for c in s.holder_order])
     value = F.concat_ws("+", *[F.col(c).cast("string") for c in key])
-    return (joined.where(F.col("_rk") != F.col("holder_key"))
-            .select(F.lit("+".join(key)).alias("key_name"), F.col("_rk").alias("row_key"),
-                    value.alias("key_value"), "holder_key"))
+    rows = (df.select("*", *[_key_expr(df, c).alias(k) for c, k in zip(key, kcols)])
+            .join(repeated, kcols)
+            .select(*kcols, row_key(s).alias("row_key"), value.alias("key_value"),
+                    row_text(s).alias("row_text"), F.struct(*first, row_text(s)).alias("_order"))
+            .dropDuplicates(["row_text"]))
+    holders = rows.groupBy(*kcols).agg(
+        F.min_by(F.struct("row_key", "row_text"), "_order").alias("_holder"))
+    return (rows.join(holders, kcols).where(F.col("row_text") != F.col("_holder.row_text"))
+            .select(F.lit("+".join(key)).alias("key_name"), "row_key", "key_value",
+                    F.col("_holder.row_key").alias("holder_key"), "row_text"))
 
 
 def validate_unique(t: Tables, tables=STORED_TABLES) -> DataFrame:
-    """Rows breaking a primary or unique key, the first holder keeping it."""
-    parts = []
-    for name in tables:
-        s = spec(name)
-        rows = t[name].distinct()
-        for key in unique_keys(s):
-            parts.append(unique_violations(rows, s, key)
-                         .select(F.lit(name).alias("table_name"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Rows breaking a primary or unique key, the first holder keeping it.
+
+    The repeated values of all number keys are found first, from the key
+    columns alone, and written.  They are usually few, and a written table has
+    a known size, so Spark broadcasts them where that pays and the full tables
+    are not shuffled.
+    """
+    keys = [(name, key) for name in tables for key in unique_keys(spec(name))]
+    numbers = [(name, key) for name, key in keys
+               if not any(isinstance(t[name].schema[c].dataType, T.StringType) for c in key)]
+    written = None
+    for name, key in numbers:
+        values = F.array(*[F.col(k).cast("long") for k in _key_columns(key)])
+        found = repeated_keys(t[name], key).select(
+            F.lit(name).alias("table_name"), F.lit("+".join(key)).alias("key_name"),
+            values.alias("key"))
+        written = found if written is None else written.unionByName(found)
+    if written is not None:
+        spark = written.sparkSession
+        written = materialize(written, f"{run_folder(spark, 'validate_unique')}/repeated_keys")
+    out = None
+    for name, key in keys:
+        repeated = None
+        if (name, key) in numbers:
+            repeated = (written.where((F.col("table_name") == name)
+                                      & (F.col("key_name") == "+".join(key)))
+                        .select(*[F.col("key")[i].alias(k)
+                                  for i, k in enumerate(_key_columns(key))]))
+        part = unique_violations(t[name], spec(name), key, repeated).select(
+            F.lit(name).alias("table_name"), "key_name", "row_key", "key_value", "holder_key")
+        out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -173,15 +205,16 @@ def ingest_operational_tables(spark, path: str, folder: str) -> DataFrame:
         if name == "incoming_order_lines":
             marked = dedup.withColumn("_rules", F.array().cast("array<string>"))
         else:
-            marked = dedup.withColumn("_rules", broken_rules(s)).withColumn("_rk", row_key(s))
+            marked = (dedup.withColumn("_rules", broken_rules(s)).withColumn("_rk", row_key(s))
+                      .withColumn("_row", row_text(s)))
             for key in unique_keys(s):
                 v = unique_violations(dedup, s, key).select(
-                    F.col("row_key").alias("_rk"),
-                    F.lit(f"unique:{'+'.join(key)}").alias("_u"))
-                v = v.groupBy("_rk").agg(F.collect_set("_u").alias("_us"))
-                marked = (marked.join(v, "_rk", "left")
+                    F.col("row_text").alias("_row"),
+                    F.array(F.lit(f"unique:{'+'.join(key)}")).alias("_us"))
+                marked = (marked.join(v, "_row", "left")
                           .withColumn("_rules", F.concat("_rules", F.coalesce(
                               "_us", F.array().cast("array<string>")))).drop("_us"))
+            marked = marked.drop("_row")
             for fk in s.foreign_keys:
                 parent = kept[fk.parent].select(F.col(fk.parent_column).alias("_pk"),
                                                 F.lit(True).alias("_found")).distinct()

@@ -23,6 +23,7 @@ k AS (
          CAST(manufacturing_item_id AS VARCHAR) || '+' || CAST(raw_material_id AS VARCHAR),
          CAST(manufacturing_item_id AS VARCHAR) || '+' || CAST(raw_material_id AS VARCHAR), NULL, -entry_seq FROM mu
   UNION ALL SELECT 'defected_products', 'id', CAST(id AS VARCHAR), CAST(id AS VARCHAR), CAST(id AS VARCHAR), created_at, id FROM dp),
-r AS (SELECT *, first_value(rk) OVER (PARTITION BY t, kn, g ORDER BY o1, o2) AS holder FROM k)
+r AS (SELECT *, first_value(rk) OVER w AS holder, row_number() OVER w AS place FROM k
+      WINDOW w AS (PARTITION BY t, kn, g ORDER BY o1, o2))
 SELECT t AS table_name, kn AS key_name, rk AS row_key, kv AS key_value, holder AS holder_key
-FROM r WHERE rk <> holder
+FROM r WHERE place > 1
