@@ -1,10 +1,9 @@
 """Planning models: demand forecasts, defect risk and client segments.
 
-* ``forecast_configuration_demand``: the trailing weekly mean per
-  configuration plus a damped least-squares trend, fitted from grouped sums
-  (n, sum x, sum y, sum xy, sum x^2).  Weeks without sales count as zero
-  without being materialized: they add to n, sum x and sum x^2 only, which
-  have closed forms over the week range.  No per-series Python.
+* ``forecast_configuration_demand``: the weekly mean per configuration, with
+  recent weeks weighing more, plus a damped least-squares trend, fitted from
+  grouped sums.  Weeks without sales count as zero without being materialized:
+  they add only to sums that are the same for every configuration.
 * ``predict_job_defects``: logistic regression (Spark MLlib) over job,
   batch, warehouse and material features; finished jobs whose batch has a
   defect record are the positives, and open jobs are scored.
@@ -17,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,49 +37,54 @@ def weekly_units(t: Tables) -> DataFrame:
             .agg(F.sum("quantity").cast("long").alias("units")))
 
 
-def _week_index(week_col, origin_col):
-    return F.floor((F.unix_seconds(week_col) - F.unix_seconds(origin_col)) / F.lit(7 * 86400))
+WEEK_SECONDS = 7 * 86400
 
 
-def trend_fit(weekly: DataFrame, last_week, window: int) -> DataFrame:
-    """OLS slope and intercept of units on week index over the trailing ``window`` weeks.
+def trend_fit(weekly: DataFrame, last_week, half_life: float) -> DataFrame:
+    """Weighted least-squares line of weekly units over the whole history up to ``last_week``.
 
-    x is the week index counted back from ``last_week`` (x = 0 is the window's
-    first week, x = window - 1 the last); missing weeks are zeros.
+    A week's weight halves with every ``half_life`` weeks of age, so old weeks
+    fade and none is cut off.  Weeks without sales, from the first week of the
+    history on, are zeros.  Returns per configuration with sales: slope (units
+    per week), mean_units (weighted) and mean_age (weeks before ``last_week``).
     """
-    x = (_week_index(F.col("week"), last_week) + F.lit(window - 1)).cast("double")
-    recent = weekly.withColumn("x", x).where(F.col("x") >= 0)
-    sums = recent.groupBy("configuration_id").agg(
-        F.sum("units").cast("double").alias("sy"), F.sum(F.col("x") * F.col("units")).alias("sxy"))
-    n = float(window)
-    sx = n * (n - 1) / 2.0
-    sxx = (n - 1) * n * (2 * n - 1) / 6.0
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
-    return sums.select("configuration_id", slope.alias("slope"), intercept.alias("intercept"),
-                       (F.col("sy") / F.lit(n)).alias("mean_units"))
-
-
-def forecast_configuration_demand(t: Tables, horizon: int = 4, window: int = 52,
+    age = F.floor((F.unix_seconds(last_week) - F.unix_seconds("week")) / WEEK_SECONDS)
+    aged = weekly.select("configuration_id", "units", age.cast("double").alias("age")) \
+        .where("age >= 0")
+    weeks = int(aged.agg(F.coalesce(F.max("age"), F.lit(0.0))).first()[0]) + 1
+    ages = np.arange(weeks)
+    weights = 0.5 ** (ages / half_life)
+    w, wa, waa = (float((weights * ages**k).sum()) for k in range(3))
+    weight = F.pow(F.lit(0.5), F.col("age") / half_life)
+    sums = aged.groupBy("configuration_id").agg(
+        F.sum(weight * F.col("units")).alias("wy"),
+        F.sum(weight * F.col("age") * F.col("units")).alias("way"))
+    spread = w * waa - wa * wa  # zero for a history of one week, which has no trend
+    slope = (F.lit(wa) * F.col("wy") - F.lit(w) * F.col("way")) / spread if spread > 0 else F.lit(0.0)
+    return sums.select("configuration_id", slope.alias("slope"),
+                       (F.col("wy") / w).alias("mean_units"), F.lit(wa / w).alias("mean_age"))
+
+
+def forecast_configuration_demand(t: Tables, horizon: int = 4, half_life: float = 26,
                                   damping: float = 0.25, last_week=None) -> DataFrame:
     """Weekly units per configuration for the ``horizon`` weeks after the last week of history.
 
-    The forecast is the trailing ``window``-week mean plus the least-squares
-    trend damped by ``damping`` (0 gives the flat mean, 1 the full trend):
-    mean + damping * slope * (x - mean x).  Sales of single configurations
-    are intermittent, so an undamped trend overshoots on held-out weeks.
-    One row per (configuration with sales in the trailing window, future
-    week): configuration_id, week, forecast_units (never below zero),
-    trend_slope and recent_mean.
+    The forecast is the mean of all weeks, weighted by age, plus the trend
+    damped by ``damping`` (0 gives the flat mean, 1 the full trend).  Sales of
+    single configurations are intermittent, so an undamped trend overshoots on
+    held-out weeks.  One row per configuration of the catalog and future week:
+    configuration_id, week, forecast_units (never below zero; zero without any
+    sale), trend_slope and recent_mean.
     """
     weekly = weekly_units(t)
     if last_week is None:
         last_week = weekly.agg(F.max("week")).scalar()
-    fit = trend_fit(weekly, last_week, window)
+    catalog = t["product_configurations"].select(F.col("id").alias("configuration_id")).distinct()
+    fit = (catalog.join(trend_fit(weekly, last_week, half_life), "configuration_id", "left")
+           .fillna(0.0, ["slope", "mean_units", "mean_age"]))
     steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    offset = F.lit((window - 1) / 2.0) + F.col("h")
     week = F.timestamp_add("DAY", F.col("h") * 7, last_week)
-    value = F.col("mean_units") + F.lit(damping) * F.col("slope") * offset
+    value = F.col("mean_units") + F.lit(damping) * F.col("slope") * (F.col("mean_age") + F.col("h"))
     return steps.select(
         "configuration_id", week.alias("week"),
         F.greatest(value, F.lit(0.0)).alias("forecast_units"),

@@ -16,15 +16,29 @@ def test_trend_fit_equals_least_squares_with_zero_weeks(spark):
     last = weekly.agg(F.max("week")).first()[0]
     fit = {r["configuration_id"]: r for r in
            planning.trend_fit(weekly, F.lit(last), 26).collect()}
+    rows = weekly.collect()
+    weeks = max((last - r["week"]).days // 7 for r in rows) + 1
     series = {}
-    for r in weekly.collect():
-        x = (r["week"] - last).days // 7 + 25
-        if x >= 0:
-            series.setdefault(r["configuration_id"], np.zeros(26))[x] = r["units"]
+    for r in rows:
+        age = (last - r["week"]).days // 7
+        series.setdefault(r["configuration_id"], np.zeros(weeks))[age] = r["units"]
+    ages = np.arange(weeks)
+    assert fit.keys() == series.keys()
     for cid in list(series)[:50]:
-        slope, intercept = np.polyfit(np.arange(26), series[cid], 1)
+        # polyfit squares its weights.
+        slope, intercept = np.polyfit(-ages, series[cid], 1, w=0.5 ** (ages / 52))
         assert abs(fit[cid]["slope"] - slope) < 1e-6
-        assert abs(fit[cid]["intercept"] - intercept) < 1e-6
+        at_last_week = fit[cid]["mean_units"] + fit[cid]["slope"] * fit[cid]["mean_age"]
+        assert abs(at_last_week - intercept) < 1e-6
+
+
+def test_every_configuration_of_the_catalog_has_a_forecast(spark):
+    t = load_tables(spark, data_dir("sf0.01"))
+    forecast = planning.forecast_configuration_demand(t, horizon=2)
+    configurations = t["product_configurations"].select("id").distinct().count()
+    assert forecast.select("configuration_id").distinct().count() == configurations
+    assert forecast.count() == 2 * configurations
+    assert forecast.where("week IS NULL OR forecast_units IS NULL").isEmpty()
 
 
 def test_forecast_beats_naive_on_held_out_weeks(spark):
