@@ -241,6 +241,43 @@ def _fold_partition(batches: Iterator[pd.DataFrame], allocate: bool = True
     yield flush()
 
 
+def _row(pid, kind, k1, k2, k3, v, pre, k4=None):
+    # Unused fields are 0, so every column reaches pandas as int64.
+    def z(c):
+        return F.coalesce(c.cast("long"), F.lit(0).cast("long"))
+    return [F.col(pid).cast("long").alias("pid"), F.lit(kind).alias("kind"),
+            z(k1).alias("k1"), z(k2).alias("k2"), z(k3).alias("k3"),
+            z(k4 if k4 is not None else F.lit(None)).alias("k4"), z(v).alias("v"),
+            z(pre).cast("int").alias("pre")]
+
+
+def state_rows(products: DataFrame, configs: DataFrame, batches: DataFrame) -> DataFrame:
+    """Stock of products, configurations and batches in the fold's layout (stock in ``v``)."""
+    null = F.lit(None)
+    p = products.select(*_row("id", PRODUCT, F.col("id"), null, null, F.col("stock"), null))
+    c = configs.select(*_row("product_id", CONFIG, F.col("id"), null, null, F.col("stock"), null))
+    b = (batches.join(configs.select(F.col("id").alias("configuration_id"), "product_id"),
+                      "configuration_id", "inner")
+         .select(*_row("product_id", BATCH, F.col("configuration_id"),
+                       F.unix_micros("created_at"), F.col("id"), F.col("stock"), null)))
+    return p.unionByName(c).unionByName(b)
+
+
+def state_entity() -> list:
+    """Which stock a state row holds: ``rtype`` and ``id`` as in the fold's output."""
+    kind = F.col("kind")
+    return [F.when(kind == PRODUCT, OUT_PRODUCT).when(kind == CONFIG, OUT_CONFIG)
+            .otherwise(OUT_BATCH).alias("rtype"),
+            F.when(kind == BATCH, F.col("k3")).otherwise(F.col("k1")).alias("id")]
+
+
+def line_rows(lines: DataFrame, *keep: str) -> DataFrame:
+    """Lines in the fold's layout, with the columns ``keep`` besides."""
+    return lines.select(*_row("product_id", LINE, F.col("seq"), F.col("configuration_id"),
+                              F.col("quantity"), F.col("price_cents"), F.col("pre"),
+                              F.col("order_id")), *keep)
+
+
 def fold_input(products: DataFrame, configs: DataFrame, batches: DataFrame,
                lines: DataFrame, only_touched: bool = False) -> DataFrame:
     """State and line rows in the fold's common layout.
@@ -250,29 +287,11 @@ def fold_input(products: DataFrame, configs: DataFrame, batches: DataFrame,
     product uses), quantity, price_cents (the filled unit price in cents) and
     pre (a ``PRE_*`` code).  ``batches`` may be empty when only admission is
     wanted.  With ``only_touched`` the state rows are limited to the products
-    the lines name, so a small run (a day, a micro-batch) shuffles the state
-    it needs rather than every batch in the catalog.
+    the lines name, so a small run (a micro-batch) shuffles the state it needs
+    rather than every batch in the catalog.
     """
-    def row(pid, kind, k1, k2, k3, v, pre, k4=None):
-        # Unused fields are 0, so every column reaches pandas as int64.
-        def z(c):
-            return F.coalesce(c.cast("long"), F.lit(0).cast("long"))
-        return [F.col(pid).cast("long").alias("pid"), F.lit(kind).alias("kind"),
-                z(k1).alias("k1"), z(k2).alias("k2"), z(k3).alias("k3"),
-                z(k4 if k4 is not None else F.lit(None)).alias("k4"), z(v).alias("v"),
-                z(pre).cast("int").alias("pre")]
-
-    null = F.lit(None)
-    p = products.select(*row("id", PRODUCT, F.col("id"), null, null, F.col("stock"), null))
-    c = configs.select(*row("product_id", CONFIG, F.col("id"), null, null, F.col("stock"), null))
-    b = (batches.join(configs.select(F.col("id").alias("configuration_id"), "product_id"),
-                      "configuration_id", "inner")
-         .select(*row("product_id", BATCH, F.col("configuration_id"),
-                      F.unix_micros("created_at"), F.col("id"), F.col("stock"), null)))
-    ln = lines.select(*row("product_id", LINE, F.col("seq"), F.col("configuration_id"),
-                           F.col("quantity"), F.col("price_cents"), F.col("pre"),
-                           F.col("order_id")))
-    state = p.unionByName(c).unionByName(b)
+    ln = line_rows(lines)
+    state = state_rows(products, configs, batches)
     if only_touched:
         touched = ln.select("pid").distinct()
         state = state.join(touched, "pid", "left_semi")

@@ -94,10 +94,14 @@ class Ledger:
         state = self.stock_state(prev)
         carried = state.join(result.changes.select("rtype", "id"), ["rtype", "id"], "left_anti")
         carried.unionByName(result.changes).write.mode("overwrite").parquet(self._stock_path(key))
-        self.spark.createDataFrame([(key,)], "run_key long") \
-            .write.mode("append").parquet(f"{self.root}/_ledger")
+        self.commit(key)
         return result.outcomes
 
+    def commit(self, key: int) -> None:
+        """Enter run ``key`` in the ledger, once all its files are written."""
+        self.spark.range(0, 1, 1, 1).select(F.lit(key).cast("long").alias("run_key")) \
+            .write.mode("append").parquet(f"{self.root}/_ledger")
+
     # Reading results ----------------------------------------------------
 
     def outcomes(self, keys: list[int] | None = None) -> DataFrame:

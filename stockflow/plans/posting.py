@@ -59,11 +59,14 @@ def fill_unit_price(t: Tables) -> DataFrame:
         _filled_price().alias("price_per_unit"))
 
 
-def checked_lines(t: Tables, lines: DataFrame | None = None) -> DataFrame:
+def checked_lines(t: Tables, lines: DataFrame | None = None, *keep: str) -> DataFrame:
     """Incoming rows (copies included) with filled price and the stateless checks.
 
-    Adds product_id (NULL when the configuration is absent), catalog_price,
-    filled (the filled price), price_cents and pre (a ``PRE_*`` code).
+    Adds product_id, catalog_price, filled (the filled price), price_cents and
+    pre (a ``PRE_*`` code); the columns ``keep`` stay.  A line whose
+    configuration is absent needs no stock, so instead of its (missing)
+    product it is keyed by its own negated seq: such lines spread over all
+    partitions of the fold and each forms a group of one.
     """
     lines = t["incoming_order_lines"] if lines is None else lines
     configs = t["product_configurations"].select(
@@ -79,10 +82,11 @@ def checked_lines(t: Tables, lines: DataFrame | None = None) -> DataFrame:
            .otherwise(F.lit(fo.PRE_OK)))
     pre = pre + F.when(F.col("quantity").isNull(), F.lit(fo.PRE_NULL_QUANTITY)).otherwise(0)
     return df.select(
-        "seq", "order_id", "configuration_id", "quantity", "price_per_unit", "product_id",
+        "seq", "order_id", "configuration_id", "quantity", "price_per_unit",
+        F.coalesce(F.col("product_id"), -F.col("seq") - F.lit(1)).alias("product_id"),
         "catalog_price", filled.alias("filled"),
         (filled * F.lit(100)).cast("long").alias("price_cents"), pre.alias("pre"),
-        "config_found")
+        "config_found", *keep)
 
 
 @dataclass
@@ -105,15 +109,12 @@ def post_lines(t: Tables, folder: str, lines: DataFrame | None = None,
     """Decide every line in ascending seq and write the decisions to ``folder``.
 
     ``only_touched`` limits the state sent to the fold to the products the
-    lines name (for small incremental runs).  Every line goes through the fold.  A line whose configuration is absent
-    needs no stock, so instead of its (missing) product it is keyed by its own
-    negated seq: such lines spread over all partitions and each forms a
-    group of one.  The fold runs once: its whole output is written, and both
-    the outcomes and the stock changes are read from that copy.
+    lines name (for small incremental runs).  Every line goes through the fold.
+    It runs once: its whole output is written, and both the outcomes and the
+    stock changes are read from that copy.
     """
     spark = t["product_configurations"].sparkSession
-    checked = checked_lines(t, lines).withColumn(
-        "product_id", F.coalesce(F.col("product_id"), -F.col("seq") - F.lit(1)))
+    checked = checked_lines(t, lines)
     batches = t["product_items"] if allocate else t["product_items"].limit(0)
     rows = fo.fold_input(t["products"], t["product_configurations"], batches, checked,
                          only_touched=only_touched)

@@ -12,47 +12,96 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators import fold as fo
 from stockflow.operators.ids import dense_ids
 from stockflow.plans import posting
 from stockflow.plans.ledger import Ledger
 from stockflow.schema import MONEY, MONEY_SUM
+from stockflow.sources.tables import write_all
 
 Tables = Mapping[str, DataFrame]
 
 
-def day_key(day: dt.date) -> int:
-    return day.year * 10000 + day.month * 100 + day.day
+class DailyLedger(Ledger):
+    """A ledger with one run per UTC arrival day.
 
+    Prices and references do not depend on stock, so ``prepare`` checks all
+    lines once and writes them by day (``lines/run_key=k``).  Stock is kept in
+    the fold's own layout (``stock/run_key=k``, the given stock as run 0).  A
+    day then reads only its lines and the stock left by the day before, and
+    writes its outcomes, all stock and what it adds to order totals
+    (``totals/run_key=k``).
 
-def arrival_days(lines: DataFrame) -> list[dt.date]:
-    """The distinct UTC arrival days, ascending (one small row per calendar day)."""
-    days = lines.select(F.to_date("arrival_time").alias("d")).distinct().orderBy("d")
-    return [r["d"] for r in days.collect()]
-
-
-def post_day(ledger: Ledger, lines: DataFrame, day: dt.date,
-             committed: list[int] | None = None) -> DataFrame:
-    """Post (or re-post) the lines that arrived on ``day``.
-
-    Copies of a line share its arrival time, hence its day, so no earlier
-    day can have posted one of today's lines.
+    Copies of a line share its arrival time, hence its day, so no earlier day
+    can have posted one of a day's lines.
     """
-    todays = lines.where(F.to_date("arrival_time") == F.lit(day))
-    return ledger.post(day_key(day), todays, skip_posted=False, committed=committed)
+
+    def _rows(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(fo.FOLD_INPUT).parquet(f"{self.root}/{folder}")
+
+    def prepare(self) -> None:
+        """Check and write all lines and the given stock, unless an earlier call did."""
+        done = f"{self.root}/_prepared"
+        try:
+            self.spark.read.schema("id long").parquet(done)
+            return
+        except AnalysisException:  # not prepared yet
+            pass
+        day = F.to_date("arrival_time")
+        lines = self.base["incoming_order_lines"].withColumn(
+            "run_key", F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day))
+        checked = posting.checked_lines(self.base, lines, "run_key")
+        (fo.line_rows(checked, "run_key").hint("rebalance", "run_key")
+         .write.mode("overwrite").partitionBy("run_key").parquet(f"{self.root}/lines"))
+        stock = fo.state_rows(self.base["products"], self.base["product_configurations"],
+                              self.base["product_items"])
+        stock.write.mode("overwrite").parquet(self._stock_path(0))
+        self.spark.range(0, 1, 1, 1).write.mode("overwrite").parquet(done)
+
+    def days(self) -> list[int]:
+        """Run keys of all days with lines, ascending (one small row per calendar day)."""
+        keys = self.spark.read.parquet(f"{self.root}/lines").select("run_key").distinct()
+        return sorted(r["run_key"] for r in keys.collect())
+
+    def stock_state(self, key: int | None) -> DataFrame:
+        rows = self._rows(f"stock/run_key={key or 0}")
+        return (rows.select(*fo.state_entity(), F.col("v").alias("stock"))
+                .groupBy("rtype", "id").agg(F.min("stock").alias("stock")))
+
+    def post_day(self, key: int, committed: list[int] | None = None) -> None:
+        """Post (or re-post) the lines of day ``key`` and commit them."""
+        done = self.committed() if committed is None else committed
+        before = self._rows(f"stock/run_key={max((k for k in done if k < key), default=0)}")
+        fold = f"{self.root}/fold/run_key={key}"
+        fo.run_fold(before.unionByName(self._rows(f"lines/run_key={key}")), adaptive=True) \
+            .write.mode("overwrite").parquet(fold)
+        folded = self.spark.read.schema(fo.FOLD_OUTPUT).parquet(fold)
+        changes = folded.where(F.col("rtype") != fo.OUT_LINE).select("rtype", "id", "stock")
+        after = (before.select("*", *fo.state_entity()).join(changes, ["rtype", "id"], "left")
+                 .withColumn("v", F.coalesce("stock", "v")).select(*fo.FOLD_INPUT.names))
+        write_all({self._stock_path(key): after,
+                   f"{self.root}/totals/run_key={key}":
+                       posting.order_additions(posting.line_outcomes(folded))})
+        self.commit(key)
 
 
 def post_daily_order_lines(t: Tables, root: str) -> DataFrame:
-    """Post every arrival day in order; returns seq, run_day, outcome and batch_id."""
-    ledger = Ledger(t["incoming_order_lines"].sparkSession, t, root)
-    lines = t["incoming_order_lines"]
+    """Post every arrival day in order; returns seq, run_day, outcome and batch_id.
+
+    Days that an earlier call with the same ``root`` committed are not posted
+    again, so a call after a failure goes on where it stopped.
+    """
+    ledger = DailyLedger(t["incoming_order_lines"].sparkSession, t, root)
+    ledger.prepare()
     done = ledger.committed()
-    for day in arrival_days(lines):
-        if day_key(day) not in done:
-            post_day(ledger, lines, day, committed=done)
-            done = sorted(done + [day_key(day)])
+    for key in ledger.days():
+        if key not in done:
+            ledger.post_day(key, committed=done)
+            done.append(key)
     ledger.write_final(f"{root}/final")
     return daily_outcomes(ledger)
 

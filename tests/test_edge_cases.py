@@ -69,6 +69,16 @@ def test_unique_email_under_collation(spark):
     assert got == {("2", "1"), ("3", "1"), ("4", "1")}
 
 
+def test_different_rows_with_one_id_clash_and_copies_do_not(spark):
+    later = T0 + dt.timedelta(microseconds=1)
+    t = empty_tables(spark, products=[
+        (1, "a", None, True, D("1"), 5, T0, T0), (1, "b", None, True, D("1"), 5, later, T0),
+        (2, "c", None, True, D("1"), 5, T0, T0), (2, "c", None, True, D("1"), 5, T0, T0),
+        (3, "d", None, True, D("1"), 5, T0, T0), (3, "d", None, True, D("1"), 5, T0, later)])
+    got = [tuple(r) for r in quality.validate_unique(t).collect()]
+    assert sorted(got) == [("products", "id", "1", "1", "1"), ("products", "id", "3", "3", "3")]
+
+
 def test_upsert_replaces_counts(spark):
     t = empty_tables(spark, manufacturing_used_materials=[(1, 1, 1, T0, 10), (1, 1, 3, T0, 11),
                                                           (1, 1, 3, T0, 11)])
@@ -147,9 +157,11 @@ def test_daily_runs_equal_one_posting_and_rerun_is_idempotent(spark):
             for r in post_order_lines(t, run_folder(spark, "once")).collect()}
     assert daily == once == {1: ("accepted", 2), 2: ("accepted", 1), 3: ("config_stock", None),
                              4: ("accepted", 2)}
-    from stockflow.plans.ledger import Ledger
-    ledger = Ledger(spark, t, root)
-    scheduled.post_day(ledger, t["incoming_order_lines"], dt.date(2025, 10, 2))
+    ledger = scheduled.DailyLedger(spark, t, root)
+    totals = spark.read.parquet(f"{root}/totals")
+    assert {(r["run_key"], r["order_id"]): r["added"] for r in totals.collect()} == {
+        (20251001, 1): D("14.00"), (20251003, 1): D("2.00")}
+    ledger.post_day(20251002)
     again = {r["seq"]: (r["outcome"], r["batch_id"])
              for r in scheduled.daily_outcomes(ledger).collect()}
     assert again == daily
