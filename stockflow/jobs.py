@@ -9,7 +9,6 @@ tables also write their results under a fresh folder inside the cluster's
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,10 +217,7 @@ def update_order_status(spark: SparkSession, path: str) -> DataFrame:
                                       dt.datetime(2026, 1, 1, tzinfo=UTC))
     folder = run_folder(spark, "update_order_status")
     out.drop("changed").write.mode("overwrite").parquet(f"{folder}/order_headers")
-    written = spark.read.parquet(f"{folder}/order_headers")
-    return written.join(t["order_headers"].select("id", F.col("status").alias("_old")), "id") \
-        .select("id", "status", "updated_at",
-                (~F.col("status").eqNullSafe(F.col("_old"))).alias("changed"))
+    return out.select("id", "status", "updated_at", "changed")
 
 
 def upsert_used_materials(spark: SparkSession, path: str) -> DataFrame:
@@ -382,28 +378,28 @@ def link_duplicate_clients(spark: SparkSession, path: str) -> DataFrame:
     return clients.link_duplicate_clients(load_tables(spark, path))
 
 
-# Generation.  Growing tables take their size from the scale of the folder
-# they read: a folder named ``sf<scale>`` has that scale, any other scale 1.
+# Generation.  Clients and orders grow with ``scale``; 1 gives the default sizes.
 
-def scale_of(path: str) -> float:
-    m = re.search(r"sf([0-9.]+)/*$", path)
-    return float(m.group(1)) if m else 1.0
-
-
-def _sized(path: str, base: int) -> int:
-    return max(1, int(round(base * scale_of(path))))
+def _typed_like(df: DataFrame, table: DataFrame) -> DataFrame:
+    """``df`` with the types that ``table`` gives the columns both have."""
+    types = {f.name: f.dataType for f in table.schema.fields}
+    return df.select(*[F.col(c).cast(types.get(c, df.schema[c].dataType)).alias(c)
+                       for c in df.columns])
 
 
 def generate_storage_fields(spark: SparkSession, path: str) -> DataFrame:
-    return generate.generate_storage_fields(spark, 10)
+    return _typed_like(generate.generate_storage_fields(spark, 10),
+                       load_tables(spark, path)["storage_fields"])
 
 
 def generate_raw_materials(spark: SparkSession, path: str) -> DataFrame:
-    return generate.generate_raw_materials(spark, 50, seed=1)
+    return _typed_like(generate.generate_raw_materials(spark, 50, seed=1),
+                       load_tables(spark, path)["raw_materials"])
 
 
 def generate_products(spark: SparkSession, path: str) -> DataFrame:
-    return generate.generate_products(spark, 100, seed=1)
+    return _typed_like(generate.generate_products(spark, 100, seed=1),
+                       load_tables(spark, path)["products"])
 
 
 def generate_configurations(spark: SparkSession, path: str) -> DataFrame:
@@ -413,21 +409,23 @@ def generate_configurations(spark: SparkSession, path: str) -> DataFrame:
 
 def generate_batches(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    out = generate.generate_batches(spark, _sized(path, 200_000), t["product_configurations"],
+    out = generate.generate_batches(spark, 200_000, t["product_configurations"],
                                     t["storage_fields"], seed=1)
     return out.select("id", "configuration_id", "storage_field_id", "description", "stock")
 
 
-def generate_clients(spark: SparkSession, path: str) -> DataFrame:
-    out = generate.generate_clients(spark, _sized(path, 20_000))
+def generate_clients(spark: SparkSession, path: str, scale: float = 1.0) -> DataFrame:
+    out = _typed_like(generate.generate_clients(spark, max(1, round(20_000 * scale))),
+                      load_tables(spark, path)["client_accounts"])
     return out.select("id", "first_name", "last_name", "description", "manager_id", "phone",
                       "email")
 
 
-def generate_orders(spark: SparkSession, path: str) -> DataFrame:
+def generate_orders(spark: SparkSession, path: str, scale: float = 1.0) -> DataFrame:
     t = load_tables(spark, path)
-    orders, lines = generate.generate_orders(spark, _sized(path, 500_000), t["client_accounts"],
-                                             t["product_configurations"], 4, seed=1)
+    orders, lines = generate.generate_orders(spark, max(1, round(500_000 * scale)),
+                                             t["client_accounts"], t["product_configurations"], 4,
+                                             seed=1)
     folder = run_folder(spark, "generate_orders")
     lines.write.mode("overwrite").parquet(f"{folder}/order_items")
     orders.write.mode("overwrite").parquet(f"{folder}/orders")
@@ -449,9 +447,9 @@ def generate_defects(spark: SparkSession, path: str) -> DataFrame:
     return out.select("id", "product_item_id", "description", "losses", "count")
 
 
-def seed_operational_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """Generate and write all eleven tables at the folder's scale; report their row counts."""
-    tables = generate.seed_dataset(spark, scale_of(path), seed=1)
+def seed_operational_dataset(spark: SparkSession, path: str, scale: float = 1.0) -> DataFrame:
+    """Generate and write all eleven tables at ``scale``; report their row counts."""
+    tables = generate.seed_dataset(spark, scale, seed=1)
     folder = run_folder(spark, "seed_operational_dataset")
     write_tables(tables, folder)
     return changes.table_row_counts(load_tables(spark, folder)).select(
