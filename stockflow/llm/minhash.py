@@ -12,7 +12,10 @@
    of its shingles any other member has bounds every such similarity from
    above, which proves most of them alone; only pairs that the bound allows are
    compared, again by signature and then in full.
-5. Confirmed links form components.
+5. Members of a bucket that are far from its hub meet each other and those
+   that are near it but not linked.  They are compared by signature in blocks,
+   so that a large bucket is shared among tasks.
+6. Confirmed links form components.
 
 Two texts of similarity 0.8 share no band with a chance of 3 in a million.
 """
@@ -31,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import connected_components
+from stockflow.llm.stable_hash_links import runs
 from stockflow.llm.words import Block, blocks, mix
 from stockflow.session import materialize, run_folder
 
@@ -38,8 +42,10 @@ ROWS, BANDS = 5, 32
 SIZE = ROWS * BANDS
 BATCH = 32
 MISS = 1e-6
-#: A hub keeps members down to this similarity: two links of 0.8 away.
-NEAR_HUB = 0.6
+#: A larger bucket of members far from their hub is dealt into blocks of about as many.
+BLOCK = 1024
+#: Rows of a block that are compared at a time.
+STRIP = 128
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = (_RANDOM.integers(0, 2**31, SIZE) * 2 + 1).astype(np.uint32)[:, None]
@@ -125,20 +131,29 @@ def least_matches(similarity: float, miss: float = MISS) -> list[int]:
     return out
 
 
+def _matrix(signatures) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), dtype=np.uint8).reshape(-1, SIZE)
+
+
+def _alive(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray, least: list[int]) -> np.ndarray:
+    """Positions k for which left[a[k]] and right[b[k]] may be similar enough."""
+    alive, equal = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
+    for k in range(1, SIZE // BATCH + 1):
+        part = slice((k - 1) * BATCH, k * BATCH)
+        equal[alive] += (left[a[alive], part] == right[b[alive], part]).sum(axis=1)
+        alive = alive[equal[alive] >= least[k]]
+    return alive
+
+
 def plausible(similarity: float):
     """A column function of two signatures: false once the posterior rules the pair out."""
     least = least_matches(similarity)
 
     @F.pandas_udf("boolean")
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        left, right = (np.frombuffer(b"".join(x), dtype=np.uint8).reshape(-1, SIZE) for x in (a, b))
-        alive, equal = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
-        for k in range(1, SIZE // BATCH + 1):
-            part = slice((k - 1) * BATCH, k * BATCH)
-            equal[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
-            alive = alive[equal[alive] >= least[k]]
+        every = np.arange(len(a))
         keep = np.zeros(len(a), dtype=bool)
-        keep[alive] = True
+        keep[_alive(_matrix(a), _matrix(b), every, every, least)] = True
         return pd.Series(keep)
 
     return compare
@@ -166,7 +181,7 @@ def _named(df: DataFrame, name: str, *columns: str) -> DataFrame:
 
 
 def _hubs(classes: DataFrame, folder: str) -> DataFrame:
-    """(x, hub): every class in a bucket with others, and that bucket's hub."""
+    """(bucket, x, hub): every class in a bucket with others, and that bucket's hub."""
     rows = classes.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     rows = materialize(rows.join(shared, "bucket"), f"{folder}/buckets")
@@ -174,8 +189,7 @@ def _hubs(classes: DataFrame, folder: str) -> DataFrame:
     hubs = (rows.join(weight, "id").groupBy("bucket")
             .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"))
             .select("bucket", (-F.col("top.id")).alias("hub")))
-    return (rows.join(hubs, "bucket").where("id != hub")
-            .select(F.col("id").alias("x"), "hub").distinct())
+    return rows.join(hubs, "bucket").where("id != hub").select("bucket", F.col("id").alias("x"), "hub")
 
 
 def _unproven(stars: DataFrame, component: DataFrame, ratio: Fraction) -> DataFrame:
@@ -206,6 +220,53 @@ def _unproven(stars: DataFrame, component: DataFrame, ratio: Fraction) -> DataFr
         .select(F.col("a.x").alias("x"), F.col("b.x").alias("hub")).distinct())
 
 
+def _apart(members: DataFrame, stars: DataFrame, component: DataFrame, light: DataFrame,
+           similarity: float) -> DataFrame:
+    """(x, hub): plausible pairs of one bucket in different components, of which its hub rejected one or both.
+
+    A member linked to the hub is too far from all that the hub rejected, and
+    two members near the hub are left to ``_unproven``.
+    """
+    least = least_matches(similarity)
+    labels = component.select(F.col("id").alias("x"), F.col("component_id").alias("label"))
+    rest = (members.join(stars.select("x", "hub", "linked"), ["x", "hub"], "left")
+            .where("linked IS NULL OR NOT linked").join(labels, "x", "left")
+            .select("bucket", "x", F.col("linked").isNull().alias("far"), F.coalesce("label", "x").alias("label")))
+    open_ = (rest.groupBy("bucket").agg(F.count("*").alias("n"), F.max("far").alias("any_far"),
+                                        F.min("label").alias("low"), F.max("label").alias("high"))
+             .where("any_far AND low != high").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    dealt = (rest.join(open_, "bucket")
+             .withColumn("block", F.pmod(F.xxhash64("x"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("x", "far", "label", "block", (F.col("block") == F.col("other")).alias("one"),
+                     F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
+             .join(_named(light, "x", "signature"), "x")
+             .repartition("task").sortWithinPartitions("task"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches, "task"):
+            ids, label, block = (rows[c].to_numpy() for c in ("x", "label", "block"))
+            far, own = rows["far"].to_numpy(), _matrix(rows["x_signature"].to_pylist())
+            heads = np.ascontiguousarray(own[:, :BATCH].T)
+            for start in range(0, len(ids), STRIP):
+                part = slice(start, start + STRIP)
+                meet = (label[part, None] != label[start:]) & (far[part, None] | far[start:])
+                if not rows["one"][0].as_py():
+                    meet &= block[part, None] != block[start:]
+                if not meet.any():
+                    continue
+                equal = np.zeros(meet.shape, dtype=np.uint8)
+                for column in heads:
+                    equal += column[part, None] == column[start:]
+                a, b = np.nonzero(np.triu(meet & (equal >= least[1])))
+                alive = _alive(own[start:], own[start:], a, b, least)
+                a, b = ids[start:][a[alive]], ids[start:][b[alive]]
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return (dealt.mapInArrow(run, "a long, b long")
+            .select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("hub")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = 5, percent: int = 80) -> DataFrame:
     """Component of near-duplicates of every text: (id, n_shingles, component_id, kept).
@@ -233,11 +294,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .join(_named(light, "hub", "signature"), "hub")
                 .where(plausible(similarity)("x_signature", "hub_signature")).select("x", "hub"))
 
-    near = materialize(likely(_hubs(classes, folder), NEAR_HUB).distinct(), f"{folder}/near")
+    members = materialize(_hubs(classes, folder), f"{folder}/members")
+    # What is linked to a member that is linked to the hub is at most two links away from the hub.
+    near_hub = max(0.0, 2 * percent / 100 - 1)
+    near = materialize(likely(members.select("x", "hub").distinct(), near_hub), f"{folder}/near")
     wanted = near.select(F.col("x").alias("id")).union(near.select("hub")).distinct()
     sets = materialize(_sets(docs.join(wanted, "id", "left_semi"), words), f"{folder}/sets")
 
-    def measured(pairs: DataFrame) -> DataFrame:
+    def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         both = (pairs.join(_named(sets, "x", "shingles"), "x")
                 .join(_named(sets, "hub", "shingles"), "hub"))
         shared = F.size(F.array_intersect("x_shingles", "hub_shingles"))
@@ -246,11 +310,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                            (100 * shared >= percent * (x_n + hub_n - shared)).alias("linked"),
                            F.array_except("x_shingles", "hub_shingles").alias("extra"))
 
-    stars = materialize(measured(near), f"{folder}/stars")
+    stars = materialize(measured(near, sets), f"{folder}/stars")
     links = stars.where("linked").select("x", "hub")
     component = materialize(connected_components(links, f"{folder}/first"), f"{folder}/component")
     more = likely(_unproven(stars, component, Fraction(percent, 100)), percent / 100)
-    more = materialize(measured(more).where("linked").select("x", "hub"), f"{folder}/more")
+    more = measured(more, sets).where("linked").select("x", "hub")
+    apart = materialize(_apart(members, stars, component, light, percent / 100), f"{folder}/apart")
+    if not apart.isEmpty():
+        ids = apart.select(F.col("x").alias("id")).union(apart.select("hub")).distinct()
+        rest = materialize(_sets(docs.join(ids, "id", "left_semi"), words), f"{folder}/apart-sets")
+        more = more.union(measured(apart, rest).where("linked").select("x", "hub"))
+    more = materialize(more, f"{folder}/more")
     if not more.isEmpty():
         component = connected_components(
             more.union(component.select("id", "component_id")), f"{folder}/second")

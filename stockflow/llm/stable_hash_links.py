@@ -64,7 +64,7 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "label", "vector", "keys"])
 
 
-def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """All rows of each value of ``key``, from batches sorted by it."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -83,7 +83,7 @@ def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
 
 def _compare(cosine: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches, "task"):
+        for rows in runs(batches, "task"):
             table, one = rows["at"][0].as_py(), rows["one"][0].as_py()
             ids = rows["id"].to_numpy()
             vectors = [np.frombuffer(v, dtype=np.float64) for v in rows["vector"].to_pylist()]

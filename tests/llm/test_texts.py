@@ -62,6 +62,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert minhash.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_near_duplicates_among_texts_of_shared_passages(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 4)
+    r = random.Random(2)
+    passages = [[" ".join(f"{k}{kind}{n}" for n in range(20)) for kind in "ab"] for k in range(100)]
+    texts = []
+    for _ in range(500):
+        own = [r.random() < 0.35 for _ in passages]
+        texts.append(" ".join(p[k] for p, k in zip(passages, own)))
+        for k in r.sample(range(100), 8):
+            own[k] = not own[k]
+        texts.append(" ".join(p[k] for p, k in zip(passages, own)))
+    found = {x.doc_id: x.component_id for x in minhash.near_duplicates(table(spark, texts)).collect()}
+    assert [found[k] for k in range(1000)] == [k - k % 2 for k in range(1000)]
+
+
 def test_byte_pairs_equal_the_library_and_decode_back(spark):
     r = random.Random(2)
     parts = ["a", "B", "é", " ", "  ", "\n", "'s", "12", "####", "日", "😀", "the", " and", "<|endoftext|>", "́", "\x85"]
