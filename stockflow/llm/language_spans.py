@@ -9,8 +9,10 @@ labels runs of words instead of single words.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,30 +31,55 @@ GROUPS = 1 << 16
 PART_BYTES = 8_000_000
 UNDETERMINED = "und"
 
-#: First bytes of UTF-8 characters by script; a first byte stands for a range of code points.
-SCRIPTS = {
-    "latin": [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCA)],
-    "greek": [0xCE, 0xCF],
-    "cyrillic": range(0xD0, 0xD5),
-    "hebrew": [0xD7],
-    "arabic": range(0xD8, 0xDC),
-    "indic": [0xE0],
-    "kana": [0xE3],
-    "han": range(0xE4, 0xEA),
-    "hangul": range(0xEA, 0xEE),
-}
+#: Scripts by the word that names them in the names of their letters; all others share the last.
+SCRIPTS = """LATIN GREEK CYRILLIC ARMENIAN HEBREW ARABIC SYRIAC THAANA DEVANAGARI BENGALI GURMUKHI GUJARATI ORIYA TAMIL
+    TELUGU KANNADA MALAYALAM SINHALA THAI LAO TIBETAN MYANMAR GEORGIAN HANGUL ETHIOPIC KHMER MONGOLIAN KANA CJK
+    OTHER""".split()
+_ALSO = {"HIRAGANA": "KANA", "KATAKANA": "KANA", "KATAKANA-HIRAGANA": "KANA", "IDEOGRAPHIC": "CJK"}
 #: A language uses a script that holds this share of its letters.
 SCRIPT_SHARE = 0.01
 
-_SCRIPT = np.zeros(256, dtype=np.uint16)
-for _k, _first in enumerate(SCRIPTS.values()):
-    _SCRIPT[list(_first)] |= 1 << _k
+#: The bit of each script number; 0 stands for no letter.
+_BIT = np.array([0, *(1 << k for k in range(len(SCRIPTS)))], dtype=np.uint32)
 #: Bytes of letters, lower case for A-Z; everything else separates them.
 _SYMBOL = np.arange(256, dtype=np.uint32)
 _SYMBOL[65:91] += 32
 _SYMBOL[:65] = _SYMBOL[91:97] = _SYMBOL[123:128] = 0
 
 
+@cache
+def _letters() -> np.ndarray:
+    """For each code point, 1 + the position of its script in ``SCRIPTS``; 0 if it is no letter or vowel sign."""
+    number = {name: 1 + k for k, name in enumerate(SCRIPTS)}
+    number |= {name: number[script] for name, script in _ALSO.items()}
+    out = np.zeros(1 << 21, dtype=np.uint8)
+    for start, end in ((0x3400, 0x4DC0), (0x4E00, 0xA000), (0x20000, 0x32400)):
+        out[start:end] = number["CJK"]
+    out[0xAC00:0xD7A4] = number["HANGUL"]
+    for start, end in ((0x41, 0x5B), (0x61, 0x7B), (0xC0, 0x3400), (0xA000, 0xAC00), (0xD7B0, 0xD800),
+                       (0xF900, 0xFFE0), (0x10000, 0x20000)):
+        for code in range(start, end):
+            if unicodedata.category(chr(code))[0] in "LM":
+                names = unicodedata.name(chr(code), "OTHER").split()
+                if names[0] not in ("COMBINING", "MODIFIER", "VARIATION"):
+                    out[code] = next((number[n] for n in names if n in number), number["OTHER"])
+    return out
+
+
+def _scripts(block: Block) -> np.ndarray:
+    """For each byte, the script number of the letter that begins there."""
+    data, letters = block.data, _letters()
+    out = np.where(data < 0x80, letters[:256][data], 0).astype(np.uint8)
+    at = np.flatnonzero(data >= 0xC0)
+    lead = data[at].astype(np.uint32)
+    second, third, fourth = (data.take(at + k, mode="clip").astype(np.uint32) & 0x3F for k in (1, 2, 3))
+    two = (lead & 0x1F) << 6 | second
+    three = (lead & 0x0F) << 12 | second << 6 | third
+    four = (lead & 0x07) << 18 | second << 12 | third << 6 | fourth
+    out[at] = letters[np.where(lead < 0xE0, two, np.where(lead < 0xF0, three, four))]
+    return out
+
+
 def _groups(block: Block) -> np.ndarray:
     """For each byte, the number of the group it is the middle of; ``GROUPS`` for a separator."""
     s = _SYMBOL[block.data]
@@ -88,12 +115,12 @@ def learn(docs: DataFrame, key: str = "doc_id", text_col: str = "text", lang_col
         for batch in batches:
             langs, at = batch.column("lang").to_pylist(), 0
             for block in blocks(batch.column("text")):
-                groups, scripts = _groups(block), _SCRIPT[block.data]
+                groups, scripts = _groups(block), _scripts(block)
                 for k in range(len(block)):
                     part = slice(block.bounds[k], block.bounds[k + 1])
                     own = seen.setdefault(langs[at + k], np.zeros(GROUPS + 1 + len(SCRIPTS), np.int64))
                     own[:GROUPS + 1] += np.bincount(groups[part], minlength=GROUPS + 1)
-                    own[GROUPS + 1:] += [np.count_nonzero(scripts[part] & (1 << s)) for s in range(len(SCRIPTS))]
+                    own[GROUPS + 1:] += np.bincount(scripts[part], minlength=len(_BIT))[1:]
                 at += len(block)
         for lang, own in seen.items():
             at = np.flatnonzero(own)
@@ -111,7 +138,7 @@ def learn(docs: DataFrame, key: str = "doc_id", text_col: str = "text", lang_col
     weights -= weights.mean(axis=0)
     uses = scripts >= SCRIPT_SHARE * np.maximum(1, scripts.sum(axis=1, keepdims=True))
     return Model(languages, np.pad(weights, ((0, 0), (0, 1))).astype(np.float32),
-                 (uses * (1 << np.arange(len(SCRIPTS)))).sum(axis=1).astype(np.uint16))
+                 (uses * _BIT[1:]).sum(axis=1).astype(np.uint32))
 
 
 def best_path(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) -> np.ndarray:
@@ -161,12 +188,12 @@ def detector(model: Model, switch: float = SWITCH):
     def label(texts: pa.Array) -> pa.Array:
         scores, first, letters, known, starts, ends = [], [np.zeros(1, np.int64)], [], [], [], []
         for block in blocks(texts):
-            groups, script = _groups(block), _SCRIPT[block.data]
+            groups, script = _groups(block), _scripts(block)
             first.append(block.first[1:] + first[-1][-1])
             if not len(block.starts):
                 continue
             own = np.stack([np.add.reduceat(w[groups], block.starts) for w in model.weights], axis=1)
-            used = np.bitwise_or.reduceat(script, block.starts)
+            used = np.bitwise_or.reduceat(_BIT[script], block.starts)
             fits = (used[:, None] & model.scripts) > 0
             some = fits.any(axis=1)
             own[~fits & some[:, None]] = -1e4
@@ -189,7 +216,7 @@ def detector(model: Model, switch: float = SWITCH):
         held = np.bincount(text * n_langs + labels, letters * (known > 0), n * n_langs).reshape(n, n_langs)
         every = np.bincount(text, letters, n)
         lettered = every > 0
-        for k in np.flatnonzero(~lettered):  # scripts without an entry of their own
+        for k in np.flatnonzero(~lettered):  # letters that belong to no script
             lettered[k] = any(map(str.isalpha, texts[int(k)].as_py() or ""))
         top = held.argmax(axis=1)
         score = held[np.arange(n), top] / np.maximum(every, 1)

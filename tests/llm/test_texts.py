@@ -157,6 +157,17 @@ def test_languages_and_spans(spark):
     assert [x.r.lang for x in found[1:4]] == ["und"] * 3 and all(0 <= x.r.score <= 1 for x in found)
 
 
+def test_languages_of_all_scripts(spark):
+    r = random.Random(5)
+    pool = {"am": "ሰላም ነው እና ላይ ቤት", "en": "the thing with what should", "hy": "և է որ մեջ համար տուն", "ka": "და არის რომ სახლი ქალაქი",
+            "km": "និង ជា ផ្ទះ ទឹក", "my": "နှင့် သည် အိမ် ရေ", "ff": "𞤢𞤣𞤤 𞤥𞤦𞤫 𞤲𞤣𞤭"}
+    make = lambda lang: " ".join(r.choice(pool[lang].split()) for _ in range(20))
+    docs = spark.createDataFrame([(k, make(lang), lang) for k in range(20) for lang in pool], "doc_id long, text string, lang string")
+    detect = language_spans.detector(language_spans.learn(docs))
+    found = docs.select("lang", detect("text").alias("r")).collect()
+    assert [(x.r.lang, x.r.score) for x in found] == [(x.lang, 1.0) for x in found]
+
+
 def test_personal_data_repeated_without_its_prefix(spark):
     # Invented people and numbers.
     texts = [f"call +1 (555) 555-{1000 + k} or mail p{k}@mail.example now" for k in range(60)]
