@@ -4,13 +4,15 @@ Every block of text passes points for its length and commas to the elements
 around it, less to farther ones, and an element's points are discounted by the
 share of its text that lies in links.  The best element is the article; its
 siblings are kept where they score well too or are headings.  Menus, notices, forms,
-adverts, comments and similar parts count for nothing and are left out.
+adverts, comments and similar parts count for nothing and are left out, unless
+such a name or form stands around nearly all of the page or its main article.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -22,7 +24,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 # Elements whose content is not markup.
 _RAW = frozenset("script style textarea title noscript template iframe".split())
 # Elements that never hold article text.
-_DROPPED = frozenset("head nav footer aside form button select script style textarea title noscript template iframe svg".split())
+_DROPPED = frozenset("head nav footer aside button select script style textarea title noscript template iframe svg".split())
 # Elements that flow inside a block of text.
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that a block start closes when left open.
@@ -36,6 +38,9 @@ _BESIDE = frozenset("""ad ads advert advertisement adverts banner breadcrumb bre
     cookies disqus footer menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
     share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 
+#: A part named as beside the article is not when it holds this share of the page's text without links.
+_NEARLY_ALL = 0.8
+
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
@@ -46,6 +51,8 @@ class Element:
     tag: str
     parent: Element | None
     dropped: bool
+    beside: bool = False
+    within: bool = False
     points: float = 0.0
     chars: int = 0
     linked: int = 0
@@ -84,7 +91,7 @@ def _beside(attributes: str) -> bool:
 
 
 def parse(page: str) -> list[Block]:
-    """Text blocks of a page in order, without dropped parts; open elements end where others begin."""
+    """Text blocks of a page in order, without parts that never hold an article; open elements end where others begin."""
     root = Element("", None, False)
     stack, out, links, at = [root], _Page(), 0, 0
 
@@ -134,21 +141,47 @@ def parse(page: str) -> list[Block]:
         if tag not in _INLINE:
             out.end(owner())
         inside = any(e.tag in ("article", "main") for e in stack)
+        beside = tag == "form" or tag not in ("html", "body", "article", "main") and _beside(m[3])
         dropped = (stack[-1].dropped or tag in _DROPPED or (tag == "header" and not inside)
-                   or tag not in ("html", "body", "article", "main") and _beside(m[3]))
+                   or beside and tag in _INLINE)
         if tag in _RAW:
             close_tag = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = close_tag.end() if close_tag else len(page)
             continue
-        stack.append(Element(tag, stack[-1], dropped))
+        stack.append(Element(tag, stack[-1], dropped, beside, beside or stack[-1].within))
         links += tag == "a"
     out.end(owner())
     return out.blocks
 
 
+def _around(element: Element | None) -> Iterator[Element]:
+    """The element and all that hold it."""
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def _without_beside(blocks: list[Block]) -> list[Block]:
+    """Blocks outside the parts beside the article; a part around the article itself is none."""
+    if not any(b.owner.within for b in blocks):
+        return blocks
+    held: dict[int, int] = {}
+    articles: dict[int, Element] = {}
+    for b in blocks:
+        for e in _around(b.owner):
+            held[id(e)] = held.get(id(e), 0) + len(b.text) - b.linked
+            if e.tag in ("article", "main"):
+                articles[id(e)] = e
+    total = sum(len(b.text) - b.linked for b in blocks)
+    wraps = {id(e) for k, a in articles.items() if 2 * held[k] > total for e in _around(a)}
+    wraps |= {k for k, n in held.items() if n > _NEARLY_ALL * total}
+    return [b for b in blocks if not b.owner.within
+            or all(id(e) in wraps for e in _around(b.owner) if e.beside)]
+
+
 def main_text(page: str | None) -> str:
     """Blocks of the best element and its good siblings, joined by spaces; "" for a page without text."""
-    blocks = parse(page or "")
+    blocks = _without_beside(parse(page or ""))
     scored: dict[int, Element] = {}
     for b in blocks:
         points = 1 + b.text.count(",") + min(len(b.text) / 100, 3)

@@ -196,6 +196,8 @@ def test_secrets_of_one_owner_are_live_and_copied_ones_examples(spark):
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
     ("<nav><a href=x>Menu</a></nav><div><h1>T</h1><p>One, <b>t</b>wo\n three.<p>Four</div><footer>f</footer>", "T One, two three. Four"),
+    ("<div class='content has-sidebar'><article><p>One, two, three.</article><div class=sidebar>Ad</div></div>", "One, two, three."),
+    ("<form action=x><div id=main class=no-comments><p>One, two, three.</div><div class=comments>No</div></form>", "One, two, three."),
     ("<article><p>A, b, c.<script>x='</p>'</script></p><div class='comments'><p>No, no, no</div></article><aside>z</aside>", "A, b, c."),
 ])
 def test_article_text(page, text):
