@@ -6,13 +6,15 @@ place in the same document give away, such as a phone number repeated without
 its prefix.
 
 Nodes of the field are the tokens that hold a digit or an ``@``; all others are
-outside any entity.  Neighbouring tokens share a chain potential.  Tokens with
-the same digits, wherever they stand, share a skip potential with one common
-node, so a token repeated n times costs n edges.  Loopy message passing over all
+outside any entity.  Neighbouring tokens share a chain potential.  Similar
+tokens, wherever they stand, share a skip potential with one common node, so a
+token repeated n times costs n edges.  Numbers are similar when they end in the
+same digits, addresses when they name the same mailbox.  The common node has the
+label of a token that a pattern found.  Loopy message passing over all
 documents of a batch then gives every token its label.
 
 The potentials are learned piece by piece, from counts over documents whose
-tokens the patterns have labelled.
+tokens the patterns have labelled, and with them the tokens similar to those.
 """
 
 from __future__ import annotations
@@ -38,6 +40,10 @@ ROUNDS = 8
 SURE = 0.9
 #: Tokens with fewer digits are never taken for the same number.
 SAME_DIGITS = 6
+#: Longer numbers are similar when they agree on so many last digits: a prefix may be missing.
+LAST_DIGITS = 7
+#: Shorter names before an @ are never taken for the same mailbox.
+SAME_NAME = 3
 
 Span = tuple[int, int, int]  # number of the kind, start, end
 
@@ -96,7 +102,7 @@ class Tokens:
 
     span: list[tuple[int, int]]
     shape: list[str]
-    digits: list[str]
+    similar: list[list[str]]
     label: list[int]
     follows: list[bool]
 
@@ -109,6 +115,18 @@ def _shape(token: str) -> str:
     return runs[:40] + ("*" if 13 <= len(digits) <= 19 and luhn(digits) else "")
 
 
+def _similar(token: str) -> list[str]:
+    """Keys that the token shares with similar ones: last digits, and the plain name before an @."""
+    digits, keys = _NOT_DIGITS.sub("", token), []
+    if len(digits) >= SAME_DIGITS:
+        keys.append(digits[-LAST_DIGITS:])
+    name, at, _ = token.partition("@")
+    name = "".join(filter(str.isalnum, name.partition("+")[0])).lower()
+    if at and len(name) >= SAME_NAME:
+        keys.append(name + "@")
+    return keys
+
+
 def tokenize(text: str, spans: list[Span]) -> Tokens:
     out = Tokens([], [], [], [], [])
     ordered, at, before = sorted(spans, key=lambda s: s[1:]), 0, -1
@@ -119,16 +137,21 @@ def tokenize(text: str, spans: list[Span]) -> Tokens:
         covered = at < len(ordered) and ordered[at][1] < end
         out.span.append((start, end))
         out.shape.append(_shape(m[0]))
-        out.digits.append(_NOT_DIGITS.sub("", m[0]))
+        out.similar.append(_similar(m[0]))
         out.label.append(1 + ordered[at][0] if covered else 0)
         out.follows.append(before >= 0 and start - before <= 2 and not text[before:start].strip())
         before = end
     return out
 
 
+def _known(t: Tokens) -> dict[str, int]:
+    """Labels that the patterns give to keys of similar tokens."""
+    return {key: label for label, similar in zip(t.label, t.similar) if label for key in similar}
+
+
 @dataclass
 class Field:
-    """Log potentials: of a shape for each label, of two neighbours, of two equal numbers."""
+    """Log potentials: of a shape for each label, of two neighbours, of two similar tokens."""
 
     shapes: dict[str, np.ndarray]
     unknown: np.ndarray
@@ -158,14 +181,17 @@ def learn_field(docs: DataFrame, key: str = "doc_id", text_col: str = "text",
             column = batch.column("text")
             for text in column.filter(pc.match_substring_regex(column, _WITH_NODES)).to_pylist():
                 t, last = tokenize(text, pattern_spans(text)), {}
-                for k, (shape, label, digits) in enumerate(zip(t.shape, t.label, t.digits)):
+                known = _known(t)
+                labels = [label or next((known[key] for key in similar if key in known), 0)
+                          for label, similar in zip(t.label, t.similar)]
+                for k, (shape, label, similar) in enumerate(zip(t.shape, labels, t.similar)):
                     seen["shape", shape, label] += 1
                     if t.follows[k]:
-                        seen["chain", "", t.label[k - 1] * n + label] += 1
-                    if len(digits) >= SAME_DIGITS:
-                        if digits in last:
-                            seen["skip", "", last[digits] * n + label] += 1
-                        last[digits] = label
+                        seen["chain", "", labels[k - 1] * n + label] += 1
+                    for key in similar:
+                        if key in last:
+                            seen["skip", "", last[key] * n + label] += 1
+                        last[key] = label
         kind, name, value = zip(*seen) if seen else ((), (), ())
         yield pa.RecordBatch.from_arrays(
             [pa.array(kind, pa.string()), pa.array(name, pa.string()), pa.array(value, pa.int64()),
@@ -183,9 +209,8 @@ def learn_field(docs: DataFrame, key: str = "doc_id", text_col: str = "text",
             pairs[kind][value] += many
     every = sum(shapes.values(), np.full(n, 0.05)) + np.eye(n)[0]
     chain, skip = (_ratio(pairs[k].reshape(n, n)) for k in ("chain", "skip"))
-    # Equal numbers are one entity: the patterns alone would teach that a bare repeat is none.
-    skip = np.where(np.eye(n, dtype=bool), np.maximum(skip, 2), np.minimum(skip, 0))
-    skip[0, 0] = 0
+    # Similar tokens are one entity, also where too few were seen to teach it.
+    skip = np.where(np.eye(n, dtype=bool), 5, np.minimum(skip, 0))
     return Field({s: np.log(c / c.sum()) for s, c in shapes.items()}, np.log(every / every.sum()), chain, skip)
 
 
@@ -211,36 +236,41 @@ def marginals(own: np.ndarray, edges: np.ndarray, potentials: np.ndarray, rounds
     return chance / chance.sum(axis=1, keepdims=True)
 
 
+def _certain(label: int) -> np.ndarray:
+    return np.where(np.arange(len(KINDS) + 1) == label, 0.0, -12.0)
+
+
 def _field_spans(field: Field, texts: list[str], spans: list[list[Span]]) -> list[list[Span]]:
     """Spans that the field adds to those of the patterns, for each text."""
     own, edges, kinds, where = [], [], [], []
-    hubs = 0
+    hubs: list[np.ndarray] = []
     every = [tokenize(t, s) for t, s in zip(texts, spans)]
     first_hub = sum(len(t.span) for t in every)
     for k, t in enumerate(every):
         if not any(t.label):  # nothing in the document could spread
             continue
         same: dict[str, int] = {}
-        for i, (shape, label, digits) in enumerate(zip(t.shape, t.label, t.digits)):
+        known = _known(t)
+        for i, (shape, label, similar) in enumerate(zip(t.shape, t.label, t.similar)):
             at = len(own)
             own.append(field.shapes.get(shape, field.unknown) if not label
-                       else np.where(np.arange(len(KINDS) + 1) == label, 0.0, -12.0))
+                       else _certain(label))
             where.append((k, i))
             if t.follows[i]:
                 edges.append((at - 1, at))
                 kinds.append(0)
-            if len(digits) >= SAME_DIGITS:
-                if digits not in same:
-                    same[digits] = first_hub + hubs
-                    hubs += 1
-                edges.append((at, same[digits]))
+            for key in similar:
+                if key not in same:
+                    same[key] = first_hub + len(hubs)
+                    hubs.append(_certain(known[key]) if key in known else np.zeros(len(KINDS) + 1))
+                edges.append((at, same[key]))
                 kinds.append(1)
     added: list[list[Span]] = [[] for _ in texts]
     if not edges:
         return added
     pairs = np.array(edges)
     pairs[pairs >= first_hub] += len(own) - first_hub
-    chance = marginals(np.array(own + [np.zeros(len(KINDS) + 1)] * hubs), pairs,
+    chance = marginals(np.array(own + hubs), pairs,
                        np.stack([field.chain, field.skip])[kinds])[:len(own)]
     label = np.where(chance.max(axis=1) >= SURE, chance.argmax(axis=1), 0)
     for node in np.flatnonzero(label):

@@ -182,6 +182,19 @@ def test_personal_data_repeated_without_its_prefix(spark):
     assert "4321" not in masked[60] and [masked[62 + k] for k in range(len(ODD))] == ODD
 
 
+def test_personal_data_in_similar_tokens(spark):
+    # Invented people and numbers.
+    texts = [f"call +1-555-555-{1000 + k} or mail pat{k}@mail.example now" for k in range(60)]
+    texts += ["call +1-555-555-4321 today. Again: 555-555-4321 please", "mail kim.lee7@mail.example or Kim.Lee7@mail today",
+              "call +1-555-555-4321, order 300-555-9876, order 300-555-9876"]
+    docs = table(spark, texts)
+    mask = skip_chain_pii.masker(skip_chain_pii.learn_field(docs))
+    masked = {x.doc_id: x.t for x in docs.select("doc_id", mask("text").alias("t")).collect()}
+    assert masked[60] == "call <phone> today. Again: <phone> please"
+    assert masked[61] == "mail <email> or <email> today"
+    assert masked[62] == "call <phone>, order 300-555-9876, order 300-555-9876"
+
+
 def test_secrets_of_one_owner_are_live_and_copied_ones_examples(spark):
     # Invented credentials.
     rows = [(k, 'token = "examplevalue1"', f"o{k}") for k in range(5)]
