@@ -11,8 +11,8 @@
 * ``hourly_sales`` / ``order_totals``: deduplicated by seq in the state store,
   aggregated in update mode and upserted into a versioned table.
 * ``late_lines``: an append-only file sink, exactly once through its log.
-* ``hourly_sales_watermarked``: event-time windows closed by a watermark;
-  lines arriving after it are dropped.
+* ``hourly_sales_watermarked``: the same as ``hourly_sales`` without lines that
+  arrive too long after their event.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def _alerts(spark: SparkSession, root: str, below: int) -> DataFrame | None:
 
 
 def hourly_sales(stream: DataFrame, root: str) -> DataFrame:
-    """Units and given value per configuration and event hour, late lines included."""
+    """Units and given value per configuration and event hour of all lines in ``stream``, however late."""
     lines = stream.dropDuplicates(["seq"]).where(F.col("quantity").isNotNull())
     agg = lines.groupBy("configuration_id", F.date_trunc("hour", "event_time").alias("hour")).agg(
         F.count("*").alias("lines"), F.sum("quantity").cast("long").alias("units"),
@@ -132,18 +132,11 @@ def late_lines(stream: DataFrame, root: str, late_seconds: int = 3600) -> DataFr
 
 def hourly_sales_watermarked(stream: DataFrame, root: str,
                              allowed_lateness: str = "6 hours") -> DataFrame:
-    """Hourly units per configuration, each hour final once the watermark passes it.
+    """Hourly units per configuration, without lines that arrive over ``allowed_lateness`` after their event.
 
-    Lines whose event time is older than the watermark when they arrive are
-    dropped; copies of a seq inside the lateness allowance count once.
+    Each line's own times decide, so the result does not depend on how the
+    stream is cut into micro-batches, and all hours are there once it is drained.
     """
-    lines = (stream.where(F.col("quantity").isNotNull())
-             .withWatermark("event_time", allowed_lateness)
-             .dropDuplicatesWithinWatermark(["seq"]))
-    agg = lines.groupBy("configuration_id", F.window("event_time", "1 hour").alias("w")).agg(
-        F.count("*").alias("lines"), F.sum("quantity").cast("long").alias("units"))
-    out = agg.select("configuration_id", F.col("w.start").alias("hour"), "lines", "units")
-    _run(out.writeStream.outputMode("append").format("parquet").option("path", f"{root}/output"),
-         f"{root}/checkpoint")
-    return stream.sparkSession.read.parquet(f"{root}/output")
-
+    late = F.col("arrival_time") > F.col("event_time") + F.expr(f"INTERVAL {allowed_lateness}")
+    in_time = stream.where(~F.coalesce(late, F.lit(False)))
+    return hourly_sales(in_time, root).select("configuration_id", "hour", "lines", "units")

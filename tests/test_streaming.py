@@ -91,6 +91,13 @@ def test_stream_aggregates_match_batch_definitions(spark, small):
     assert sorted(map(tuple, got.select("configuration_id", "hour", "lines", "units").collect())) \
         == sorted(map(tuple, want.collect()))
 
+    in_time = order_stream.hourly_sales_watermarked(
+        incoming_lines_stream(spark, inbox, max_files_per_trigger=1), f"{scratch}/in-time")
+    want = (lines.where("quantity IS NOT NULL AND arrival_time <= event_time + INTERVAL 6 HOURS")
+            .groupBy("configuration_id", F.date_trunc("hour", "event_time").alias("hour"))
+            .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units")))
+    assert sorted(map(tuple, in_time.collect())) == sorted(map(tuple, want.collect()))
+
     late = order_stream.late_lines(
         incoming_lines_stream(spark, inbox, max_files_per_trigger=1), f"{scratch}/late")
     secs = F.floor((F.unix_micros("arrival_time") - F.unix_micros("event_time")) / 1e6)
