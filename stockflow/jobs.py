@@ -2,8 +2,11 @@
 
 Each job takes a ``SparkSession`` and the folder holding the table files
 (``{folder}/{table}.parquet``) and returns a DataFrame.  Jobs that change
-tables also write their results under a fresh folder inside the cluster's
-``spark.checkpoint.dir`` and return what they wrote, read back.
+tables also write their results to ``folder``, by default a fresh one inside the
+cluster's ``spark.checkpoint.dir``, and return what they wrote, read back.  They
+never replace files: one-off jobs need a folder without earlier results, while
+jobs that go on from where they stopped (streams, daily and versioned postings)
+find their own state in it.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.plans import (changes, clients, generate, operations, planning, posting, quality,
-                             sales, scheduled)
+from stockflow.plans import (changes, clients, generate, operations, planning, posting, production,
+                             publishing, quality, sales, scheduled)
 from stockflow.streaming import order_stream
 from stockflow.streaming.sources import incoming_lines_stream
 from stockflow.schema import ALL_TABLES, STORED_TABLES
@@ -25,6 +28,10 @@ from stockflow.sources.tables import Tables, load_tables, write_tables
 UTC = dt.timezone.utc
 
 
+def _folder(spark: SparkSession, folder: str | None, job: str) -> str:
+    return folder or run_folder(spark, job)
+
+
 def order_summary(spark: SparkSession, path: str) -> DataFrame:
     return sales.order_summary(load_tables(spark, path))
 
@@ -122,54 +129,73 @@ def first_fit_batch(spark: SparkSession, path: str) -> DataFrame:
     return posting.first_fit_batch(load_tables(spark, path))
 
 
-def admit_order_lines(spark: SparkSession, path: str) -> DataFrame:
-    return posting.admit_order_lines(load_tables(spark, path), run_folder(spark, "admit_order_lines"))
+def admit_order_lines(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    return posting.admit_order_lines(load_tables(spark, path), _folder(spark, folder, "admit_order_lines"))
 
 
-def allocate_batches(spark: SparkSession, path: str) -> DataFrame:
-    return posting.allocate_batches(load_tables(spark, path), run_folder(spark, "allocate_batches"))
+def allocate_batches(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    return posting.allocate_batches(load_tables(spark, path), _folder(spark, folder, "allocate_batches"))
 
 
-def deduct_configuration_stock(spark: SparkSession, path: str) -> DataFrame:
+def deduct_configuration_stock(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     return posting.deduct_configuration_stock(load_tables(spark, path),
-                                              run_folder(spark, "deduct_configuration_stock"))
+                                              _folder(spark, folder, "deduct_configuration_stock"))
 
 
-def deduct_product_stock(spark: SparkSession, path: str) -> DataFrame:
+def deduct_product_stock(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     return posting.deduct_product_stock(load_tables(spark, path),
-                                        run_folder(spark, "deduct_product_stock"))
+                                        _folder(spark, folder, "deduct_product_stock"))
 
 
-def increment_order_totals(spark: SparkSession, path: str) -> DataFrame:
+def increment_order_totals(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     return posting.increment_order_totals(load_tables(spark, path),
-                                          run_folder(spark, "increment_order_totals"))
+                                          _folder(spark, folder, "increment_order_totals"))
 
 
-def post_order_lines(spark: SparkSession, path: str) -> DataFrame:
-    return posting.post_order_lines(load_tables(spark, path), run_folder(spark, "post_order_lines"))
+def post_order_lines(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    return posting.post_order_lines(load_tables(spark, path), _folder(spark, folder, "post_order_lines"))
 
 
-def posting_exceptions_report(spark: SparkSession, path: str) -> DataFrame:
+def posting_exceptions_report(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     """Post the incoming lines and report the rejected ones by reason, configuration and day."""
     t = load_tables(spark, path)
-    result = posting.post_lines(t, run_folder(spark, "posting_exceptions_report"))
+    result = posting.post_lines(t, _folder(spark, folder, "posting_exceptions_report"))
     return posting.posting_exceptions_report(t, result)
 
 
-def stock_movement_journal(spark: SparkSession, path: str) -> DataFrame:
+def stock_movement_journal(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     """Post the incoming lines and list every stock change with its before and after."""
     t = load_tables(spark, path)
-    result = posting.post_lines(t, run_folder(spark, "stock_movement_journal"))
+    result = posting.post_lines(t, _folder(spark, folder, "stock_movement_journal"))
     return posting.stock_movement_journal(t, result)
 
 
-def batch_allocation_by_warehouse(spark: SparkSession, path: str) -> DataFrame:
+def batch_allocation_by_warehouse(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     """Post the incoming lines and report units taken per warehouse and day."""
     t = load_tables(spark, path)
-    result = posting.post_lines(t, run_folder(spark, "batch_allocation_by_warehouse"))
+    result = posting.post_lines(t, _folder(spark, folder, "batch_allocation_by_warehouse"))
     return posting.batch_allocation_by_warehouse(t, result)
 
 
+def publish_posted_tables(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Post the incoming lines as a complete new version of the stored tables and list what changed.
+
+    Called again with the same ``folder``, it goes on from the version it finds there.
+    """
+    return publishing.publish_posted_tables(load_tables(spark, path), _folder(spark, folder, "publish_posted_tables"))
+
+
+def reverse_cancelled_orders(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Undo the posted lines of cancelled orders; a second call with the same ``folder`` undoes nothing twice."""
+    return publishing.reverse_cancelled_orders(load_tables(spark, path),
+                                               _folder(spark, folder, "reverse_cancelled_orders"))
+
+
+def release_production_jobs(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Release waiting production jobs, oldest first, as far as the raw materials in stock allow."""
+    return production.release_production_jobs(load_tables(spark, path), _folder(spark, folder, "release_production_jobs"))
+
+
 # Data quality and loading.
 
 def validate_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -184,8 +210,8 @@ def validate_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
     return quality.validate_foreign_keys(load_tables(spark, path))
 
 
-def ingest_operational_tables(spark: SparkSession, path: str) -> DataFrame:
-    return quality.ingest_operational_tables(spark, path, run_folder(spark, "ingest"))
+def ingest_operational_tables(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    return quality.ingest_operational_tables(spark, path, _folder(spark, folder, "ingest"))
 
 
 # Bulk changes.
@@ -205,25 +231,25 @@ def assign_ids(spark: SparkSession, path: str) -> DataFrame:
                               t["order_headers"]).select("request_key", "first_seq", "new_id")
 
 
-def insert_order_lines(spark: SparkSession, path: str) -> DataFrame:
+def insert_order_lines(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     return changes.insert_order_lines(load_tables(spark, path),
-                                      run_folder(spark, "insert_order_lines"))
+                                      _folder(spark, folder, "insert_order_lines"))
 
 
-def update_order_status(spark: SparkSession, path: str) -> DataFrame:
+def update_order_status(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     """Cancel orders still new that were placed before 2025-12-20."""
     t = load_tables(spark, path)
     out = changes.cancel_stale_orders(t, dt.datetime(2025, 12, 20, tzinfo=UTC),
                                       dt.datetime(2026, 1, 1, tzinfo=UTC))
-    folder = run_folder(spark, "update_order_status")
-    out.drop("changed").write.mode("overwrite").parquet(f"{folder}/order_headers")
+    folder = _folder(spark, folder, "update_order_status")
+    out.drop("changed").write.parquet(f"{folder}/order_headers")
     return out.select("id", "status", "updated_at", "changed")
 
 
-def upsert_used_materials(spark: SparkSession, path: str) -> DataFrame:
+def upsert_used_materials(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     out = changes.resolve_used_materials(load_tables(spark, path))
-    folder = run_folder(spark, "upsert_used_materials")
-    out.write.mode("overwrite").parquet(f"{folder}/manufacturing_used_materials")
+    folder = _folder(spark, folder, "upsert_used_materials")
+    out.write.parquet(f"{folder}/manufacturing_used_materials")
     return spark.read.parquet(f"{folder}/manufacturing_used_materials")
 
 
@@ -256,16 +282,16 @@ def purge_orphan_rows(spark: SparkSession, path: str) -> DataFrame:
     return _write_and_report(spark, t, kept, STORED_TABLES, "removed", "purge_orphan_rows")
 
 
-def recompute_order_totals(spark: SparkSession, path: str) -> DataFrame:
+def recompute_order_totals(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     report, headers = changes.recompute_totals(load_tables(spark, path))
-    folder = run_folder(spark, "recompute_order_totals")
-    headers.write.mode("overwrite").parquet(f"{folder}/order_headers")
+    folder = _folder(spark, folder, "recompute_order_totals")
+    headers.write.parquet(f"{folder}/order_headers")
     return report
 
 
-def dedupe_order_items(spark: SparkSession, path: str) -> DataFrame:
-    folder = run_folder(spark, "dedupe_order_items")
-    load_tables(spark, path)["order_items"].distinct().write.mode("overwrite").parquet(
+def dedupe_order_items(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    folder = _folder(spark, folder, "dedupe_order_items")
+    load_tables(spark, path)["order_items"].distinct().write.parquet(
         f"{folder}/order_items")
     return spark.read.parquet(f"{folder}/order_items")
 
@@ -274,9 +300,9 @@ def dedupe_incoming_lines(spark: SparkSession, path: str) -> DataFrame:
     return changes.dedupe_incoming(load_tables(spark, path))
 
 
-def migrate_catalog_prices(spark: SparkSession, path: str) -> DataFrame:
+def migrate_catalog_prices(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     report, tables = changes.migrate_prices(load_tables(spark, path))
-    folder = run_folder(spark, "migrate_catalog_prices")
+    folder = _folder(spark, folder, "migrate_catalog_prices")
     write_tables(tables, folder)
     return report
 
@@ -294,9 +320,9 @@ def configuration_stock(spark: SparkSession, path: str) -> DataFrame:
     return changes.configuration_stock(load_tables(spark, path), 1017)
 
 
-def write_documented_tables(spark: SparkSession, path: str) -> DataFrame:
+def write_documented_tables(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     t = load_tables(spark, path)
-    folder = run_folder(spark, "write_documented_tables")
+    folder = _folder(spark, folder, "write_documented_tables")
     writers.write_documented(t, folder)
     return writers.describe_written(spark, folder)
 
@@ -306,9 +332,9 @@ CLUSTER_KEYS = (("order_headers", ("client_id", "order_date")),
                 ("product_items", ("configuration_id",)))
 
 
-def write_clustered_tables(spark: SparkSession, path: str) -> DataFrame:
+def write_clustered_tables(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     t = load_tables(spark, path)
-    folder = run_folder(spark, "write_clustered_tables")
+    folder = _folder(spark, folder, "write_clustered_tables")
     parts = []
     for name, keys in CLUSTER_KEYS:
         writers.write_clustered(t[name], keys, f"{folder}/{name}.parquet")
@@ -421,14 +447,14 @@ def generate_clients(spark: SparkSession, path: str, scale: float = 1.0) -> Data
                       "email")
 
 
-def generate_orders(spark: SparkSession, path: str, scale: float = 1.0) -> DataFrame:
+def generate_orders(spark: SparkSession, path: str, scale: float = 1.0, folder: str | None = None) -> DataFrame:
     t = load_tables(spark, path)
     orders, lines = generate.generate_orders(spark, max(1, round(500_000 * scale)),
                                              t["client_accounts"], t["product_configurations"], 4,
                                              seed=1)
-    folder = run_folder(spark, "generate_orders")
-    lines.write.mode("overwrite").parquet(f"{folder}/order_items")
-    orders.write.mode("overwrite").parquet(f"{folder}/orders")
+    folder = _folder(spark, folder, "generate_orders")
+    lines.write.parquet(f"{folder}/order_items")
+    orders.write.parquet(f"{folder}/orders")
     return spark.read.parquet(f"{folder}/orders")
 
 
@@ -447,10 +473,10 @@ def generate_defects(spark: SparkSession, path: str) -> DataFrame:
     return out.select("id", "product_item_id", "description", "losses", "count")
 
 
-def seed_operational_dataset(spark: SparkSession, path: str, scale: float = 1.0) -> DataFrame:
+def seed_operational_dataset(spark: SparkSession, path: str, scale: float = 1.0, folder: str | None = None) -> DataFrame:
     """Generate and write all eleven tables at ``scale``; report their row counts."""
     tables = generate.seed_dataset(spark, scale, seed=1)
-    folder = run_folder(spark, "seed_operational_dataset")
+    folder = _folder(spark, folder, "seed_operational_dataset")
     write_tables(tables, folder)
     return changes.table_row_counts(load_tables(spark, folder)).select(
         F.col("Table").alias("table_name"), F.col("Rows").alias("rows"))
@@ -458,51 +484,51 @@ def seed_operational_dataset(spark: SparkSession, path: str, scale: float = 1.0)
 
 # Scheduled, request-driven and streaming posting.
 
-def post_daily_order_lines(spark: SparkSession, path: str) -> DataFrame:
+def post_daily_order_lines(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     return scheduled.post_daily_order_lines(load_tables(spark, path),
-                                            run_folder(spark, "post_daily_order_lines"))
+                                            _folder(spark, folder, "post_daily_order_lines"))
 
 
-def place_orders(spark: SparkSession, path: str) -> DataFrame:
-    return scheduled.place_orders(load_tables(spark, path), run_folder(spark, "place_orders"))
+def place_orders(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    return scheduled.place_orders(load_tables(spark, path), _folder(spark, folder, "place_orders"))
 
 
 def _incoming_stream(spark: SparkSession, path: str) -> DataFrame:
     return incoming_lines_stream(spark, path, "incoming_order_lines.parquet")
 
 
-def stream_order_posting(spark: SparkSession, path: str) -> DataFrame:
+def stream_order_posting(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     ledger = order_stream.stream_order_posting(
         _incoming_stream(spark, path), load_tables(spark, path),
-        run_folder(spark, "stream_order_posting"))
+        _folder(spark, folder, "stream_order_posting"))
     return order_stream.posting_outcomes(ledger)
 
 
-def stream_low_stock_alerts(spark: SparkSession, path: str) -> DataFrame:
+def stream_low_stock_alerts(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     return order_stream.stream_low_stock_alerts(
         _incoming_stream(spark, path), load_tables(spark, path),
-        run_folder(spark, "stream_low_stock_alerts"), threshold=10)
+        _folder(spark, folder, "stream_low_stock_alerts"), threshold=10)
 
 
-def stream_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
+def stream_hourly_sales(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     return order_stream.hourly_sales(_incoming_stream(spark, path),
-                                     run_folder(spark, "stream_hourly_sales"))
+                                     _folder(spark, folder, "stream_hourly_sales"))
 
 
-def stream_order_totals(spark: SparkSession, path: str) -> DataFrame:
+def stream_order_totals(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     return order_stream.order_totals(_incoming_stream(spark, path),
                                      load_tables(spark, path)["product_configurations"],
-                                     run_folder(spark, "stream_order_totals"))
+                                     _folder(spark, folder, "stream_order_totals"))
 
 
-def stream_late_lines(spark: SparkSession, path: str) -> DataFrame:
+def stream_late_lines(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     return order_stream.late_lines(_incoming_stream(spark, path),
-                                   run_folder(spark, "stream_late_lines"))
+                                   _folder(spark, folder, "stream_late_lines"))
 
 
-def stream_hourly_sales_watermarked(spark: SparkSession, path: str) -> DataFrame:
+def stream_hourly_sales_watermarked(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     return order_stream.hourly_sales_watermarked(_incoming_stream(spark, path),
-                                                 run_folder(spark, "stream_hourly_sales_wm"))
+                                                 _folder(spark, folder, "stream_hourly_sales_wm"))
 
 
 # Planning models.

@@ -192,11 +192,11 @@ def insert_order_lines(t: Tables, folder: str | None = None) -> DataFrame:
         rows = inserted.select("id", "order_id", "configuration_id", "price_per_unit", "quantity",
                                F.col("arrival_time").alias("created_at"),
                                F.col("arrival_time").alias("updated_at"))
-        rows.write.mode("overwrite").parquet(f"{folder}/order_items_appended")
+        rows.write.parquet(f"{folder}/order_items_appended")
         (checked.where(F.col("outcome") != "inserted")
          .select("seq", "order_id", "configuration_id", "price_per_unit", "quantity",
                  F.col("outcome").alias("reason"))
-         .write.mode("overwrite").parquet(f"{folder}/rejected_lines"))
+         .write.parquet(f"{folder}/rejected_lines"))
     ids = inserted.select("seq", "id")
     return checked.join(ids, "seq", "left").select("seq", "outcome", "id")
 

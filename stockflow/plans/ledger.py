@@ -90,7 +90,7 @@ class Ledger:
         if skip_posted and earlier:
             lines = lines.join(self.outcomes(earlier).select("seq"), "seq", "left_anti")
         fold = f"{self.root}/fold/run_key={key}"
-        result = posting.post_lines(t, fold, lines, fold_path=fold, only_touched=True)
+        result = posting.fold_lines(t, fold, lines)
         state = self.stock_state(prev)
         carried = state.join(result.changes.select("rtype", "id"), ["rtype", "id"], "left_anti")
         carried.unionByName(result.changes).write.mode("overwrite").parquet(self._stock_path(key))
@@ -139,4 +139,4 @@ class Ledger:
 
     def write_final(self, folder: str, as_of: dt.datetime = posting.AS_OF) -> None:
         """Write the final stock tables, order totals and appended lines under ``folder``."""
-        write_all({f"{folder}/{name}": df for name, df in self.final_tables(as_of).items()})
+        write_all({f"{folder}/{name}": df for name, df in self.final_tables(as_of).items()}, "overwrite")

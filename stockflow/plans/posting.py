@@ -12,10 +12,11 @@ database do, for a whole table of lines at once:
    total rises by price times quantity, and its whole quantity comes out of
    the oldest batch of its configuration that still holds it (if any).
 
-Steps 3 and 4 run in one ordered fold per product (``stockflow.operators.fold``).
-Everything else is joins and aggregations.  The fold's output is written once
-and every effect (three stock tables, order totals, appended lines, outcomes)
-is derived from that written copy, so the fold never runs twice.
+Step 3 is an ordered reservation (``stockflow.operators.reserve``), which walks
+a busy product in several blocks at a time; the lines it admits then take their
+batches (``stockflow.operators.first_fit``).  Everything else is joins and
+aggregations.  Decisions are written once and every effect (three stock tables,
+order totals, appended lines, outcomes) is derived from that written copy.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.expr import line_value
 from stockflow.operators import fold as fo
+from stockflow.operators.first_fit import first_fit
 from stockflow.operators.ids import dense_ids
+from stockflow.operators.reserve import BLOCK_REQUESTS, NEEDS, reserve
 from stockflow.schema import MONEY, MONEY_SUM
-from stockflow.session import materialize
 from stockflow.sources.tables import write_all
 
 Tables = Mapping[str, DataFrame]
@@ -103,30 +105,74 @@ class Posting:
     changes: DataFrame
 
 
-def post_lines(t: Tables, folder: str, lines: DataFrame | None = None,
-               allocate: bool = True, outcomes_path: str | None = None,
-               fold_path: str | None = None, only_touched: bool = False) -> Posting:
+def stocks(t: Tables) -> DataFrame:
+    """Stock of every configuration and product as resources of its product's chain.
+
+    The resource numbers are 2 x id for a configuration and 2 x id + 1 for a product.
+    """
+    configs = t["product_configurations"].select(
+        F.col("product_id").alias("chain"), (F.col("id") * 2).alias("resource"), F.col("stock").cast("long"))
+    return configs.unionByName(t["products"].select(
+        F.col("id").alias("chain"), (F.col("id") * 2 + 1).alias("resource"), F.col("stock").cast("long")))
+
+
+def stock_requests(t: Tables, checked: DataFrame) -> DataFrame:
+    """Checked lines as requests for the stock of their configuration and then of its product, if present."""
+    products = t["products"].select(F.col("id").alias("product_id"), F.lit(True).alias("product_found"))
+
+    def need(resource):
+        amount = F.coalesce("quantity", F.lit(0)).cast("long")
+        return F.struct(resource.alias("resource"), amount.alias("amount"))
+
+    config, product = need(F.col("configuration_id") * 2), need(F.col("product_id") * 2 + 1)
+    needs = (F.when(F.col("config_found").isNull(), F.array().cast(NEEDS))
+             .when(F.col("product_found").isNull(), F.array(config)).otherwise(F.array(config, product)))
+    return checked.join(products, "product_id", "left").select(
+        F.col("product_id").alias("chain"), F.col("seq").alias("position"), needs.alias("needs"),
+        (F.col("pre") == fo.PRE_OK).alias("judged"), "order_id", "configuration_id", "quantity", "filled",
+        (F.col("pre") % fo.PRE_NULL_QUANTITY).alias("pre"))
+
+
+def post_lines(t: Tables, folder: str, lines: DataFrame | None = None, allocate: bool = True,
+               block_lines: int = BLOCK_REQUESTS) -> Posting:
     """Decide every line in ascending seq and write the decisions to ``folder``.
 
-    ``only_touched`` limits the state sent to the fold to the products the
-    lines name (for small incremental runs).  Every line goes through the fold.
-    It runs once: its whole output is written, and both the outcomes and the
-    stock changes are read from that copy.
+    With ``allocate`` False no line takes a batch.  A product with more than
+    ``block_lines`` lines is spread over several tasks.
+    """
+    lines = t["incoming_order_lines"] if lines is None else lines
+    reserved = reserve(stock_requests(t, checked_lines(t, lines)), stocks(t), f"{folder}/admission",
+                       most=lines.count(), block_requests=block_lines)
+    accepted = F.col("judged") & F.col("refused_by").isNull()
+    outcome = (F.when(F.col("pre") == fo.PRE_NOT_NULL, "not_null").when(F.col("pre") == fo.PRE_FOREIGN_KEY, "foreign_key")
+               .when(F.col("refused_by") == 0, "config_stock").when(F.col("refused_by") == 1, "product_stock")
+               .otherwise("accepted"))
+    decided = reserved.decisions.select(
+        F.col("position").alias("seq"), "order_id", "configuration_id", "quantity",
+        F.when(accepted, F.col("filled")).alias("price_per_unit"), outcome.alias("outcome"),
+        F.get("left", F.lit(0)).alias("config_stock_after"), F.get("left", F.lit(1)).alias("product_stock_after"))
+    is_product = F.col("resource") % 2 != 0
+    changes = reserved.stocks.select(
+        F.when(is_product, fo.OUT_PRODUCT).otherwise(fo.OUT_CONFIG).alias("rtype"),
+        F.floor(F.col("resource") / 2).alias("id"), "stock")
+    if not allocate:
+        none = F.lit(None).cast("long")
+        return Posting(decided.withColumns({"batch_id": none, "batch_stock_after": none}), changes)
+    taken, batches = first_fit(decided.where("outcome = 'accepted'"), t["product_items"], f"{folder}/allocation")
+    return Posting(taken.unionByName(decided.where("outcome != 'accepted'"), allowMissingColumns=True),
+                   changes.unionByName(batches.select(F.lit(fo.OUT_BATCH).alias("rtype"), "id", "stock")))
+
+
+def fold_lines(t: Tables, path: str, lines: DataFrame) -> Posting:
+    """Post the few ``lines`` of an incremental run in one ordered fold, written to ``path``.
+
+    Only the stock of the products that the lines name is read.
     """
-    spark = t["product_configurations"].sparkSession
-    checked = checked_lines(t, lines)
-    batches = t["product_items"] if allocate else t["product_items"].limit(0)
-    rows = fo.fold_input(t["products"], t["product_configurations"], batches, checked,
-                         only_touched=only_touched)
-    fold_path = fold_path or f"{folder}/fold_output"
-    fo.run_fold(rows, allocate=allocate, adaptive=only_touched).write.mode("overwrite") \
-        .parquet(fold_path)
-    folded = spark.read.parquet(fold_path)
-    outcomes = line_outcomes(folded)
-    changes = folded.where(F.col("rtype") != fo.OUT_LINE).select("rtype", "id", "stock")
-    if outcomes_path is not None:
-        outcomes = materialize(outcomes, outcomes_path)
-    return Posting(outcomes, changes)
+    rows = fo.fold_input(t["products"], t["product_configurations"], t["product_items"], checked_lines(t, lines),
+                         only_touched=True)
+    fo.run_fold(rows, adaptive=True).write.mode("overwrite").parquet(path)
+    folded = lines.sparkSession.read.parquet(path)
+    return Posting(line_outcomes(folded), folded.where(F.col("rtype") != fo.OUT_LINE).select("rtype", "id", "stock"))
 
 
 def line_outcomes(folded: DataFrame) -> DataFrame:
@@ -248,7 +294,7 @@ def allocate_batches(t: Tables, folder: str, as_of: dt.datetime = AS_OF) -> Data
     """
     posting = post_lines(t, f"{folder}/fold")
     batches = apply_stock(t["product_items"], posting.changes, fo.OUT_BATCH, as_of)
-    batches.write.mode("overwrite").parquet(f"{folder}/product_items")
+    batches.write.parquet(f"{folder}/product_items")
     return (posting.outcomes.where(F.col("outcome") == "accepted")
             .select("seq", F.col("configuration_id").cast("long"), "quantity", "batch_id",
                     "batch_stock_after"))
@@ -267,7 +313,7 @@ def _deduct(t: Tables, folder: str, table: str, key: str, by_product: bool,
     units = accepted.groupBy("_k").agg(F.sum("quantity").cast("long").alias("units"))
     base = t[table]
     rtype = fo.OUT_PRODUCT if by_product else fo.OUT_CONFIG
-    apply_stock(base, posting.changes, rtype, as_of).write.mode("overwrite").parquet(
+    apply_stock(base, posting.changes, rtype, as_of).write.parquet(
         f"{folder}/{table}")
     return (base.join(units, base["id"] == units["_k"], "left")
             .select(F.col("id").alias(key), F.col("stock").alias("stock_before"),
@@ -291,7 +337,7 @@ def increment_order_totals(t: Tables, folder: str, as_of: dt.datetime = AS_OF) -
     posting = post_lines(t, f"{folder}/fold")
     added = order_additions(posting.outcomes)
     headers = t["order_headers"]
-    apply_totals(headers, added, as_of).write.mode("overwrite").parquet(
+    apply_totals(headers, added, as_of).write.parquet(
         f"{folder}/order_headers")
     joined = headers.join(added, headers["id"] == added["order_id"], "left")
     add = F.coalesce("added", F.lit(0)).cast(MONEY_SUM)

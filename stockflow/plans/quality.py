@@ -229,7 +229,7 @@ def ingest_operational_tables(spark, path: str, folder: str) -> DataFrame:
         marked = marked.checkpoint(eager=True)
         clean_path = f"{folder}/clean/{name}.parquet"
         marked.where(F.size("_rules") == 0).select(*s.column_names) \
-            .write.mode("overwrite").parquet(clean_path)
+            .write.parquet(clean_path)
         kept[name] = spark.read.parquet(clean_path)
         if name != "incoming_order_lines":
             quarantine.append(marked.where(F.size("_rules") > 0).select(
@@ -243,9 +243,9 @@ def ingest_operational_tables(spark, path: str, folder: str) -> DataFrame:
     q = quarantine[0]
     for p in quarantine[1:]:
         q = q.unionByName(p)
-    q.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    q.write.parquet(f"{folder}/quarantine")
     report = spark.createDataFrame(
         reports, "table_name string, rows_read bigint, duplicates_dropped bigint, "
                  "rows_quarantined bigint, rows_kept bigint")
-    report.write.mode("overwrite").parquet(f"{folder}/load_report")
+    report.write.parquet(f"{folder}/load_report")
     return spark.read.parquet(f"{folder}/load_report")

@@ -85,7 +85,7 @@ class DailyLedger(Ledger):
                  .withColumn("v", F.coalesce("stock", "v")).select(*fo.FOLD_INPUT.names))
         write_all({self._stock_path(key): after,
                    f"{self.root}/totals/run_key={key}":
-                       posting.order_additions(posting.line_outcomes(folded))})
+                       posting.order_additions(posting.line_outcomes(folded))}, "overwrite")
         self.commit(key)
 
 

@@ -49,5 +49,5 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     This cuts the lineage: later steps read the written files instead of
     recomputing the plan, and a lost executor costs only a file re-read.
     """
-    df.write.mode("overwrite").parquet(folder)
+    df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)

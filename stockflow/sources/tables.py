@@ -114,7 +114,7 @@ def load_tables(spark: SparkSession, path: str, strict: bool = False) -> Tables:
     return Tables(spark=spark, path=path, strict=strict)
 
 
-def write_all(writes: Mapping[str, DataFrame], mode: str = "overwrite", threads: int = 4) -> None:
+def write_all(writes: Mapping[str, DataFrame], mode: str = "error", threads: int = 4) -> None:
     """Write several independent DataFrames (path to DataFrame) as concurrent Spark jobs.
 
     Each write is its own job; submitting them from a few threads lets the
@@ -133,7 +133,7 @@ def write_all(writes: Mapping[str, DataFrame], mode: str = "overwrite", threads:
 
 
 def write_tables(tables: Mapping[str, DataFrame], path: str, names: Iterable[str] | None = None,
-                 mode: str = "overwrite") -> None:
+                 mode: str = "error") -> None:
     """Write tables as ``{path}/{name}.parquet`` folders."""
     chosen = names if names is not None else list(tables)
     write_all({f"{path.rstrip('/')}/{name}.parquet": tables[name] for name in chosen}, mode)

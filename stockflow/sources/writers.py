@@ -36,11 +36,11 @@ def write_documented(tables: Mapping[str, DataFrame], folder: str,
     """Write tables with column descriptions, plus the ``_catalog`` of table descriptions."""
     spark = next(iter(tables[n] for n in names)).sparkSession
     for name in names:
-        documented(tables[name], name).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        documented(tables[name], name).write.parquet(f"{folder}/{name}.parquet")
     catalog = spark.createDataFrame(
         [(n, spec(n).description, f"{folder}/{n}.parquet") for n in names],
         "table_name string, description string, path string")
-    catalog.write.mode("overwrite").parquet(f"{folder}/_catalog")
+    catalog.write.parquet(f"{folder}/_catalog")
 
 
 def describe_written(spark, folder: str, names: Sequence[str] = STORED_TABLES) -> DataFrame:
@@ -67,4 +67,4 @@ def write_clustered(df: DataFrame, keys: Sequence[str], path: str,
     """Rewrite ``df`` so files hold disjoint, sorted ranges of ``keys``."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
