@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import (decision_list, language_spans, minhash, pair_index_bpe, rule_ensemble, secret_owners,
-                           skip_chain_pii, stable_hash_links, text_statistics, tree_extraction, vector_packing)
+from stockflow.llm import (ball_tree_search, decision_list, language_spans, license_signatures, minhash, pair_index_bpe,
+                           rule_ensemble, secret_owners, skip_chain_pii, stable_hash_links, text_statistics,
+                           token_alignment, tree_extraction, vector_packing)
 from stockflow.llm.sampling import held_out
-from stockflow.llm.tokens import tokenizer_text
+from stockflow.llm.tokens import tokenizer_model, tokenizer_text
 from stockflow.session import materialize, run_folder
 
 #: Documents with a lower quality score are taken for junk.
@@ -119,3 +120,34 @@ def encoded_documents(spark: SparkSession, path: str) -> DataFrame:
     return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                       F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2(pair_index_bpe.bpe_decoder(content)("ids"), 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, path: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ball_tree_search.search(_table(spark, path, "documents"), _table(spark, path, "benchmark"), most=10)
+
+
+def aligned_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary overlap in every document."""
+    texts, _ = token_alignment.align_tokens(_table(spark, path, "documents"), tokenizer_text("byte_bpe_50k.json"),
+                                            tokenizer_model("piece_bpe_32k.model"))
+    return texts.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+#: Wordings that are reported wherever they stand, and their labels.
+LICENSE_PHRASES = [("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc")]
+
+
+def document_licenses(spark: SparkSession, path: str) -> DataFrame:
+    """Licences named in every document, and where the fixed phrases stand."""
+    found = license_signatures.find_licenses(_table(spark, path, "documents"), phrases=LICENSE_PHRASES)
+    phrases = F.filter("found", lambda x: x["phrase"])
+    starts = F.transform(phrases, lambda x: x["start"])
+
+    def labels(of: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda x: x["label"]))), ",")
+
+    return found.select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(phrases).alias("base_labels"), labels(F.col("found")).alias("labels"),
+                        F.col("sure").alias("score"))

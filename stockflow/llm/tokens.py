@@ -29,6 +29,12 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def tokenizer_model(name: str, folder: str | None = None) -> bytes:
+    """Content of a binary model file, likewise."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 class WordEncoder(dict):
     """Ids of white-space separated words, as little-endian unsigned 32-bit bytes.
 
