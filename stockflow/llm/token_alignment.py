@@ -8,6 +8,10 @@ sides that overlap are links.  How many texts hold a pair of ids linked is
 counted over the whole corpus, so that each link can be judged by how
 usual it is.
 
+Both tokenizers close a token before every space that follows a character other than
+white space.  Such a stretch, mostly a word, is therefore aligned once and
+remembered; texts are put together from their words.
+
 Texts are dealt with in blocks.  A block keeps its distinct pairs once, and its
 texts refer to them by number.  Only the distinct pairs of blocks meet in the
 corpus-wide count, and each block gets back the counts of its own pairs.
@@ -17,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -33,8 +38,12 @@ from stockflow.llm.pair_index_bpe import _byte_characters
 from stockflow.llm.words import portions
 from stockflow.session import materialize, run_folder
 
-#: Texts whose pairs are kept together, and texts that are aligned at a time.
+#: Texts whose pairs are kept together, and texts whose new words are aligned together.
 BLOCK_BYTES, PART_BYTES = 4_000_000, 500_000
+#: Words a task remembers, and characters in them; beyond, it starts afresh.
+REMEMBERED, REMEMBERED_CHARS = 300_000, 10_000_000
+
+_WORDS = re.compile(r"(?s) .*?\S(?= )|.+")
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _TEXTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary, times binary"
@@ -58,28 +67,31 @@ class Tokenizers:
             self.bytes_a[k] = token
         self.bytes_b = [bytes([int(self.b.id_to_piece(k)[3:5], 16)]) if self.b.is_byte(k)
                         else self.b.id_to_piece(k).replace("▁", " ").encode() for k in range(self.b.get_piece_size())]
+        if any(re.search(r"\S ", x.decode(errors="replace")) for x in self.bytes_a + self.bytes_b):
+            raise ValueError("tokens of this vocabulary reach across words")
         self.size_a, self.size_b = (np.array(list(map(len, x)), dtype=np.int64) for x in (self.bytes_a, self.bytes_b))
         # How each id is written: A inside a group and before B, then B inside a group and at its end.
         n, m = len(self.bytes_a), len(self.bytes_b)
         self.written = [b"%d%s" % (k, mark) for size, marks in ((n, (b",", b"|")), (m, (b",", b";")))
                         for mark in marks for k in range(size)]
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids by A and B; none if the text is empty or a tokenizer does not keep its bytes."""
-        if text:
-            whole = (" " + text).encode()
-            a = self.a.encode_to_numpy(" " + text, disallowed_special=())
-            b = self.b.encode(text, num_threads=1)
-            if b"".join(map(self.bytes_b.__getitem__, b)) == whole \
-                    and b"".join(map(self.bytes_a.__getitem__, a.tolist())) == whole:
-                return a.astype(np.int64), np.array(b, dtype=np.int64)
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-
-@lru_cache(maxsize=1)
-def _tokenizers(byte_level: str, pieces: bytes) -> Tokenizers:
-    """One for each worker process."""
-    return Tokenizers(byte_level, pieces)
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids by A and B of all words, and where each word ends in their bytes.
+
+        Words start with a space.  A word has no ids, and no bytes, if a tokenizer does not keep its bytes.
+        """
+        ends = np.cumsum([len(w.encode()) for w in words])
+        whole = "".join(words)
+        a = self.a.encode_to_numpy(whole, disallowed_special=()).astype(np.int64)
+        b = self.b.encode(whole[1:], num_threads=1)
+        if whole and b"".join(map(self.bytes_b.__getitem__, b)) != whole.encode():
+            if len(words) == 1:
+                return a[:0], a[:0], np.zeros(1, np.int64)
+            half = len(words) // 2
+            parts = self.encode(words[:half]), self.encode(words[half:])
+            ends = [parts[0][2], parts[1][2] + parts[0][2][-1]]
+            return *(np.concatenate([parts[0][k], parts[1][k]]) for k in (0, 1)), np.concatenate(ends)
+        return a, np.array(b, dtype=np.int64), ends
 
 
 def group_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -101,25 +113,22 @@ def group_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Aligned:
-    """Some texts: per text its tokens, groups, links and digest; and every link as text and pair of ids."""
+    """Some words: the tokens of both sides, groups and links of each, its groups in writing, and the ids of each link.
 
-    counts: list[np.ndarray]
-    digests: list[str]
-    text: np.ndarray
-    pair: np.ndarray
+    A word without tokens has zeros.
+    """
 
+    counts: np.ndarray  # four rows
+    written: list[bytes]
+    pairs: np.ndarray
 
-def align(texts: list[str | None], tokenizers: Tokenizers) -> Aligned:
-    """Align whole texts, all at once."""
-    ids = [tokenizers.encode(t) for t in texts]
-    a, b = (np.concatenate([x[side] for x in ids]) for side in (0, 1))
-    n_a, n_b = (np.array([len(x[side]) for x in ids]) for side in (0, 1))
-    ends_a, ends_b = np.cumsum(tokenizers.size_a[a]), np.cumsum(tokenizers.size_b[b])
-    last = np.append(0, ends_a)[np.cumsum(n_a)]  # where each text ends
-    if not len(a):
-        none = np.zeros(len(texts), np.int64)
-        return Aligned([none] * 4, [""] * len(texts), a, b)
 
+def align(words: list[str], tokenizers: Tokenizers) -> Aligned:
+    """Align all words at once."""
+    a, b, last = tokenizers.encode(words)
+    if not len(a):
+        return Aligned(np.zeros((4, len(words)), np.int64), [b""] * len(words), a)
+    ends_a, ends_b = np.cumsum(tokenizers.size_a[a]), np.cumsum(tokenizers.size_b[b])
     to = group_ends(ends_a, ends_b)
     group = np.cumsum(np.append(0, to[:len(a)] == np.arange(len(a))))[to]  # groups are numbered in text order
     of_a, of_b = group[:len(a)], group[len(a):]
@@ -130,16 +139,59 @@ def align(texts: list[str | None], tokenizers: Tokenizers) -> Aligned:
     written = np.empty(len(a) + len(b), dtype=np.int64)
     written[place_a] = a + len(tokenizers.bytes_a) * closes_a
     written[place_b] = b + len(tokenizers.bytes_b) * closes_b + 2 * len(tokenizers.bytes_a)
+    # Words without tokens end where the one before does; the first word that ends at a byte owns what ends there.
+    n_a, n_b = (np.bincount(np.searchsorted(last, x), minlength=len(words)) for x in (ends_a, ends_b))
     stops = np.cumsum(n_a + n_b).tolist()
-    digests = [hashlib.sha256(b"".join(map(tokenizers.written.__getitem__, written[i:k].tolist()))[:-1]).hexdigest()
-               if k > i else "" for i, k in zip([0, *stops], stops)]
+    groups = [b"".join(map(tokenizers.written.__getitem__, written[i:k].tolist()))[:-1] for i, k in zip([0, *stops], stops)]
 
     # Between two neighbouring token ends of either side lies exactly one overlap.
     cuts = np.union1d(ends_a, ends_b)
     pair = a[np.searchsorted(ends_a, cuts)] << 32 | b[np.searchsorted(ends_b, cuts)]
-    text = np.searchsorted(last, cuts)
-    n_groups = np.bincount(np.searchsorted(last, ends_a[to[:len(a)] == np.arange(len(a))]), minlength=len(texts))
-    return Aligned([n_a, n_b, n_groups, np.bincount(text, minlength=len(texts))], digests, text, pair)
+    closing = ends_a[to[:len(a)] == np.arange(len(a))]
+    n_groups, n_links = (np.bincount(np.searchsorted(last, x), minlength=len(words)) for x in (closing, cuts))
+    return Aligned(np.stack([n_a, n_b, n_groups, n_links]), groups, pair)
+
+
+class Words:
+    """Words met so far, by number, with their alignment."""
+
+    def __init__(self, tokenizers: Tokenizers) -> None:
+        self.tokenizers = tokenizers
+        self.clear()
+
+    def clear(self) -> None:
+        self.number: dict[str, int] = {}
+        self.chars = 0
+        self.aligned = Aligned(np.zeros((4, 0), np.int64), [], np.zeros(0, np.int64))
+
+    def read(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The words of each text by number."""
+        split = [_WORDS.findall(" " + t) if t else [] for t in texts]
+        for words in split:
+            if len(words) > 1 and words[-1].isspace():  # white space at the end belongs to the word before
+                words[-2:] = ["".join(words[-2:])]
+        new = [w for w in set().union(*split) if w not in self.number]
+        if new:
+            # Words that end in white space could merge with the next one; a text has at most one, its last.
+            new.sort(key=lambda w: w[-1].isspace())
+            firm = sum(not w[-1].isspace() for w in new)
+            for part in [new[:firm], *([w] for w in new[firm:])]:
+                self._learn(part)
+        return [np.array(list(map(self.number.__getitem__, words)), dtype=np.int64) for words in split]
+
+    def _learn(self, new: list[str]) -> None:
+        if new:
+            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+            self.chars += sum(map(len, new))
+            found, old = align(new, self.tokenizers), self.aligned
+            self.aligned = Aligned(np.concatenate([old.counts, found.counts], axis=1), old.written + found.written,
+                                   np.concatenate([old.pairs, found.pairs]))
+
+
+@lru_cache(maxsize=1)
+def _words(byte_level: str, pieces: bytes) -> Words:
+    """One for each worker process."""
+    return Words(Tokenizers(byte_level, pieces))
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -153,28 +205,45 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 def _aligner(byte_level: str, pieces: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _tokenizers(byte_level, pieces)
+        words = _words(byte_level, pieces)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             at = 0
             for texts in portions(batch["text"], BLOCK_BYTES):
-                yield from _block(batch["id"].slice(at, len(texts)), texts, block, tokenizers)
+                yield from _block(batch["id"].slice(at, len(texts)), texts, block, words)
                 at, block = at + len(texts), block + 1
 
     return run
 
 
-def _block(ids: pa.Array, texts: pa.Array, block: int, tokenizers: Tokenizers) -> Iterator[pa.RecordBatch]:
+def _block(ids: pa.Array, texts: pa.Array, block: int, words: Words) -> Iterator[pa.RecordBatch]:
     """The rows of the texts, then one row with the pairs of the block."""
-    parts = [align(part.to_pylist(), tokenizers) for part in portions(texts, PART_BYTES)]
-    first = np.cumsum([0] + [len(p.digests) for p in parts])
-    every, number = np.unique(np.concatenate([p.pair for p in parts]), return_inverse=True)
-    text = np.concatenate([p.text + k for p, k in zip(parts, first)])
-    uses, times = np.unique(text * max(1, len(every)) + number, return_counts=True)
-    text, number = np.divmod(uses, max(1, len(every)))
+    if len(words.number) > REMEMBERED or words.chars > REMEMBERED_CHARS:
+        words.clear()
+    read = [own for part in portions(texts, PART_BYTES) for own in words.read(part.to_pylist())]
+    known = words.aligned
+    # A word without tokens is one whose bytes a tokenizer does not keep; then its text has none either.
+    read = [own if known.counts[0, own].all() else own[:0] for own in read]
+    written = [b";".join(map(known.written.__getitem__, own.tolist())) for own in read]
+    sizes = np.array(list(map(len, read)))
+    text, word = np.repeat(np.arange(len(read)), sizes), np.concatenate([np.zeros(0, np.int64), *read])
+    counts = [np.bincount(text, c[word], minlength=len(read)).astype(np.int64) for c in known.counts]
+
+    # The distinct pairs of the block, and by number those of each text with their occurrences.
+    size = max(1, len(known.written))
+    uses, times = np.unique(text * size + word, return_counts=True)
+    text, word = np.divmod(uses, size)
+    own, word = np.unique(word, return_inverse=True)
+    links = known.counts[3, own]
+    every, number = np.unique(known.pairs[_runs(np.cumsum(known.counts[3])[own] - links, links)], return_inverse=True)
+    at, n = (np.cumsum(links) - links)[word], links[word]
+    size = max(1, len(every))
+    uses, same = np.unique(np.repeat(text, n) * size + number[_runs(at, n)], return_inverse=True)
+    times = np.bincount(same, np.repeat(times, n), minlength=len(uses)).astype(np.int64)
+    text, number = np.divmod(uses, size)
+
     cuts = np.searchsorted(text, np.arange(len(ids) + 1)).tolist()
-    counts = [pa.array(np.concatenate([p.counts[k] for p in parts])) for k in range(4)]
-    rows = [ids, *counts, pa.array([d for p in parts for d in p.digests]),
+    rows = [ids, *map(pa.array, counts), pa.array([hashlib.sha256(x).hexdigest() if x else "" for x in written]),
             pa.array([_packed(np.diff(number[i:k], prepend=0)) for i, k in zip(cuts, cuts[1:])], pa.binary()),
             pa.array([_packed(times[i:k]) for i, k in zip(cuts, cuts[1:])], pa.binary()),
             pa.array(np.full(len(ids), block)), pa.nulls(len(ids), pa.list_(pa.int64())),
@@ -188,6 +257,11 @@ def _block(ids: pa.Array, texts: pa.Array, block: int, tokenizers: Tokenizers) -
         yield pa.RecordBatch.from_arrays([own.get(f.name, pa.nulls(1, f.type)) for f in out.schema], names)
 
 
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 def _rated(texts: pa.Table, pairs: pa.Table) -> pa.Table:
     """Links of each text of a block by the corpus-wide counts of their pairs."""
     order = np.argsort(pairs["number"].to_numpy())
