@@ -1,11 +1,9 @@
 """Structured Streaming jobs over the incoming order lines.
 
-* ``stream_order_posting``: every micro-batch is one run of a posting
-  ``Ledger`` (see ``stockflow.plans.ledger``), keyed by the micro-batch id.
-  State is keyed three ways (product, configuration, order), so it lives in
-  versioned tables rather than one keyed state store; a replayed micro-batch
-  overwrites its own run and a replayed line (a seq already posted) is
-  skipped.
+* ``stream_order_posting``: every micro-batch is one run on ``CurrentTables``
+  (see ``stockflow.plans.current``).  Stock and totals are keyed three ways
+  (product, configuration, order), so they live in tables rather than in one
+  keyed state store.  The state store only remembers which seqs have come.
 * ``stream_low_stock_alerts``: posting as above, plus an alert the first time
   a configuration's stock crosses below a threshold, written once.
 * ``hourly_sales`` / ``order_totals``: deduplicated by seq in the state store,
@@ -17,73 +15,64 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.expr import line_value
-from stockflow.plans.ledger import Ledger
+from stockflow.plans.current import CurrentTables
 from stockflow.plans.posting import POST_COLUMNS
 from stockflow.schema import MONEY, MONEY_SUM
 from stockflow.streaming.sources import UpsertTable
 
+OUTCOME = ("seq long, order_id long, configuration_id long, quantity int, price_per_unit decimal(12,2), "
+           "outcome string, batch_id long")
+ALERT = "configuration_id long, seq long, stock_after long"
+
 
 def _run(stream_writer, checkpoint: str) -> None:
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
-def stream_order_posting(stream: DataFrame, base, root: str) -> Ledger:
-    """Post ``stream`` micro-batch by micro-batch into the ledger at ``root``; drains it."""
-    ledger = Ledger(stream.sparkSession, base, f"{root}/ledger")
-
-    def post(batch: DataFrame, batch_id: int) -> None:
-        ledger.post(int(batch_id), batch)
+def stream_order_posting(stream: DataFrame, base, root: str) -> CurrentTables:
+    """Post all lines of ``stream``, each seq once; the returned tables are current after every micro-batch.
 
-    _run(stream.writeStream.foreachBatch(post), f"{root}/checkpoint")
-    ledger.write_final(f"{root}/final")
-    return ledger
+    Called again with the same ``root``, it goes on behind the last micro-batch.
+    """
+    current = CurrentTables(stream.sparkSession, base, f"{root}/posted")
+    _run(stream.dropDuplicates(["seq"]).writeStream.foreachBatch(lambda lines, k: current.post(int(k), lines)),
+         f"{root}/checkpoint")
+    return current
 
 
-def posting_outcomes(ledger: Ledger) -> DataFrame:
-    return ledger.outcomes().select(*POST_COLUMNS)
+def posting_outcomes(current: CurrentTables) -> DataFrame:
+    """The outcome of every line posted so far."""
+    outcomes = current.read("outcomes")
+    if outcomes is None:
+        return current.spark.createDataFrame([], OUTCOME).select(*POST_COLUMNS)
+    return outcomes.select(*POST_COLUMNS)
 
 
 def stream_low_stock_alerts(stream: DataFrame, base, root: str, threshold: int = 10) -> DataFrame:
-    """Post the stream and alert at the first line taking a configuration below ``threshold``."""
-    spark = stream.sparkSession
-    ledger = Ledger(spark, base, f"{root}/ledger")
-    initial_low = (base["product_configurations"].where(F.col("stock") < threshold)
-                   .select(F.col("id").alias("configuration_id")))
-
-    def post(batch: DataFrame, batch_id: int) -> None:
-        k = int(batch_id)
-        out = ledger.post(k, batch)
-        crossing = (out.where((F.col("outcome") == "accepted")
-                              & (F.col("config_stock_after") < threshold)
-                              & (F.col("config_stock_after") + F.col("quantity") >= threshold))
-                    .groupBy("configuration_id")
-                    .agg(F.min_by(F.struct("seq", "config_stock_after"), "seq").alias("a"))
-                    .select("configuration_id", F.col("a.seq").alias("seq"),
-                            F.col("a.config_stock_after").alias("stock_after"))
-                    .join(initial_low, "configuration_id", "left_anti"))
-        earlier = _alerts(spark, root, below=k)
-        if earlier is not None:
-            crossing = crossing.join(earlier.select("configuration_id"), "configuration_id",
-                                     "left_anti")
-        crossing.write.mode("overwrite").parquet(f"{root}/alerts/batch={k}")
-
-    _run(stream.writeStream.foreachBatch(post), f"{root}/checkpoint")
-    done = ledger.committed()
-    return spark.read.parquet(*[f"{root}/alerts/batch={k}" for k in done]) if done else None
-
-
-def _alerts(spark: SparkSession, root: str, below: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(f"{root}/alerts")
-    except AnalysisException:  # no alert written yet
-        return None
-    return df.where(F.col("batch") < below)
+    """Post the stream and alert at the first line taking a configuration below ``threshold``.
+
+    Alerts are committed together with their micro-batch, so each is raised once.
+    """
+    current = CurrentTables(stream.sparkSession, base, f"{root}/posted")
+
+    def crossings(outcomes: DataFrame) -> DataFrame:
+        after = F.col("config_stock_after")
+        found = (outcomes.where((F.col("outcome") == "accepted") & (after < threshold)
+                                & (after + F.col("quantity") >= threshold))
+                 .groupBy("configuration_id").agg(F.min_by(F.struct("seq", after), "seq").alias("a"))
+                 .select("configuration_id", "a.seq", F.col("a.config_stock_after").alias("stock_after")))
+        earlier = current.read("alerts")
+        return found if earlier is None else found.join(earlier, "configuration_id", "left_anti")
+
+    _run(stream.dropDuplicates(["seq"]).writeStream.foreachBatch(
+        lambda lines, k: current.post(int(k), lines, {"alerts": crossings})), f"{root}/checkpoint")
+    alerts = current.read("alerts")
+    return stream.sparkSession.createDataFrame([], ALERT) if alerts is None else alerts
 
 
 def hourly_sales(stream: DataFrame, root: str) -> DataFrame:

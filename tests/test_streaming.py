@@ -7,12 +7,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from stockflow.plans import posting
+from stockflow.plans import current, posting
 from stockflow.session import run_folder
 from stockflow.sources.tables import load_tables
 from stockflow.streaming import order_stream
 from stockflow.streaming.sources import incoming_lines_stream
 from tests.conftest import data_dir
+from tests.posting_model import model_from_tables
 
 
 def _split_lines(spark, t, parts, folder, replay_into=None):
@@ -57,7 +58,14 @@ def test_stream_posting_equals_batch_after_restart(spark, small):
     root = f"{scratch}/job"
     _stage(spark, chunks, inbox, 1)
     stream = incoming_lines_stream(spark, inbox, max_files_per_trigger=1)
-    order_stream.stream_order_posting(stream, small, root)
+    ledger = order_stream.stream_order_posting(stream, small, root)
+    # The tables are right between two micro-batches.
+    first = small.replace(incoming_order_lines=spark.read.parquet(chunks[0]))
+    _, state = model_from_tables(first)
+    now = ledger.tables()
+    for name, column, part in (("products", "stock", "products"), ("product_configurations", "stock", "configs"),
+                               ("product_items", "stock", "batches"), ("order_headers", "total_price", "totals")):
+        assert {r["id"]: r[column] for r in now[name].collect()} == state[part], name
     # Restart from the same checkpoint after more files arrive.
     _stage(spark, chunks, inbox, 3)
     stream = incoming_lines_stream(spark, inbox, max_files_per_trigger=1)
@@ -68,7 +76,11 @@ def test_stream_posting_equals_batch_after_restart(spark, small):
     want = {r["seq"]: (r["outcome"], r["batch_id"], r["price_per_unit"]) for r in batch.collect()}
     assert len(ledger.committed()) == 3
     assert got == want
-    final = ledger.final_tables()
+    final = ledger.tables()
+    top = small["order_items"].agg(F.max("id")).first()[0]
+    accepted = sum(outcome == "accepted" for outcome, _, _ in want.values())
+    assert [r["id"] for r in final["order_items"].where(F.col("id") > top).orderBy("id").collect()] == list(
+        range(top + 1, top + 1 + accepted))
     batch_cfg = posting.post_lines(small, run_folder(spark, "stream-batch2")).changes
     cfg = {r["id"]: r["stock"] for r in final["product_configurations"].collect()}
     for r in batch_cfg.where(F.col("rtype") == "config").collect():
@@ -114,7 +126,6 @@ def test_stream_aggregates_match_batch_definitions(spark, small):
 
 
 def test_low_stock_alerts_match_the_sequential_model(spark, small):
-    from tests.posting_model import model_from_tables
     scratch = tempfile.mkdtemp(prefix="alerts-")
     chunks = _split_lines(spark, small, 2, f"{scratch}/chunks")
     inbox = f"{scratch}/inbox"
@@ -126,14 +137,34 @@ def test_low_stock_alerts_match_the_sequential_model(spark, small):
     got = {r["configuration_id"]: (r["seq"], r["stock_after"]) for r in got.collect()}
     want_out, _ = model_from_tables(small)
     lines = {r["seq"]: r for r in small["incoming_order_lines"].collect()}
-    initial = {r["id"]: r["stock"] for r in small["product_configurations"].collect()}
     want = {}
     for seq in sorted(want_out):
         w = want_out[seq]
         cid = lines[seq]["configuration_id"]
-        if w["outcome"] != "accepted" or cid in want or initial[cid] < 10:
+        if w["outcome"] != "accepted" or cid in want :
             continue
         after = w["config_stock_after"]
         if after < 10 <= after + lines[seq]["quantity"]:
             want[cid] = (seq, after)
     assert got == want
+
+
+def test_a_stock_lifted_by_returns_alerts_once(spark, small, monkeypatch):
+    monkeypatch.setattr(current, "RUNS_BETWEEN_SUMS", 2)
+    config = small["product_configurations"].join(small["products"].where("stock > 100").select(
+        F.col("id").alias("product_id")), "product_id", "left_semi").orderBy("id").first()
+    order = small["order_headers"].first()["id"]
+    stock = small["product_configurations"].withColumn(
+        "stock", F.when(F.col("id") == config["id"], 4).otherwise(F.col("stock")))
+    root, line = tempfile.mkdtemp(prefix="returns-"), small["incoming_order_lines"].first().asDict()
+    os.makedirs(f"{root}/inbox")
+    # Made-up lines: a sale below the threshold, a return that lifts the stock, then sales.
+    for k, quantity in enumerate([1, -20, 15, 1, -9, 9], 1):
+        row = line | {"seq": k, "order_id": order, "configuration_id": config["id"], "quantity": quantity}
+        spark.createDataFrame([row], small["incoming_order_lines"].schema).coalesce(1).write.parquet(f"{root}/part{k}")
+        _stage(spark, [f"{root}/part{i}" for i in range(1, k + 1)], f"{root}/inbox", k)
+        if k % 3 == 0:  # the job stops and starts again
+            got = order_stream.stream_low_stock_alerts(
+                incoming_lines_stream(spark, f"{root}/inbox", max_files_per_trigger=1),
+                small.replace(product_configurations=stock), f"{root}/job")
+            assert list(map(tuple, got.collect())) == [(config["id"], 3, 8)]
