@@ -16,12 +16,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.plans import (changes, clients, generate, operations, planning, posting, production,
-                             publishing, quality, sales, scheduled)
+from stockflow.plans import (changes, clients, fulfilment, generate, materials, operations, planning, posting,
+                             production, publishing, quality, sales, scheduled)
 from stockflow.streaming import order_stream
 from stockflow.streaming.sources import incoming_lines_stream
 from stockflow.schema import ALL_TABLES, STORED_TABLES
-from stockflow.session import run_folder
+from stockflow.session import materialize, run_folder
 from stockflow.sources import writers
 from stockflow.sources.tables import Tables, load_tables, write_tables
 
@@ -196,6 +196,36 @@ def release_production_jobs(spark: SparkSession, path: str, folder: str | None =
     return production.release_production_jobs(load_tables(spark, path), _folder(spark, folder, "release_production_jobs"))
 
 
+def warehouse_transfer_suggestions(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Suggest stock transfers from warehouses nobody orders from to those that ran short."""
+    return fulfilment.warehouse_transfer_suggestions(load_tables(spark, path),
+                                                     _folder(spark, folder, "warehouse_transfer_suggestions"))
+
+
+def promise_waiting_lines(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Promise the units of open production jobs to sold lines that found no batch."""
+    return fulfilment.promise_waiting_lines(load_tables(spark, path), _folder(spark, folder, "promise_waiting_lines"))
+
+
+def trace_recalled_materials(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Trace every raw material to the clients who received goods made with it."""
+    return materials.trace_recalled_materials(load_tables(spark, path), _folder(spark, folder, "trace_recalled_materials"))
+
+
+def find_suspect_materials(spark: SparkSession, path: str) -> DataFrame:
+    return materials.find_suspect_materials(load_tables(spark, path))
+
+
+def supplier_lead_time_report(spark: SparkSession, path: str) -> DataFrame:
+    return materials.supplier_lead_time_report(load_tables(spark, path))
+
+
+def build_sales_table(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Build and write the analysts' sales table."""
+    return materialize(sales.build_sales_table(load_tables(spark, path)),
+                       f"{_folder(spark, folder, 'build_sales_table')}/sales")
+
+
 # Data quality and loading.
 
 def validate_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -404,6 +434,11 @@ def link_duplicate_clients(spark: SparkSession, path: str) -> DataFrame:
     return clients.link_duplicate_clients(load_tables(spark, path))
 
 
+def merge_duplicate_clients(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Merge linked duplicate accounts into one each and move their orders there."""
+    return clients.merge_duplicate_clients(load_tables(spark, path), _folder(spark, folder, "merge_duplicate_clients"))
+
+
 # Generation.  Clients and orders grow with ``scale``; 1 gives the default sizes.
 
 def _typed_like(df: DataFrame, table: DataFrame) -> DataFrame:

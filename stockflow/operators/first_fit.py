@@ -11,7 +11,7 @@ come here, so their number is bounded by the units in stock.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -61,64 +61,70 @@ class FirstFit:
         return self.ids[moved], now[moved]
 
 
-def first_fit(lines: DataFrame, batches: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Allocate ``lines`` in ascending ``seq`` to ``batches`` of their configuration.
+def first_fit(lines: DataFrame, batches: DataFrame, path: str,
+              within: Sequence[str] = ("configuration_id",)) -> tuple[DataFrame, DataFrame]:
+    """Allocate ``lines`` in ascending ``seq`` to ``batches`` with the same values of ``within``.
 
-    ``lines`` has seq, configuration_id and quantity; other columns pass through.
-    ``batches`` has id, configuration_id, created_at and stock; the earliest
+    ``lines`` has seq, quantity and the columns ``within``; other columns pass through.
+    ``batches`` has id, created_at, stock and the same columns; the earliest
     created_at comes first, then the lowest id.  Writes to ``path`` and returns the
     lines with batch_id and batch_stock_after (NULL where no batch fits), and
     (id, stock) of the changed batches.
     """
     rows = lines.withColumns({"kind": F.lit(_LINE), "age": F.lit(0).cast("long"), "key": F.col("seq"),
                               "amount": F.col("quantity").cast("long")}).unionByName(
-        batches.select("configuration_id", F.lit(_BATCH).alias("kind"), F.unix_micros("created_at").alias("age"),
+        batches.select(*within, F.lit(_BATCH).alias("kind"), F.unix_micros("created_at").alias("age"),
                        F.col("id").alias("key"), F.col("stock").cast("long").alias("amount")),
         allowMissingColumns=True)
     out = T.StructType([T.StructField(f.name, f.dataType) for f in lines.schema.fields])
     out = out.add("batch_id", "long").add("batch_stock_after", "long")
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartition(n, "configuration_id").sortWithinPartitions("configuration_id", "kind", "age", "key")
-     .mapInArrow(_allocate, out).write.parquet(path))
+    (rows.repartition(n, *within).sortWithinPartitions(*within, "kind", "age", "key")
+     .mapInArrow(_allocator(within), out).write.parquet(path))
     done = rows.sparkSession.read.schema(out).parquet(path)
     return done.where("seq is not null"), done.where("seq is null").select(
         F.col("batch_id").alias("id"), F.col("batch_stock_after").alias("stock"))
 
 
-def _allocate(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches come first within each configuration; their final stocks leave as rows without seq."""
-    now, stored, fit, schema = None, [], None, None
-    for part in parts:
-        rows = part.select([n for n in part.schema.names if n not in ("kind", "age", "key", "amount")])
-        schema = rows.schema.append(pa.field("batch_id", pa.int64())).append(pa.field("batch_stock_after", pa.int64()))
-        configuration, kind, key, amount = (
-            part[c].to_numpy(zero_copy_only=False) for c in ("configuration_id", "kind", "key", "amount"))
-        edges = np.flatnonzero((configuration[1:] != configuration[:-1]) | (kind[1:] != kind[:-1])) + 1
-        chosen, left, keep = [], [], []
-        for a, b in zip([0, *edges], [*edges, len(kind)]):
-            if a == b:
-                continue
-            if configuration[a] != now:
-                if fit is not None:
-                    yield _changes(fit, schema)
-                now, stored, fit = configuration[a], [], None
-            if kind[a] == _BATCH:
-                stored.append((key[a:b].copy(), amount[a:b].copy()))
-                continue
-            if fit is None:
-                ids, stocks = zip(*stored) if stored else ([np.zeros(0, np.int64)],) * 2
-                fit, stored = FirstFit(np.concatenate(ids), np.concatenate(stocks)), []
-            keep.append(np.arange(a, b))
-            for quantity in amount[a:b].tolist():
-                batch, after = fit.take(quantity) or (None, None)
-                chosen.append(batch)
-                left.append(after)
-        if keep:
-            lines = rows.take(pa.array(np.concatenate(keep)))
-            yield pa.RecordBatch.from_arrays([*lines.columns, pa.array(chosen, pa.int64()), pa.array(left, pa.int64())],
-                                             schema=schema)
-    if fit is not None:
-        yield _changes(fit, schema)
+def _allocator(within: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Batches come first within each group; their final stocks leave as rows without seq."""
+
+    def allocate(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, stored, fit, schema = None, [], None, None
+        for part in parts:
+            rows = part.select([n for n in part.schema.names if n not in ("kind", "age", "key", "amount")])
+            schema = rows.schema.append(pa.field("batch_id", pa.int64())).append(pa.field("batch_stock_after", pa.int64()))
+            groups = [part[c].to_numpy(zero_copy_only=False) for c in within]
+            kind, key, amount = (part[c].to_numpy(zero_copy_only=False) for c in ("kind", "key", "amount"))
+            edges = np.flatnonzero(np.any([x[1:] != x[:-1] for x in (*groups, kind)], axis=0)) + 1
+            chosen, left, keep = [], [], []
+            for a, b in zip([0, *edges], [*edges, len(kind)]):
+                if a == b:
+                    continue
+                group = [x[a] for x in groups]
+                if group != now:
+                    if fit is not None:
+                        yield _changes(fit, schema)
+                    now, stored, fit = group, [], None
+                if kind[a] == _BATCH:
+                    stored.append((key[a:b].copy(), amount[a:b].copy()))
+                    continue
+                if fit is None:
+                    ids, stocks = zip(*stored) if stored else ([np.zeros(0, np.int64)],) * 2
+                    fit, stored = FirstFit(np.concatenate(ids), np.concatenate(stocks)), []
+                keep.append(np.arange(a, b))
+                for quantity in amount[a:b].tolist():
+                    batch, after = fit.take(quantity) or (None, None)
+                    chosen.append(batch)
+                    left.append(after)
+            if keep:
+                lines = rows.take(pa.array(np.concatenate(keep)))
+                yield pa.RecordBatch.from_arrays([*lines.columns, pa.array(chosen, pa.int64()), pa.array(left, pa.int64())],
+                                                 schema=schema)
+        if fit is not None:
+            yield _changes(fit, schema)
+
+    return allocate
 
 
 def _changes(fit: FirstFit, schema: pa.Schema) -> pa.RecordBatch:

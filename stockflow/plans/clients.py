@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.expr import match_text_key
+from stockflow.session import materialize
+from stockflow.sources.tables import write_tables
 
 Tables = Mapping[str, DataFrame]
 
@@ -80,3 +82,29 @@ def link_duplicate_clients(t: Tables) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return (labels.join(sizes, "label").where(F.col("group_size") >= 2)
             .select("client_id", F.col("label").alias("group_id"), "group_size"))
+
+
+def merge_duplicate_clients(t: Tables, folder: str) -> DataFrame:
+    """Merge each group of linked accounts into its smallest id and move the group's orders there.
+
+    The survivor keeps its values; a missing phone, email, description or manager
+    comes from the lowest id of the group that has one.  Writes client_accounts,
+    order_headers and merged_clients (which account went into which) to ``folder``.
+    """
+    accounts = t["client_accounts"]
+    groups = materialize(link_duplicate_clients(t).select("client_id", "group_id"), f"{folder}/groups")
+    merged = groups.where("client_id != group_id").select("client_id", F.col("group_id").alias("merged_into"))
+    known = ("phone", "email", "description", "manager_id")
+    first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("id"))).alias(f"_{c}") for c in known]
+    filled = (accounts.join(groups.withColumnRenamed("client_id", "id"), "id").groupBy("group_id")
+              .agg(*first, (F.count("*") - 1).alias("merged_accounts")).withColumnRenamed("group_id", "id"))
+    survivors = (accounts.join(merged.select(F.col("client_id").alias("id")), "id", "left_anti").join(filled, "id", "left")
+                 .withColumns({c: F.coalesce(c, f"_{c}") for c in known}))
+    headers = t["order_headers"]
+    moved = headers.join(merged, "client_id", "left").withColumn("client_id", F.coalesce("merged_into", "client_id"))
+    write_tables({"client_accounts": survivors.select(accounts.columns), "order_headers": moved.select(headers.columns),
+                  "merged_clients": merged}, folder)
+    orders = moved.groupBy("client_id").agg(F.count("*").alias("orders"))
+    return survivors.withColumnRenamed("id", "client_id").join(orders, "client_id", "left").select(
+        "client_id", F.coalesce("merged_accounts", F.lit(0)).alias("merged_accounts"), *known,
+        F.coalesce("orders", F.lit(0)).alias("orders"))

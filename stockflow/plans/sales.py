@@ -270,6 +270,25 @@ def order_summary(t: Tables) -> DataFrame:
         "order_id", "order_date", "client_name", "total_price")
 
 
+def build_sales_table(t: Tables) -> DataFrame:
+    """Every distinct order line with its order, client, product and catalog price.
+
+    What comes from a missing order, client, configuration or product is NULL; no line is lost.
+    """
+    orders = t["order_headers"].select(F.col("id").alias("order_id"), "order_date", "client_id",
+                                       status_group("status", ORDER_STATUSES).alias("status"))
+    clients = t["client_accounts"].select(
+        F.col("id").alias("client_id"), F.concat("first_name", F.lit(" "), "last_name").alias("client_name"))
+    configs = t["product_configurations"].select(F.col("id").alias("configuration_id"), "product_id",
+                                                 F.col("price").alias("catalog_price"))
+    products = t["products"].select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    return (distinct_lines(t["order_items"]).join(orders, "order_id", "left").join(clients, "client_id", "left")
+            .join(configs, "configuration_id", "left").join(products, "product_id", "left")
+            .select(F.col("id").alias("line_id"), "order_id", "order_date", "status", "client_id", "client_name",
+                    "product_id", "product_name", "configuration_id", "catalog_price", "price_per_unit", "quantity",
+                    line_value("price_per_unit", "quantity").alias("amount")))
+
+
 def most_frequent_client(t: Tables) -> DataFrame:
     """One row: the client id occurring most often in the order headers, ties to the lowest."""
     return (t["order_headers"].where(F.col("client_id").isNotNull())

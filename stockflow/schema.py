@@ -293,6 +293,28 @@ _add(TableSpec(
     primary_key=("seq",), row_key="seq", stored=False, holder_order=("seq",),
 ))
 
+_add(TableSpec(
+    "raw_material_receipts", "Deliveries of raw materials.",
+    (
+        _id("The delivery."),
+        Column("raw_material_id", T.LongType(), description="The material delivered."),
+        Column("quantity", T.IntegerType(), description="Units delivered, above zero."),
+        Column("received_at", T.TimestampType(), description="When the delivery arrived (UTC)."),
+    ),
+    primary_key=("id",), row_key="id", foreign_keys=(ForeignKey("raw_material_id", "raw_materials"),), stored=False,
+))
+
+_add(TableSpec(
+    "client_warehouses", "The warehouse that serves each client.",
+    (
+        Column("client_id", T.LongType(), description="The client account."),
+        Column("storage_field_id", T.LongType(), description="The warehouse."),
+        Column("assigned_at", T.TimestampType(), description="Since when it serves the client (UTC)."),
+    ),
+    primary_key=("client_id",), row_key="client_id", stored=False,
+    foreign_keys=(ForeignKey("client_id", "client_accounts"), ForeignKey("storage_field_id", "storage_fields")),
+))
+
 # The eleven stored tables, in dependency order (parents before children).
 STORED_TABLES: tuple[str, ...] = (
     "storage_fields", "raw_materials", "products", "product_configurations",
