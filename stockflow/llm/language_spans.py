@@ -102,7 +102,7 @@ def learn(docs: DataFrame, key: str = "doc_id", text_col: str = "text", lang_col
           rows: int = TRAINING_ROWS) -> Model:
     """Count byte groups and scripts of each language over about ``rows`` labelled texts.
 
-    Rows without a text or language are left out; at least one must remain.
+    Rows without a text or language are left out; where none remains, no language is known.
     The driver gets one count for each language and group, whatever the
     number of texts.
     """
@@ -130,7 +130,7 @@ def learn(docs: DataFrame, key: str = "doc_id", text_col: str = "text", lang_col
               .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
     if not languages:
-        raise ValueError("no text with a language to learn from")
+        return Model([], np.zeros((0, GROUPS + 1), np.float32), np.zeros(0, np.uint32))
     table = np.zeros((len(languages), GROUPS + 1 + len(SCRIPTS)))
     table[counts["lang"].map(languages.index), counts["feature"]] = counts["n"]
     seen, scripts = table[:, :GROUPS] + 0.05, table[:, GROUPS + 1:]
@@ -179,8 +179,12 @@ def detector(model: Model, switch: float = SWITCH):
     their share of all letters, and ``spans`` the runs of one language, from
     the first character of their first word to the last of their last.  A null
     text or one without a letter has language "und", score 0 and no spans.
-    Letters of scripts that no learned language uses count for none.
+    Letters of scripts that no learned language uses count for none.  A model
+    without languages finds every text undetermined.
     """
+    if not model.languages:
+        spans = F.array().cast("array<struct<start: bigint, end: bigint, lang: string>>")
+        return lambda text: F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), spans.alias("spans"))
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])
     names = pa.array(model.languages)
     n_langs = len(model.languages)

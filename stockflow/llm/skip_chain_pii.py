@@ -84,7 +84,7 @@ def pattern_spans(text: str) -> list[Span]:
     """Full e-mail, IP, card and phone spans in code points, by kind and start."""
     found = list(_emails(text))
     for m in _IP.finditer(text):
-        if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split(".")):
+        if all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in m[0].split("."))):
             found.append((1, *m.span()))
     for m in _CARD.finditer(text):
         digits = _NOT_DIGITS.sub("", m[0])

@@ -3,7 +3,7 @@
 Every block of text passes points for its length and commas to the elements
 around it, less to farther ones, and an element's points are discounted by the
 share of its text that lies in links.  The best element is the article; its
-siblings are kept where they score well too or are headings.  Menus, notices, forms,
+siblings are kept unless links make up much of them.  Menus, notices, forms,
 adverts, comments and similar parts count for nothing and are left out, unless
 such a name or form stands around nearly all of the page or its main article.
 """
@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -37,9 +38,13 @@ _HEADINGS = frozenset("h1 h2 h3".split())
 _BESIDE = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
     share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# Of these, names that page builders also give to parts of an article.
+_BUILDERS = frozenset("banner social widget".split())
 
 #: A part named as beside the article is not when it holds this share of the page's text without links.
 _NEARLY_ALL = 0.8
+#: A part with a builder's name belongs to the article from this many characters without links on.
+_PARAGRAPH = 80
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -53,6 +58,10 @@ class Element:
     dropped: bool
     beside: bool = False
     within: bool = False
+    #: Whether the name that makes it ``beside`` is only a builder's.
+    built: bool = False
+    #: The element itself or one around it is an article.
+    inside: bool = False
     points: float = 0.0
     chars: int = 0
     linked: int = 0
@@ -85,29 +94,34 @@ class _Page:
             self.pieces = []
 
 
-def _beside(attributes: str) -> bool:
+def _beside(attributes: str) -> set[str]:
+    """The names of an element that mark a part beside the article."""
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return bool(names) and not _BESIDE.isdisjoint(_WORDS.findall(names))
+    return _BESIDE.intersection(_WORDS.findall(names)) if names else set()
 
 
 def parse(page: str) -> list[Block]:
     """Text blocks of a page in order, without parts that never hold an article; open elements end where others begin."""
     root = Element("", None, False)
     stack, out, links, at = [root], _Page(), 0, 0
-
-    def owner() -> Element:
-        return next(e for e in reversed(stack) if e.tag not in _INLINE)
+    owners = [root]  # the open elements that are not inline
+    opened: Counter[str] = Counter()
+    last_end = page.rfind(">")
 
     def close(upto: int) -> None:
         nonlocal links
-        if any(e.tag not in _INLINE for e in stack[upto:]):
-            out.end(owner())
-        links -= sum(e.tag == "a" for e in stack[upto:])
+        gone = stack[upto:]
+        if any(e.tag not in _INLINE for e in gone):
+            out.end(owners[-1])
+            del owners[len(owners) - sum(e.tag not in _INLINE for e in gone):]
+        links -= sum(e.tag == "a" for e in gone)
+        opened.subtract(e.tag for e in gone)
         del stack[upto:]
 
     while True:
-        m = _TAG.search(page, at)
-        text = page[at:m.start() if m else len(page)]
+        # Behind the last ">" no tag can end: what is left is text, up to a comment without an end.
+        m = _TAG.search(page, at) if at <= last_end else None
+        text = page[at:m.start()] if m else re.split("<[!?]", page[at:], maxsplit=1)[0]
         if text and not stack[-1].dropped:
             out.pieces.append((text, links > 0))
         if not m:
@@ -117,7 +131,7 @@ def parse(page: str) -> list[Block]:
             continue
         tag = m[2].lower()
         if m[1]:
-            for k in range(len(stack) - 1, 0, -1):
+            for k in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[k].tag == tag:
                     close(k)
                     break
@@ -128,10 +142,10 @@ def parse(page: str) -> list[Block]:
             if tag == "br":
                 out.pieces.append((" ", False))
             elif tag == "hr":
-                out.end(owner())
+                out.end(owners[-1])
             continue
         ends = _CLOSES.get(tag) or ({"p"} if tag in _ENDS_PARAGRAPH else ())
-        for k in range(len(stack) - 1, 0, -1) if ends else ():
+        for k in range(len(stack) - 1, 0, -1) if any(opened[e] for e in ends) else ():
             if stack[k].tag in ends:
                 close(k)
                 if tag not in ("tr", "td", "th"):
@@ -139,44 +153,64 @@ def parse(page: str) -> list[Block]:
             elif stack[k].tag in _SCOPE.get(tag, ("table", "td", "th", "button")):
                 break
         if tag not in _INLINE:
-            out.end(owner())
-        inside = any(e.tag in ("article", "main") for e in stack)
-        beside = tag == "form" or tag not in ("html", "body", "article", "main") and _beside(m[3])
-        dropped = (stack[-1].dropped or tag in _DROPPED or (tag == "header" and not inside)
+            out.end(owners[-1])
+        names = set() if tag in ("html", "body", "article", "main") else _beside(m[3])
+        beside = tag == "form" or bool(names)
+        dropped = (stack[-1].dropped or tag in _DROPPED or (tag == "header" and not stack[-1].inside)
                    or beside and tag in _INLINE)
         if tag in _RAW:
             close_tag = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = close_tag.end() if close_tag else len(page)
             continue
-        stack.append(Element(tag, stack[-1], dropped, beside, beside or stack[-1].within))
+        stack.append(Element(tag, stack[-1], dropped, beside, beside or stack[-1].within,
+                             tag != "form" and bool(names) and names <= _BUILDERS,
+                             stack[-1].inside or tag in ("article", "main")))
+        opened[tag] += 1
+        if tag not in _INLINE:
+            owners.append(stack[-1])
         links += tag == "a"
-    out.end(owner())
+    out.end(owners[-1])
     return out.blocks
 
 
-def _around(element: Element | None) -> Iterator[Element]:
-    """The element and all that hold it."""
-    while element is not None:
-        yield element
-        element = element.parent
+def _upwards(blocks: list[Block]) -> list[Element]:
+    """All elements around the blocks, each before its parent."""
+    seen: set[int] = set()
+    chains = []
+    for b in blocks:
+        e, chain = b.owner, []
+        while e is not None and id(e) not in seen:
+            seen.add(id(e))
+            chain.append(e)
+            e = e.parent
+        chains.append(chain)
+    # A chain ends below an element of an earlier one, so later chains come first.
+    return [e for chain in reversed(chains) for e in chain]
 
 
 def _without_beside(blocks: list[Block]) -> list[Block]:
     """Blocks outside the parts beside the article; a part around the article itself is none."""
     if not any(b.owner.within for b in blocks):
         return blocks
-    held: dict[int, int] = {}
-    articles: dict[int, Element] = {}
+    elements = _upwards(blocks)
+    held = dict.fromkeys(map(id, elements), 0)
     for b in blocks:
-        for e in _around(b.owner):
-            held[id(e)] = held.get(id(e), 0) + len(b.text) - b.linked
-            if e.tag in ("article", "main"):
-                articles[id(e)] = e
-    total = sum(len(b.text) - b.linked for b in blocks)
-    wraps = {id(e) for k, a in articles.items() if 2 * held[k] > total for e in _around(a)}
-    wraps |= {k for k, n in held.items() if n > _NEARLY_ALL * total}
-    return [b for b in blocks if not b.owner.within
-            or all(id(e) in wraps for e in _around(b.owner) if e.beside)]
+        held[id(b.owner)] += len(b.text) - b.linked
+    total = sum(held.values())
+    article = set()  # elements that hold an article with most of the text, and that article
+    for e in elements:
+        if e.tag in ("article", "main") and 2 * held[id(e)] > total:
+            article.add(id(e))
+        if e.parent is not None:
+            held[id(e.parent)] += held[id(e)]
+            if id(e) in article:
+                article.add(id(e.parent))
+    good = {}
+    for e in reversed(elements):
+        n = held[id(e)]
+        own = not e.beside or id(e) in article or n > _NEARLY_ALL * total or e.built and n >= _PARAGRAPH
+        good[id(e)] = own and (e.parent is None or good[id(e.parent)])
+    return [b for b in blocks if good[id(b.owner)]]
 
 
 def main_text(page: str | None) -> str:
@@ -186,36 +220,47 @@ def main_text(page: str | None) -> str:
     for b in blocks:
         points = 1 + b.text.count(",") + min(len(b.text) / 100, 3)
         around = b.owner.parent if b.owner.tag in ("p", "pre", "li", "td", "blockquote", *_HEADINGS) else b.owner
-        distance = 1
-        while around is not None:
-            around.points += points / distance
-            around.chars += len(b.text)
-            around.linked += b.linked
+        if around is None:
+            continue
+        around.points += points
+        around.chars += len(b.text)
+        around.linked += b.linked
+        while around is not None and id(around) not in scored:
             scored[id(around)] = around
-            around, distance = around.parent, 2 * distance
+            around = around.parent
     if not scored:
         return " ".join(b.text for b in blocks)
+    elements = [e for e in _upwards(blocks) if id(e) in scored]
+    for e in elements:  # half of the points goes on to the next element around
+        if e.parent is not None:
+            e.parent.points += e.points / 2
+            e.parent.chars += e.chars
+            e.parent.linked += e.linked
     best = max(scored.values(), key=Element.score)
     up = best
     while up is not None and up.tag != "article":
         up = up.parent
     best = up or best
     least = max(10.0, best.score() / 5)
-
-    def kept(b: Block) -> bool:
-        e = b.owner
-        while e is not None:
-            if e is best:
-                return True
-            if e.parent is best.parent and best.tag != "article":
-                return e.score() >= least or e.tag in _HEADINGS or (
-                    e.tag == "p" and len(b.text) > 80 and b.linked < len(b.text) / 4)
-            if e.parent is best.parent and e.tag == "article":
-                return e.score() >= least
-            e = e.parent
-        return False
-
-    return " ".join(b.text for b in blocks if kept(b))
+    elements, kept = _upwards(blocks), {}
+    size = {id(e): np.zeros(2) for e in elements}  # all text and that in links
+    for b in blocks:
+        size[id(b.owner)] += len(b.text), b.linked
+    for e in elements:
+        if e.parent is not None:
+            size[id(e.parent)] += size[id(e)]
+    for e in reversed(elements):
+        if e is best:
+            kept[id(e)] = True
+        elif e.parent is best.parent and e.tag == "article":
+            kept[id(e)] = e.score() >= least
+        elif e.parent is best.parent and best.tag != "article":
+            # A part beside the best one belongs to the text unless links make up much of it.
+            chars, linked = size[id(e)]
+            kept[id(e)] = 4 * linked <= chars
+        else:
+            kept[id(e)] = e.parent is not None and kept[id(e.parent)]
+    return " ".join(b.text for b in blocks if kept[id(b.owner)])
 
 
 @F.arrow_udf(StringType())

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -220,3 +221,40 @@ def test_article_text(page, text):
 def test_article_column(spark):
     pages = spark.createDataFrame([("<p>Hello",), (None,)], "html string")
     assert [x[0] for x in pages.select(extract_text("html")).collect()] == ["Hello", ""]
+
+
+def test_pages_of_builders_and_short_parts_keep_their_text():
+    built = "".join(f'<div class="elementor-widget"><p>Paragraph {k} of the article, which says something of note, at some length, '
+                    "for its readers.</p></div>" for k in range(6))
+    assert main_text(f"<body>{built}<nav>Menu</nav></body>").count("Paragraph") == 6
+    long = "<p>A long paragraph, with commas, and words enough to score well, goes on and on here.</p>" * 8
+    text = main_text(f"<body><div><section>{long}</section><section>Short remark.</section>"
+                     '<section><a href="x">One</a> <a href="y">Two</a></section></div></body>')
+    assert text.endswith("here. Short remark.")
+
+
+@pytest.mark.parametrize("part", ["<div>x", '<a title="x', '<a title="x">', "</b><i>", "<li>x", "<!-- ", "<p class='widget'>x"])
+def test_time_grows_in_proportion_to_the_page(part):
+    def seconds(n):
+        start = time.process_time()
+        main_text(part * n)
+        return time.process_time() - start
+
+    assert seconds(40_000) < 12 * max(seconds(10_000), 0.02)
+
+
+def test_very_deep_pages():
+    assert main_text("<div>" * 5000 + "<p>Deep text." + "</div>" * 5000) == "Deep text."
+
+
+def test_addresses_with_very_long_parts():
+    zeros = "1.2.3." + "0" * 5000
+    assert skip_chain_pii.pattern_spans(zeros) == [(1, 0, len(zeros))]
+    assert skip_chain_pii.pattern_spans("1.2.3.4567") == []
+
+
+def test_languages_without_labelled_texts(spark):
+    docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        found = rows.select(language_spans.detector(language_spans.learn(rows))("text").alias("f")).select("f.*").collect()
+        assert [(x.lang, x.score, x.spans) for x in found] == [("und", 0.0, [])] * rows.count()
