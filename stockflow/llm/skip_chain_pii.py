@@ -111,8 +111,8 @@ def _shape(token: str) -> str:
     """Classes of characters with capped run lengths; tells a valid card number."""
     digits = _NOT_DIGITS.sub("", token)
     token = token.strip(_AROUND)
-    runs = re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 20)}>", re.sub(r"[^\W\d_]+", "a", token[:60]))
-    return runs[:40] + ("*" if 13 <= len(digits) <= 19 and luhn(digits) else "")
+    runs = re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 20)}>", re.sub(r"[^\W\d_]+", "a", token))
+    return (runs if len(runs) <= 40 else "long") + ("*" if 13 <= len(digits) <= 19 and luhn(digits) else "")
 
 
 def _similar(token: str) -> list[str]:
@@ -247,8 +247,6 @@ def _field_spans(field: Field, texts: list[str], spans: list[list[Span]]) -> lis
     every = [tokenize(t, s) for t, s in zip(texts, spans)]
     first_hub = sum(len(t.span) for t in every)
     for k, t in enumerate(every):
-        if not any(t.label):  # nothing in the document could spread
-            continue
         same: dict[str, int] = {}
         known = _known(t)
         for i, (shape, label, similar) in enumerate(zip(t.shape, t.label, t.similar)):
