@@ -46,6 +46,8 @@ MISS = 1e-6
 BLOCK = 1024
 #: Rows of a block that are compared at a time.
 STRIP = 128
+#: Places of the bitmap that spares texts a shuffle; 2 MB.
+PLACES = 1 << 24
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = (_RANDOM.integers(0, 2**31, SIZE) * 2 + 1).astype(np.uint32)[:, None]
@@ -175,6 +177,27 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, shingles array<long>")
 
 
+def _among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``wanted``.
+
+    A bitmap of hashed ids, of fixed size, drops most other rows before the join,
+    which would have to shuffle their texts.  The more ids are wanted, the fewer it drops.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(PLACES))
+    bit = F.pow(F.lit(2), place % 32).cast("long")
+    marks = wanted.select(F.floor(place / 32).alias("word"), bit.alias("bit")) \
+        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bitmap = np.zeros(PLACES // 32, dtype=np.uint32)
+    bitmap[marks["word"]] = marks["bits"].astype(np.uint32)
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((bitmap[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1)
+
+    return docs.where("id IS NOT NULL").where(marked(place)).join(wanted, "id", "left_semi")
+
+
 def _named(df: DataFrame, name: str, *columns: str) -> DataFrame:
     """``id`` and ``columns`` of ``df`` as name, name_column ..."""
     return df.select(F.col("id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
@@ -299,7 +322,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near_hub = max(0.0, 2 * percent / 100 - 1)
     near = materialize(likely(members.select("x", "hub").distinct(), near_hub), f"{folder}/near")
     wanted = near.select(F.col("x").alias("id")).union(near.select("hub")).distinct()
-    sets = materialize(_sets(docs.join(wanted, "id", "left_semi"), words), f"{folder}/sets")
+    sets = materialize(_sets(_among(docs, wanted), words), f"{folder}/sets")
 
     def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         both = (pairs.join(_named(sets, "x", "shingles"), "x")
@@ -318,7 +341,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     apart = materialize(_apart(members, stars, component, light, percent / 100), f"{folder}/apart")
     if not apart.isEmpty():
         ids = apart.select(F.col("x").alias("id")).union(apart.select("hub")).distinct()
-        rest = materialize(_sets(docs.join(ids, "id", "left_semi"), words), f"{folder}/apart-sets")
+        rest = materialize(_sets(_among(docs, ids), words), f"{folder}/apart-sets")
         more = more.union(measured(apart, rest).where("linked").select("x", "hub"))
     more = materialize(more, f"{folder}/more")
     if not more.isEmpty():
