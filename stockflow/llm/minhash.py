@@ -161,11 +161,22 @@ def plausible(similarity: float):
     return compare
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """(id, shingles) from (id, text)."""
+def _sets(docs: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
+    """(id, shingles) from (id, text), for the ids ``wanted`` and a few others.
+
+    Tasks tell wanted texts by a bitmap of hashed ids, of fixed size, so that no text is
+    shuffled.  The more ids are wanted, the more others stay.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(PLACES))
+    marks = (wanted.select(F.floor(place / 32).alias("word"), F.pow(F.lit(2), place % 32).cast("long").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+    bitmap = np.zeros(PLACES // 32, dtype=np.uint32)
+    bitmap[marks["word"]] = marks["bits"].astype(np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = batch["place"].to_numpy()
+            batch = batch.filter(pa.array((bitmap[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1))
             at = 0
             for block in blocks(batch.column("text")):
                 own = [x.view(np.int64) for x in shingle_sets(block, words)]
@@ -174,28 +185,8 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
                     ["id", "shingles"])
                 at += len(own)
 
-    return docs.mapInArrow(run, "id long, shingles array<long>")
-
-
-def _among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``wanted``.
-
-    A bitmap of hashed ids, of fixed size, drops most other rows before the join,
-    which would have to shuffle their texts.  The more ids are wanted, the fewer it drops.
-    """
-    place = F.pmod(F.xxhash64("id"), F.lit(PLACES))
-    bit = F.pow(F.lit(2), place % 32).cast("long")
-    marks = wanted.select(F.floor(place / 32).alias("word"), bit.alias("bit")) \
-        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    bitmap = np.zeros(PLACES // 32, dtype=np.uint32)
-    bitmap[marks["word"]] = marks["bits"].astype(np.uint32)
-
-    @F.pandas_udf("boolean")
-    def marked(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((bitmap[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1)
-
-    return docs.where("id IS NOT NULL").where(marked(place)).join(wanted, "id", "left_semi")
+    return (docs.where("id IS NOT NULL").select("id", "text", place.alias("place"))
+            .mapInArrow(run, "id long, shingles array<long>"))
 
 
 def _named(df: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -322,7 +313,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near_hub = max(0.0, 2 * percent / 100 - 1)
     near = materialize(likely(members.select("x", "hub").distinct(), near_hub), f"{folder}/near")
     wanted = near.select(F.col("x").alias("id")).union(near.select("hub")).distinct()
-    sets = materialize(_sets(_among(docs, wanted), words), f"{folder}/sets")
+    sets = materialize(_sets(docs, words, wanted), f"{folder}/sets")
 
     def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         both = (pairs.join(_named(sets, "x", "shingles"), "x")
@@ -341,7 +332,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     apart = materialize(_apart(members, stars, component, light, percent / 100), f"{folder}/apart")
     if not apart.isEmpty():
         ids = apart.select(F.col("x").alias("id")).union(apart.select("hub")).distinct()
-        rest = materialize(_sets(_among(docs, ids), words), f"{folder}/apart-sets")
+        rest = materialize(_sets(docs, words, ids), f"{folder}/apart-sets")
         more = more.union(measured(apart, rest).where("linked").select("x", "hub"))
     more = materialize(more, f"{folder}/more")
     if not more.isEmpty():
