@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from stockflow.llm import ball_tree_search, jobs, license_rules, token_alignment
+from stockflow.llm import ball_tree_search, jobs, license_rules
 from stockflow.llm.pair_index_bpe import _byte_characters
 from stockflow.llm.tokens import tokenizer_model, tokenizer_text
 from tests.conftest import data_dir
@@ -81,8 +81,7 @@ def test_ball_tree_bounds_hold_and_prune():
     assert (leaves < np.sort(score)[-10]).mean() > 0.5  # most leaves are never opened
 
 
-def test_tokens_align_as_their_byte_ranges_overlap(spark, tmp_path, monkeypatch):
-    # Functions leave for the workers by reference, so small blocks are checked without Spark below.
+def test_tokens_align_as_their_byte_ranges_overlap(spark, tmp_path):
     docs = [t and t[:400] for t in corpus(3, 60)]
     path = folder(spark, tmp_path, documents=("doc_id", docs))
     a_file, b_file = tokenizer_text("byte_bpe_50k.json"), tokenizer_model("piece_bpe_32k.model")

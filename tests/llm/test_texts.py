@@ -1,7 +1,5 @@
 """Operators on texts, against plain versions of what they compute. All texts are made up for the tests."""
 
-import hashlib
-import os
 import random
 import re
 import time
