@@ -71,10 +71,6 @@ def line_value(price: str | Column, quantity: str | Column) -> Column:
     return (col(price) * col(quantity)).cast(MONEY_SUM)
 
 
-def money(c: str | Column) -> Column:
-    return col(c).cast(MONEY)
-
-
 def money_sum(c: str | Column) -> Column:
     return F.sum(col(c)).cast(MONEY_SUM)
 

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockflow.schema import spec
 from stockflow.session import use_utc
@@ -62,11 +61,3 @@ class UpsertTable:
         new.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append") \
             .parquet(f"{self.root}/_commits")
-
-
-def null_safe_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``df`` restricted to rows whose keys are all present."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return df.where(cond)

@@ -1,6 +1,5 @@
 """Ordered reservations, production releases and published versions against plain loops."""
 
-import datetime as dt
 import decimal
 import random
 
