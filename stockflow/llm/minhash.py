@@ -10,11 +10,10 @@
    ``MISS``.  Survivors are confirmed on their full sets.
 4. A member that its hub rejected may still link to another member.  How many
    of its shingles any other member has bounds every such similarity from
-   above, which proves most of them alone; only pairs that the bound allows are
-   compared, again by signature and then in full.
-5. Members of a bucket that are far from its hub meet each other and those
-   that are near it but not linked.  They are compared by signature in blocks,
-   so that a large bucket is shared among tasks.
+   above, which proves most of them alone.
+5. What the bound allows, and members of a bucket that are far from its hub, is
+   compared in blocks, first by signature and then in full, so that a large
+   bucket is shared among tasks.  Only components that a link joins leave them.
 6. Confirmed links form components.
 
 Two texts of similarity 0.8 share no band with a chance of 3 in a million.
@@ -42,8 +41,10 @@ ROWS, BANDS = 5, 32
 SIZE = ROWS * BANDS
 BATCH = 32
 MISS = 1e-6
-#: A larger bucket of members far from their hub is dealt into blocks of about as many.
+#: A larger bucket of members that its hub rejected is dealt into blocks of about as many.
 BLOCK = 1024
+#: Likewise, shingles of a block's members together.
+BLOCK_SHINGLES = 1 << 22
 #: Rows of a block that are compared at a time.
 STRIP = 128
 #: Places of the bitmap that spares texts a shuffle; 2 MB.
@@ -206,79 +207,120 @@ def _hubs(classes: DataFrame, folder: str) -> DataFrame:
     return rows.join(hubs, "bucket").where("id != hub").select("bucket", F.col("id").alias("x"), "hub")
 
 
-def _unproven(stars: DataFrame, component: DataFrame, ratio: Fraction) -> DataFrame:
-    """(x, y): members of one hub in different components that may yet be similar.
+def _near_rows(stars: DataFrame, labels: DataFrame, ratio: Fraction) -> DataFrame:
+    """(bucket, x, n, most, label): members near one hub that may yet be similar to others near it.
 
     For a similarity of s, x and y must share s / (1 + s) of their summed
     sizes, and x shares at most ``common`` shingles with anything but itself.
+    That bounds the size of y by ``most``.  The hub's id stands for the bucket.
     """
     alone = (stars.select("hub", "x", F.explode("extra").alias("shingle"))
              .groupBy("hub", "shingle").agg(F.count("*").alias("n"), F.min("x").alias("x"))
              .where("n = 1").groupBy("hub", "x").agg(F.count("*").alias("own")))
     top, bottom = (ratio + 1).numerator, ratio.numerator
-    group = stars.groupBy("hub").agg(F.min("x_n").alias("least"))
-    labels = component.select(F.col("id").alias("x"), F.col("component_id").alias("label"))
-    hubs = component.select(F.col("id").alias("hub"), F.col("component_id").alias("hub_label"))
-    rows = (stars.join(alone, ["hub", "x"], "left").join(group, "hub")
-            .withColumn("common", F.col("x_n") - F.coalesce("own", F.lit(0)))
-            .withColumn("most", F.floor(F.col("common") * top / bottom + 1e-6) - F.col("x_n"))
-            .where("most >= least")
-            .join(labels, "x", "left").join(hubs, "hub", "left")
-            .select("hub", "x", F.col("x_n").alias("n"), "most",
-                    F.coalesce("label", "x").alias("label"),
-                    F.coalesce("hub_label", "hub").alias("hub_label")))
-    rest = rows.where("label != hub_label").alias("a")
-    return (rest.join(rows.alias("b"), F.expr(
-        "a.hub = b.hub AND a.label != b.label AND a.n <= b.most AND b.n <= a.most"
-        " AND (b.label = b.hub_label OR a.x < b.x)"))
-        .select(F.col("a.x").alias("x"), F.col("b.x").alias("hub")).distinct())
-
-
-def _apart(members: DataFrame, stars: DataFrame, component: DataFrame, light: DataFrame,
-           similarity: float) -> DataFrame:
-    """(x, hub): plausible pairs of one bucket in different components, of which its hub rejected one or both.
-
-    A member linked to the hub is too far from all that the hub rejected, and
-    two members near the hub are left to ``_unproven``.
+    common = F.col("x_n") - F.coalesce("own", F.lit(0))
+    return (stars.join(alone, ["hub", "x"], "left").join(labels, "x", "left")
+            .select(F.col("hub").alias("bucket"), "x", F.col("x_n").cast("long").alias("n"),
+                    (F.floor(common * top / bottom + 1e-6) - F.col("x_n")).cast("long").alias("most"),
+                    F.coalesce("label", "x").alias("label")))
+
+
+def _far_rows(members: DataFrame, stars: DataFrame, labels: DataFrame) -> DataFrame:
+    """The same columns for members that are far from their bucket's hub, and those near it but not linked.
+
+    A member linked to the hub is too far from all that are far from it.  The
+    sizes are such that two members near the hub, which ``_near_rows`` covers,
+    rule each other out, and all other pairs do not.
     """
-    least = least_matches(similarity)
-    labels = component.select(F.col("id").alias("x"), F.col("component_id").alias("label"))
-    rest = (members.join(stars.select("x", "hub", "linked"), ["x", "hub"], "left")
+    far = F.col("linked").isNull()
+    return (members.join(stars.select("x", "hub", "linked"), ["x", "hub"], "left")
             .where("linked IS NULL OR NOT linked").join(labels, "x", "left")
-            .select("bucket", "x", F.col("linked").isNull().alias("far"), F.coalesce("label", "x").alias("label")))
-    open_ = (rest.groupBy("bucket").agg(F.count("*").alias("n"), F.max("far").alias("any_far"),
-                                        F.min("label").alias("low"), F.max("label").alias("high"))
-             .where("any_far AND low != high").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    dealt = (rest.join(open_, "bucket")
-             .withColumn("block", F.pmod(F.xxhash64("x"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("x", "far", "label", "block", (F.col("block") == F.col("other")).alias("one"),
-                     F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
-             .join(_named(light, "x", "signature"), "x")
-             .repartition("task").sortWithinPartitions("task"))
+            .select("bucket", "x", F.when(far, 0).otherwise(1).cast("long").alias("n"),
+                    F.when(far, 2**62).otherwise(0).cast("long").alias("most"),
+                    F.coalesce("label", "x").alias("label")))
+
+
+def _dealt(rows: DataFrame, light: DataFrame) -> DataFrame:
+    """Members of each bucket that is not settled, once for every pair of blocks (a ``task``) they take part in."""
+    rows = rows.join(_named(light, "x", "n_shingles"), "x")
+    open_ = (rows.groupBy("bucket").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("x_n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
+        F.min("n").alias("small"), F.max("most").alias("large"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("small <= large AND low != high").select("bucket", "blocks", "small"))
+    return (rows.join(open_, "bucket").where("most >= small")
+            .withColumn("block", F.pmod(F.xxhash64("x"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("x", "n", "most", "label", "block", (F.col("block") == F.col("other")).alias("one"),
+                    F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
+            .join(_named(light, "x", "signature"), "x"))
+
+
+def _meetings(rows: pa.Table, least: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers (a, b) of a task's plausible pairs: other labels, and neither larger than the other's ``most``."""
+    n, most, label, block = (rows[c].to_numpy() for c in ("n", "most", "label", "block"))
+    own = _matrix(rows["x_signature"].to_pylist())
+    heads = np.ascontiguousarray(own[:, :BATCH].T)
+    for start in range(0, len(n), STRIP):
+        part = slice(start, start + STRIP)
+        meet = label[part, None] != label[start:]
+        meet &= (n[part, None] <= most[start:]) & (n[start:] <= most[part, None])
+        if not rows["one"][0].as_py():
+            meet &= block[part, None] != block[start:]
+        if not meet.any():
+            continue
+        equal = np.zeros(meet.shape, dtype=np.uint8)
+        for column in heads:
+            equal += column[part, None] == column[start:]
+        a, b = np.nonzero(np.triu(meet & (equal >= least[1])))
+        alive = _alive(own[start:], own[start:], a, b, least)
+        yield a[alive] + start, b[alive] + start
+
+
+def _plausible_rows(dealt: DataFrame, similarity: float) -> DataFrame:
+    """The rows that are in a plausible pair of their task."""
+    least = least_matches(similarity)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches, "task"):
+            some = np.zeros(len(rows), dtype=bool)
+            for a, b in _meetings(rows, least):
+                some[a] = some[b] = True
+            yield from pa.table(rows).filter(pa.array(some)).to_batches()
+
+    return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(run, dealt.schema)
+
+
+def _joined_labels(rows: DataFrame, similarity: float, percent: int) -> DataFrame:
+    """(x, hub): pairs of labels with a link between their members, from rows with their ``x_shingles``.
+
+    Pairs are compared in full inside the tasks, and each leaves one row for two labels it joins.
+    """
+    least = least_matches(similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs(batches, "task"):
-            ids, label, block = (rows[c].to_numpy() for c in ("x", "label", "block"))
-            far, own = rows["far"].to_numpy(), _matrix(rows["x_signature"].to_pylist())
-            heads = np.ascontiguousarray(own[:, :BATCH].T)
-            for start in range(0, len(ids), STRIP):
-                part = slice(start, start + STRIP)
-                meet = (label[part, None] != label[start:]) & (far[part, None] | far[start:])
-                if not rows["one"][0].as_py():
-                    meet &= block[part, None] != block[start:]
-                if not meet.any():
-                    continue
-                equal = np.zeros(meet.shape, dtype=np.uint8)
-                for column in heads:
-                    equal += column[part, None] == column[start:]
-                a, b = np.nonzero(np.triu(meet & (equal >= least[1])))
-                alive = _alive(own[start:], own[start:], a, b, least)
-                a, b = ids[start:][a[alive]], ids[start:][b[alive]]
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    return (dealt.mapInArrow(run, "a long, b long")
-            .select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("hub")).distinct())
+            label, sets = rows["label"].to_numpy(), [x.values.to_numpy().view(np.uint64) for x in rows["x_shingles"]]
+            size = np.array([len(x) for x in sets])
+            joined = set()
+            for a, b in _meetings(rows, least):
+                for one, others in zip(*_grouped(a, b)):
+                    own = sets[one]
+                    at = np.concatenate([sets[k] for k in others])
+                    place = np.minimum(np.searchsorted(own, at), len(own) - 1)
+                    shared = np.add.reduceat(own[place] == at, np.cumsum(size[others]) - size[others], dtype=np.int64)
+                    linked = 100 * shared >= percent * (size[one] + size[others] - shared)
+                    joined.update((int(label[one]), k) for k in label[others[linked]].tolist())
+            pairs = list(joined)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["x", "hub"])
+
+    return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, "x long, hub long").distinct()
+
+
+def _grouped(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
+    """Distinct values of the ascending ``a``, and for each its part of ``b``."""
+    values, first = np.unique(a, return_index=True)
+    return values.tolist(), np.split(b, first[1:]) if len(a) else []
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -301,7 +343,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = every.where("digest IS NOT NULL AND id IS NOT NULL")
     first = known.groupBy("digest").agg(F.min("id").alias("first"))
     classes = known.join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-    light = classes.select("id", "signature")
+    light = classes.select("id", "n_shingles", "signature")
 
     def likely(pairs: DataFrame, similarity: float) -> DataFrame:
         return (pairs.join(_named(light, "x", "signature"), "x")
@@ -327,15 +369,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = materialize(measured(near, sets), f"{folder}/stars")
     links = stars.where("linked").select("x", "hub")
     component = materialize(connected_components(links, f"{folder}/first"), f"{folder}/component")
-    more = likely(_unproven(stars, component, Fraction(percent, 100)), percent / 100)
-    more = measured(more, sets).where("linked").select("x", "hub")
-    apart = materialize(_apart(members, stars, component, light, percent / 100), f"{folder}/apart")
-    if not apart.isEmpty():
-        ids = apart.select(F.col("x").alias("id")).union(apart.select("hub")).distinct()
-        rest = materialize(_sets(docs, words, ids), f"{folder}/apart-sets")
-        more = more.union(measured(apart, rest).where("linked").select("x", "hub"))
-    more = materialize(more, f"{folder}/more")
-    if not more.isEmpty():
+    labels = component.select(F.col("id").alias("x"), F.col("component_id").alias("label"))
+    rows = _near_rows(stars, labels, Fraction(percent, 100)).unionByName(_far_rows(members, stars, labels))
+    rejected = materialize(_plausible_rows(_dealt(materialize(rows, f"{folder}/rejected"), light), percent / 100),
+                           f"{folder}/plausible")
+    if not rejected.isEmpty():
+        rest = materialize(_sets(docs, words, rejected.select(F.col("x").alias("id")).distinct()),
+                           f"{folder}/plausible-sets")
+        more = materialize(_joined_labels(rejected.join(_named(rest, "x", "shingles"), "x"), percent / 100, percent),
+                           f"{folder}/more")
         component = connected_components(
             more.union(component.select("id", "component_id")), f"{folder}/second")
     classes = (first.join(component.withColumnRenamed("id", "first"), "first", "left")
