@@ -14,7 +14,6 @@ limit, is cut at powers of two, which need no padding.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.tokens import WordEncoder
-from stockflow.llm.words import portions
+from stockflow.llm.words import portions, spare_memory
 
 #: Pieces that wait for a place at a time.
 WAITING = 2048
@@ -32,12 +31,6 @@ PART_BYTES = 5_000_000
 END = 1
 
 
-@lru_cache(maxsize=2)
-def _encoder(content: str) -> WordEncoder:
-    """One for each worker process."""
-    return WordEncoder(content)
-
-
 #: example, start, length, loss-bearing tokens; all in tokens of the example
 Piece = tuple[int, int, int, int]
 
@@ -139,7 +132,7 @@ def pack(docs: DataFrame, content: str, id_col: str = "doc_id", text_col: str =
     loss_tokens = loss_tokens or tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = _encoder(content), Packer(tokens, segments, loss_tokens)
+        encoder, packer = WordEncoder(content), Packer(tokens, segments, loss_tokens)
         held: dict[int, list] = {}  # example: id, ids, tokens that have no place yet
         end = np.array([END], dtype="<u4").tobytes()
         number, sequence = 0, TaskContext.get().partitionId() << 33
@@ -176,8 +169,9 @@ def pack(docs: DataFrame, content: str, id_col: str = "doc_id", text_col: str =
                     held[number] = [own, whole, len(whole) // 4]
                     yield from placed(packer.add(number, len(whole) // 4, len(before) // 4))
                     number += 1
-        encoder.clear()  # the worker process goes on to other tasks
+        del encoder  # the worker process goes on to other tasks
         yield from placed(packer.finish())
+        spare_memory()
 
     return rows.mapInArrow(run, f"id {kind}, start long, length long, ids binary, loss_length long, "
                                 "doc_tokens long, sequence_id long, offset long").withColumnRenamed("id", id_col)

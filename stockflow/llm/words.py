@@ -9,6 +9,7 @@ memory of a task depends on its longest text and not on its number of rows.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -86,6 +87,14 @@ class Block:
         return mix(sums * _powers(_BASE_INVERSE, len(values))[self.starts])
 
 
+def spare_memory() -> None:
+    """Give unused memory back to the system: Spark keeps worker processes for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def portions(texts: pa.Array, size: int) -> Iterator[pa.Array]:
     """Runs of whole texts of at most ``size`` bytes, or a single longer text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -106,3 +115,5 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         bounds = np.frombuffer(part.buffers()[1], dtype=np.int64)[part.offset:part.offset + len(part) + 1]
         data = np.frombuffer(part.buffers()[2] or b"", dtype=np.uint8)[bounds[0]:bounds[-1]]
         yield Block(data, bounds - bounds[0])
+        del filled, part, data
+    spare_memory()
