@@ -5,8 +5,9 @@
   grouped sums.  Weeks without sales count as zero without being materialized:
   they add only to sums that are the same for every configuration.
 * ``predict_job_defects``: logistic regression (Spark MLlib) over job,
-  batch, warehouse and material features; finished jobs whose batch has a
-  defect record are the positives, and open jobs are scored.
+  batch, warehouse and material features, among them whether the batch was
+  defective before the job; finished jobs whose batch has a defect record from
+  their start on are the positives, and open jobs are scored.
 * ``segment_clients``: recency / frequency / value scores from distributed
   quantile sketches, mapped to named segments.
 """
@@ -17,7 +18,7 @@ import datetime as dt
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.expr import has_status, not_cancelled, whole_days
@@ -94,18 +95,20 @@ def forecast_configuration_demand(t: Tables, horizon: int = 4, half_life: float
 def job_features(t: Tables) -> DataFrame:
     """Per production job: status flags, size, batch, warehouse and material features.
 
-    ``label`` is 1.0 when the job's batch has a defect record (known for
-    finished jobs).  Configuration and warehouse defect rates are computed
-    over batches other than the job's own, so a job's label does not leak
-    into its features.
+    ``label`` is 1.0 when the job's batch has a defect record from the job's
+    start on (known for finished jobs), ``earlier_defect`` when it has one from
+    before.  Configuration and warehouse defect rates are computed over batches
+    other than the job's own, so a job's label does not leak into its features.
     """
     jobs = t["manufacturing_items"].select(
-        F.col("id").alias("job_id"), "product_item_id", "status", F.col("count").alias("units"))
+        F.col("id").alias("job_id"), "product_item_id", "status", F.col("count").alias("units"),
+        F.col("created_at").alias("started_at"))
     batches = t["product_items"].select(F.col("id").alias("product_item_id"),
                                         "configuration_id", "storage_field_id",
                                         F.col("stock").alias("batch_stock"))
     defective = (t["defected_products"].groupBy("product_item_id")
-                 .agg(F.lit(1.0).alias("has_defect")))
+                 .agg(F.lit(1.0).alias("has_defect"), F.min("created_at").alias("first_defect"),
+                      F.max("created_at").alias("last_defect")))
     b = batches.join(defective, "product_item_id", "left").fillna({"has_defect": 0.0})
 
     def rate(key: str, name: str) -> DataFrame:
@@ -122,24 +125,29 @@ def job_features(t: Tables) -> DataFrame:
          .join(rate("storage_field_id", "wh"), "storage_field_id", "left")
          .join(usage, "job_id", "left"))
     own = F.coalesce(F.col("has_defect"), F.lit(0.0))
-    # Leave-one-out rates with a weak prior of 0.1 (one pseudo batch).
-    cfg_rate = (F.coalesce(F.col("cfg_d"), F.lit(0.0)) - own + F.lit(0.1)) / (
-        F.coalesce(F.col("cfg_n"), F.lit(0)) - F.lit(1) + F.lit(1.0))
-    wh_rate = (F.coalesce(F.col("wh_d"), F.lit(0.0)) - own + F.lit(0.1)) / (
-        F.coalesce(F.col("wh_n"), F.lit(0)) - F.lit(1) + F.lit(1.0))
+
+    def rate_of_others(name: str) -> Column:
+        """Without the job's own batch, but with a pseudo batch of rate 0.1, so the divisor is never 0."""
+        defects = F.coalesce(F.col(f"{name}_d"), F.lit(0.0)) - own + F.lit(0.1)
+        return defects / F.greatest(F.coalesce(F.col(f"{name}_n"), F.lit(0)), F.lit(1))
+
+    def flag(condition: Column) -> Column:
+        return F.coalesce(condition.cast("double"), F.lit(0.0))
+
     return j.select(
-        "job_id", "status", own.alias("label"),
+        "job_id", "status", "started_at", flag(F.col("last_defect") >= F.col("started_at")).alias("label"),
+        flag(F.col("first_defect") < F.col("started_at")).alias("earlier_defect"),
         F.coalesce(F.col("units"), F.lit(0)).cast("double").alias("units"),
         F.coalesce(F.col("batch_stock"), F.lit(0)).cast("double").alias("batch_stock"),
-        F.greatest(cfg_rate, F.lit(0.0)).alias("config_defect_rate"),
-        F.greatest(wh_rate, F.lit(0.0)).alias("warehouse_defect_rate"),
+        F.greatest(rate_of_others("cfg"), F.lit(0.0)).alias("config_defect_rate"),
+        F.greatest(rate_of_others("wh"), F.lit(0.0)).alias("warehouse_defect_rate"),
         F.coalesce(F.col("materials"), F.lit(0)).cast("double").alias("materials"),
         F.coalesce(F.col("material_units"), F.lit(0.0)).alias("material_units"),
         F.col("configuration_id").isNull().cast("double").alias("batch_missing"))
 
 
-FEATURES = ["units", "batch_stock", "config_defect_rate", "warehouse_defect_rate", "materials",
-            "material_units", "batch_missing"]
+FEATURES = ["earlier_defect", "units", "batch_stock", "config_defect_rate", "warehouse_defect_rate",
+            "materials", "material_units", "batch_missing"]
 
 
 def train_defect_model(features: DataFrame):
@@ -157,7 +165,7 @@ def train_defect_model(features: DataFrame):
 
 
 def predict_job_defects(t: Tables) -> DataFrame:
-    """Defect probability of every open (new or producing) job."""
+    """Probability that an open (new or producing) job's batch has a defect from the job's start on."""
     from pyspark.ml.functions import vector_to_array
     feats = job_features(t)
     model = train_defect_model(feats)

@@ -92,3 +92,37 @@ def test_defect_model_holds_up_on_held_out_jobs(spark):
                    F.avg("p").alias("mean_p"), F.avg("label").alias("rate")).first()
     assert r["model"] <= r["const"] * 1.02
     assert abs(r["mean_p"] - r["rate"]) < 0.03
+
+
+def test_defect_scores_single_out_later_jobs_at_risk(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from stockflow.functions.expr import has_status
+    feats = planning.job_features(load_tables(spark, data_dir("sf0.1"))).where(has_status("status", "made"))
+    cut = feats.agg(F.percentile_approx(F.unix_seconds("started_at"), 0.6)).first()[0]
+    earlier = F.unix_seconds("started_at") < cut
+    model = planning.train_defect_model(feats.where(earlier))
+    scored = (model.transform(feats.where(~earlier))
+              .select("job_id", "label", vector_to_array("probability")[1].alias("p"))
+              .orderBy(F.desc("p"), "job_id").toPandas())
+    highest = scored["label"][:len(scored) * 3 // 100]
+    assert highest.mean() >= 2 * scored["label"].mean()
+
+
+def test_defects_count_as_earlier_or_later_by_the_start_of_the_job(spark):
+    def day(n):
+        return dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc)
+
+    jobs = [(1, 7, day(1)), (2, 7, day(3)), (3, 7, day(5)), (4, 7, day(6)), (5, 8, day(3)), (6, None, day(3))]
+    t = {
+        "manufacturing_items": spark.createDataFrame(
+            [(*j, "made", 4) for j in jobs], "id long, product_item_id long, created_at timestamp, status string, count int"),
+        "product_items": spark.createDataFrame(
+            [(7, 1, 1, 5), (8, 1, 1, 5)], "id long, configuration_id long, storage_field_id long, stock int"),
+        "defected_products": spark.createDataFrame(
+            [(7, day(3)), (7, day(5))], "product_item_id long, created_at timestamp"),
+        "manufacturing_used_materials": spark.createDataFrame(
+            [], "manufacturing_item_id long, raw_material_id long, count int, entry_seq long, recorded_at timestamp"),
+    }
+    got = {r["job_id"]: (r["earlier_defect"], r["label"]) for r in planning.job_features(t).collect()}
+    assert got == {1: (0, 1), 2: (0, 1), 3: (1, 1), 4: (1, 0), 5: (0, 0), 6: (0, 0)}
