@@ -13,18 +13,19 @@ from stockflow.session import use_utc
 
 def incoming_lines_stream(spark: SparkSession, folder: str, pattern: str = "incoming_order_lines*",
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Incoming order lines as a stream of the Parquet files in ``folder`` matching ``pattern``.
+    """Incoming order lines as a stream of what matches ``pattern`` in ``folder``.
 
-    New files dropped into the folder are picked up by later micro-batches;
+    A match is a Parquet file or, as Spark writes tables, a folder of such
+    files.  New files are picked up by later micro-batches;
     the stream's checkpoint records which files were read, so a restart
     neither skips nor rereads a file.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(spec("incoming_order_lines").struct) \
-        .option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(spec("incoming_order_lines").struct)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Spark streams single files only where the path is a pattern; the braces make a plain name one.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
 
 
 class UpsertTable:

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from stockflow import jobs
 from stockflow.plans import current, posting
 from stockflow.session import run_folder
 from stockflow.sources.tables import load_tables
@@ -43,6 +44,7 @@ def _stage(spark, src_dirs, dest, upto):
         if not os.path.exists(target):
             part = [f for f in os.listdir(d) if f.startswith("part-") and f.endswith(".parquet")]
             shutil.copy(os.path.join(d, part[0]), target)
+            os.utime(target, (i + 1, i + 1))  # streams take files by age, and quick copies may share theirs
 
 
 @pytest.fixture(scope="module")
@@ -168,3 +170,19 @@ def test_a_stock_lifted_by_returns_alerts_once(spark, small, monkeypatch):
                 incoming_lines_stream(spark, f"{root}/inbox", max_files_per_trigger=1),
                 small.replace(product_configurations=stock), f"{root}/job")
             assert list(map(tuple, got.collect())) == [(config["id"], 3, 8)]
+
+
+@pytest.fixture(scope="module")
+def table_folders(spark, small):
+    """A folder whose tables are folders of several files, as Spark writes them."""
+    path = tempfile.mkdtemp(prefix="stream-tables-")
+    for name in ("incoming_order_lines", "product_configurations", "order_headers"):
+        small[name].repartition(3).write.parquet(f"{path}/{name}.parquet")
+    return path
+
+
+def test_hourly_sales_of_a_table_in_several_files(spark, small, table_folders):
+    got = jobs.stream_hourly_sales(spark, table_folders)
+    want = small["incoming_order_lines"].dropDuplicates(["seq"]).where("quantity IS NOT NULL")
+    assert got.agg(F.sum("lines")).first()[0] == want.count()
+    assert sorted(got.collect()) == sorted(jobs.stream_hourly_sales(spark, data_dir("sf0.001")).collect())
