@@ -34,6 +34,15 @@ def _run(stream_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _kept_current(groups: DataFrame, keys: list[str], root: str) -> DataFrame:
+    """The table of all ``groups`` under ``root``, brought up to date; empty as long as no line has come."""
+    table = UpsertTable(groups.sparkSession, f"{root}/output", keys)
+    _run(groups.writeStream.outputMode("update").foreachBatch(
+        lambda df, k: table.upsert(df, int(k))), f"{root}/checkpoint")
+    latest = table.latest()
+    return groups.sparkSession.createDataFrame([], groups.schema) if latest is None else latest
+
+
 def stream_order_posting(stream: DataFrame, base, root: str) -> CurrentTables:
     """Post all lines of ``stream``, each seq once; the returned tables are current after every micro-batch.
 
@@ -83,10 +92,7 @@ def hourly_sales(stream: DataFrame, root: str) -> DataFrame:
         F.sum(F.when(F.col("price_per_unit").isNotNull(),
                      line_value("price_per_unit", "quantity"))).cast(MONEY_SUM)
         .alias("given_value"))
-    table = UpsertTable(stream.sparkSession, f"{root}/output", ["configuration_id", "hour"])
-    _run(agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, k: table.upsert(df, int(k))), f"{root}/checkpoint")
-    return table.latest()
+    return _kept_current(agg, ["configuration_id", "hour"], root)
 
 
 def order_totals(stream: DataFrame, configurations: DataFrame, root: str) -> DataFrame:

@@ -186,3 +186,10 @@ def test_hourly_sales_of_a_table_in_several_files(spark, small, table_folders):
     want = small["incoming_order_lines"].dropDuplicates(["seq"]).where("quantity IS NOT NULL")
     assert got.agg(F.sum("lines")).first()[0] == want.count()
     assert sorted(got.collect()) == sorted(jobs.stream_hourly_sales(spark, data_dir("sf0.001")).collect())
+
+
+def test_hourly_sales_in_time_of_a_table_in_several_files(spark, table_folders, tmp_path):
+    got = jobs.stream_hourly_sales_watermarked(spark, table_folders)
+    assert sorted(got.collect()) == sorted(jobs.stream_hourly_sales_watermarked(spark, data_dir("sf0.001")).collect())
+    none = order_stream.hourly_sales_watermarked(incoming_lines_stream(spark, str(tmp_path)), f"{tmp_path}/job")
+    assert none.schema.names == got.schema.names and none.isEmpty()
