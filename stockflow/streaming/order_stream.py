@@ -122,7 +122,7 @@ def late_lines(stream: DataFrame, root: str, late_seconds: int = 3600) -> DataFr
             .where(F.col("lateness_seconds") > late_seconds))
     _run(late.writeStream.format("parquet").option("path", f"{root}/output"),
          f"{root}/checkpoint")
-    return stream.sparkSession.read.parquet(f"{root}/output")
+    return stream.sparkSession.read.schema(late.schema).parquet(f"{root}/output")
 
 
 def hourly_sales_watermarked(stream: DataFrame, root: str,

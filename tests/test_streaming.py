@@ -193,3 +193,10 @@ def test_hourly_sales_in_time_of_a_table_in_several_files(spark, table_folders,
     assert sorted(got.collect()) == sorted(jobs.stream_hourly_sales_watermarked(spark, data_dir("sf0.001")).collect())
     none = order_stream.hourly_sales_watermarked(incoming_lines_stream(spark, str(tmp_path)), f"{tmp_path}/job")
     assert none.schema.names == got.schema.names and none.isEmpty()
+
+
+def test_late_lines_of_a_table_in_several_files(spark, table_folders, tmp_path):
+    got = jobs.stream_late_lines(spark, table_folders)
+    assert sorted(got.collect()) == sorted(jobs.stream_late_lines(spark, data_dir("sf0.001")).collect())
+    none = order_stream.late_lines(incoming_lines_stream(spark, str(tmp_path)), f"{tmp_path}/job")
+    assert none.schema.names == got.schema.names and none.isEmpty()
