@@ -106,10 +106,7 @@ def order_totals(stream: DataFrame, configurations: DataFrame, root: str) -> Dat
         F.count("*").alias("lines"), F.sum("quantity").cast("long").alias("units"),
         F.sum(line_value(filled, "quantity")).cast(MONEY_SUM).alias("value"),
         F.max("arrival_time").alias("last_arrival"))
-    table = UpsertTable(stream.sparkSession, f"{root}/output", ["order_id"])
-    _run(agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, k: table.upsert(df, int(k))), f"{root}/checkpoint")
-    return table.latest()
+    return _kept_current(agg, ["order_id"], root)
 
 
 def late_lines(stream: DataFrame, root: str, late_seconds: int = 3600) -> DataFrame:

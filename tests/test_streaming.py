@@ -200,3 +200,11 @@ def test_late_lines_of_a_table_in_several_files(spark, table_folders, tmp_path):
     assert sorted(got.collect()) == sorted(jobs.stream_late_lines(spark, data_dir("sf0.001")).collect())
     none = order_stream.late_lines(incoming_lines_stream(spark, str(tmp_path)), f"{tmp_path}/job")
     assert none.schema.names == got.schema.names and none.isEmpty()
+
+
+def test_order_totals_of_a_table_in_several_files(spark, small, table_folders, tmp_path):
+    got = jobs.stream_order_totals(spark, table_folders)
+    assert sorted(got.collect()) == sorted(jobs.stream_order_totals(spark, data_dir("sf0.001")).collect())
+    none = order_stream.order_totals(incoming_lines_stream(spark, str(tmp_path)), small["product_configurations"],
+                                     f"{tmp_path}/job")
+    assert none.schema.names == got.schema.names and none.isEmpty()
