@@ -174,6 +174,83 @@ def validate_foreign_keys(t: Tables, tables=STORED_TABLES) -> DataFrame:
     return out.distinct()
 
 
+#: Rows of a lookup that every executor may hold whole (a few numbers each).
+LOOKUP_ROWS = 2_000_000
+
+
+def _lookup(df: DataFrame, folder: str) -> DataFrame | None:
+    """``df`` written and, unless it is long, sent to all executors, so that a table meets it unshuffled; None if empty."""
+    written = materialize(df, folder)
+    rows = written.count()
+    if not rows:
+        return None
+    return F.broadcast(written) if rows <= LOOKUP_ROWS else written
+
+
+def _without_copies(raw: DataFrame, key: str, copied: DataFrame | None, only_key: bool) -> DataFrame:
+    """``raw`` with one row of all that are equal (in ``key`` alone, with ``only_key``); ``copied`` has the repeated keys."""
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates([key]) if only_key else rows.distinct()
+
+    single, several = raw.where(F.col(key).isNotNull()), raw.where(F.col(key).isNull())
+    if copied is not None:
+        copied = copied.withColumnRenamed("_k0", key)
+        single, several = single.join(copied, key, "left_anti"), several.unionByName(single.join(copied, key, "left_semi"))
+    return single.unionByName(once(several))
+
+
+def _latest_reports(reports: DataFrame, repeated: DataFrame | None) -> DataFrame:
+    """Usage reports without those that a later one for the same job and material replaces."""
+    job_material = ["manufacturing_item_id", "raw_material_id"]
+    reports = reports.dropna(subset=[*job_material, "entry_seq"])
+    if repeated is None:
+        return reports
+    repeated = repeated.select(*[F.col(k).alias(c) for k, c in zip(("_k0", "_k1"), job_material)])
+    latest = reports.join(repeated, job_material).groupBy(job_material).agg(F.max("entry_seq").alias("entry_seq"))
+    return reports.join(repeated, job_material, "left_anti").unionByName(
+        reports.join(repeated, job_material, "left_semi").join(latest, [*job_material, "entry_seq"], "left_semi"))
+
+
+def _marked(raw: DataFrame, s: TableSpec, kept: Tables, folder: str) -> DataFrame:
+    """The rows of a table, copies dropped, with ``_rules``: every rule a row breaks.
+
+    Repeated keys and absent parents are found from the key columns alone and
+    written to ``folder``.  They are few as a rule, so whole rows are not shuffled.
+    """
+    incoming = s.name == "incoming_order_lines"
+    keys = [] if incoming else unique_keys(s)
+    repeated = {key: _lookup(repeated_keys(raw, key), f"{folder}/repeated/{'+'.join(key)}")
+                for key in dict.fromkeys([(s.row_key,), *keys])}
+    rows = _without_copies(raw, s.row_key, repeated[(s.row_key,)], only_key=incoming)
+    if incoming:
+        return rows.withColumn("_rules", F.array().cast("array<string>"))
+    if s.name == "manufacturing_used_materials":
+        rows = _latest_reports(rows, repeated[s.primary_key])
+    marked = rows.withColumn("_rules", broken_rules(s))
+    for key in keys:
+        if repeated[key] is None:
+            continue
+        broken = _lookup(unique_violations(rows, s, key, repeated[key]).select(F.col("row_text").alias("_row")),
+                         f"{folder}/not_unique/{'+'.join(key)}")
+        if broken is not None:
+            marked = _add_rule(marked.withColumn("_row", row_text(s)), broken, "_row", f"unique:{'+'.join(key)}").drop("_row")
+    for fk in s.foreign_keys:
+        parents = kept[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+        absent = _lookup(raw.select(fk.column).dropna().distinct().join(parents, fk.column, "left_anti"),
+                         f"{folder}/absent/{fk.column}")
+        if absent is not None:
+            marked = _add_rule(marked, absent, fk.column, f"foreign_key:{fk.column}")
+    return marked
+
+
+def _add_rule(marked: DataFrame, broken: DataFrame, column: str, rule: str) -> DataFrame:
+    """Adds ``rule`` to the rows whose ``column`` is among the distinct values ``broken``."""
+    found = broken.withColumn("_found", F.lit(True))
+    return (marked.join(found, column, "left")
+            .withColumn("_rules", F.when(F.col("_found"), F.concat("_rules", F.array(F.lit(rule))))
+                        .otherwise(F.col("_rules"))).drop("_found"))
+
+
 def ingest_operational_tables(spark, path: str, folder: str) -> DataFrame:
     """Load, check and quarantine every table; write clean tables and a load report.
 
@@ -188,64 +265,23 @@ def ingest_operational_tables(spark, path: str, folder: str) -> DataFrame:
     t = load_tables(spark, path, strict=True)
     frames = {name: t[name] for name in ALL_TABLES}  # schema checks run here, before any write
     kept: dict[str, DataFrame] = {}
-    reports = []
-    quarantine = []
+    quarantine = None
     for name in ALL_TABLES:
         s = spec(name)
-        raw = frames[name]
-        if name == "manufacturing_used_materials":
-            latest = raw.groupBy("manufacturing_item_id", "raw_material_id").agg(
-                F.max("entry_seq").alias("entry_seq"))
-            dedup = raw.distinct().join(latest, ["manufacturing_item_id", "raw_material_id",
-                                                 "entry_seq"], "left_semi")
-        elif name == "incoming_order_lines":
-            dedup = raw.dropDuplicates(["seq"])
-        else:
-            dedup = raw.distinct()
-        if name == "incoming_order_lines":
-            marked = dedup.withColumn("_rules", F.array().cast("array<string>"))
-        else:
-            marked = (dedup.withColumn("_rules", broken_rules(s)).withColumn("_rk", row_key(s))
-                      .withColumn("_row", row_text(s)))
-            for key in unique_keys(s):
-                v = unique_violations(dedup, s, key).select(
-                    F.col("row_text").alias("_row"),
-                    F.array(F.lit(f"unique:{'+'.join(key)}")).alias("_us"))
-                marked = (marked.join(v, "_row", "left")
-                          .withColumn("_rules", F.concat("_rules", F.coalesce(
-                              "_us", F.array().cast("array<string>")))).drop("_us"))
-            marked = marked.drop("_row")
-            for fk in s.foreign_keys:
-                parent = kept[fk.parent].select(F.col(fk.parent_column).alias("_pk"),
-                                                F.lit(True).alias("_found")).distinct()
-                marked = (marked.join(parent, marked[fk.column] == parent["_pk"], "left")
-                          .withColumn("_rules", F.when(F.col("_found").isNull() & F.col(
-                              fk.column).isNotNull(), F.concat(
-                              "_rules", F.array(F.lit(f"foreign_key:{fk.column}"))))
-                              .otherwise(F.col("_rules")))
-                          .drop("_pk", "_found"))
-        # One reliable checkpoint per table: the clean rows, the quarantine and
-        # the counts below all read the same marked rows.
-        marked = marked.checkpoint(eager=True)
-        clean_path = f"{folder}/clean/{name}.parquet"
-        marked.where(F.size("_rules") == 0).select(*s.column_names) \
-            .write.parquet(clean_path)
-        kept[name] = spark.read.parquet(clean_path)
+        marked = _marked(frames[name], s, kept, f"{folder}/checks/{name}")
+        kept[name] = materialize(marked.where(F.size("_rules") == 0).select(*s.column_names),
+                                 f"{folder}/clean/{name}.parquet")
         if name != "incoming_order_lines":
-            quarantine.append(marked.where(F.size("_rules") > 0).select(
-                F.lit(name).alias("table_name"), F.col("_rk").alias("row_key"),
-                F.col("_rules").alias("rules")))
-        counts = marked.agg(F.count("*").alias("n"),
-                            F.count(F.when(F.size("_rules") == 0, 1)).alias("k")).first()
-        n_read = raw.count()
-        reports.append((name, n_read, n_read - counts["n"], counts["n"] - counts["k"],
-                        counts["k"]))
-    q = quarantine[0]
-    for p in quarantine[1:]:
-        q = q.unionByName(p)
-    q.write.parquet(f"{folder}/quarantine")
+            broken = marked.where(F.size("_rules") > 0).select(
+                F.lit(name).alias("table_name"), row_key(s).alias("row_key"), F.col("_rules").alias("rules"))
+            quarantine = broken if quarantine is None else quarantine.unionByName(broken)
+    quarantine = materialize(quarantine, f"{folder}/quarantine")
+    quarantined = {r["table_name"]: r["count"] for r in quarantine.groupBy("table_name").count().collect()}
+    reports = []
+    for name in ALL_TABLES:
+        n_read, n_kept, n_broken = frames[name].count(), kept[name].count(), quarantined.get(name, 0)
+        reports.append((name, n_read, n_read - n_kept - n_broken, n_broken, n_kept))
     report = spark.createDataFrame(
         reports, "table_name string, rows_read bigint, duplicates_dropped bigint, "
                  "rows_quarantined bigint, rows_kept bigint")
-    report.write.parquet(f"{folder}/load_report")
-    return spark.read.parquet(f"{folder}/load_report")
+    return materialize(report, f"{folder}/load_report")

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.plans import quality
-from stockflow.schema import ALL_TABLES
-from stockflow.session import run_folder
+from stockflow.schema import ALL_TABLES, spec
+from stockflow.session import materialize, run_folder
 from stockflow.sources.tables import SchemaMismatch, load_tables
 from tests.conftest import data_dir
 
@@ -45,3 +45,21 @@ def test_schema_mismatch_fails_the_whole_load(spark):
     with pytest.raises(SchemaMismatch):
         quality.ingest_operational_tables(spark, src, folder)
     assert not os.path.exists(folder.replace("file:", ""))
+
+
+def test_rows_of_clean_tables_are_not_shuffled(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    client = t["client_accounts"].first().asDict()
+    # Made-up accounts: a copy, and a second account with the first one's email.
+    rows = [client, client, client | {"id": -1, "phone": "1"}, client | {"id": -2, "phone": "2", "email": "b@example.org"}]
+    clients = spark.createDataFrame(rows, t["client_accounts"].schema)
+    folder = run_folder(spark, "ingest-marked")
+    marked = quality._marked(clients, spec("client_accounts"), {}, f"{folder}/clients")
+    assert marked.count() == 3
+    assert marked.where(F.size("_rules") > 0).count() == 1
+    headers = t["order_headers"].where("id IS NOT NULL").dropDuplicates(["id"]).coalesce(1)
+    headers = materialize(headers, f"{folder}/headers")
+    marked = quality._marked(headers, spec("order_headers"), t, f"{folder}/checks")
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    wide = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert marked.count() == headers.count() and len(wide) <= 1  # the one of rows without a key
