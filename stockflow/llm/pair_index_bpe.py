@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,13 @@ PART_BYTES = 6_000_000
 # The published split of byte-level vocabularies: contractions, letters, numbers,
 # marks, each with one space before, and white space.
 _SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The same for texts of ASCII characters alone, which the standard library splits faster.
+_SPLIT_ASCII = re.compile(r"'(?:[stmd]|re|ve|ll)| ?(?:[A-Za-z]++|[0-9]++|[^\t-\r A-Za-z0-9]++)"
+                          r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]++")
+
+
+def _split(text: str) -> list[str]:
+    return (_SPLIT_ASCII if text.isascii() else _SPLIT).findall(text)
 
 
 def _byte_characters() -> dict[int, str]:
@@ -146,10 +154,10 @@ class ByteTokenizer:
 
     def _words(self, text: str) -> list[str]:
         if self.split_added is None or not any(t in text for t in self.added):
-            return _SPLIT.findall(text)
+            return _split(text)
         out = []
         for part in self.split_added.split(text):
-            out += [part] if part in self.added else _SPLIT.findall(part)
+            out += [part] if part in self.added else _split(part)
         return out
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockflow.llm import (decision_list, language_spans, minhash, rule_ensemble, secret_owners, skip_chain_pii,
-                           text_statistics, vector_packing)
+from stockflow.llm import (decision_list, language_spans, minhash, pair_index_bpe, rule_ensemble, secret_owners,
+                           skip_chain_pii, text_statistics, vector_packing)
 from stockflow.llm.pair_index_bpe import bpe_decoder, bpe_encoder
 from stockflow.llm.tokens import tokenizer_text
 from stockflow.llm.tree_extraction import extract_text, main_text
@@ -256,3 +256,11 @@ def test_languages_without_labelled_texts(spark):
     for rows in (docs, docs.limit(0)):
         found = rows.select(language_spans.detector(language_spans.learn(rows))("text").alias("f")).select("f.*").collect()
         assert [(x.lang, x.score, x.spans) for x in found] == [("und", 0.0, [])] * rows.count()
+
+
+def test_ascii_texts_are_split_as_all_others():
+    r = random.Random(7)
+    characters = [chr(k) for k in range(128)] + list("    \n\n\t''''strevdml19") * 3
+    for _ in range(20_000):
+        text = "".join(r.choices(characters, k=r.randint(0, 12)))
+        assert pair_index_bpe._SPLIT_ASCII.findall(text) == pair_index_bpe._SPLIT.findall(text), repr(text)
