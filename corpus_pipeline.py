@@ -17,7 +17,7 @@ from stockflow.llm import (language_spans, minhash, rule_ensemble, skip_chain_pi
                            vector_packing)
 from stockflow.llm.jobs import GOOD
 from stockflow.llm.tokens import tokenizer_text
-from stockflow.session import materialize, run_folder
+from stockflow.session import materialize, run_folder, small_batches
 
 #: Share of letters that the main language of a text must hold.
 LEAST_SHARE = 0.3
@@ -25,6 +25,7 @@ LEAST_SHARE = 0.3
 
 def known_language(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents whose main language is one of those labelled in the table; without labels, all."""
+    small_batches(spark)
     if docs.where("text IS NOT NULL AND lang IS NOT NULL").isEmpty():
         return docs
     detect = language_spans.detector(language_spans.learn(docs))
@@ -33,6 +34,7 @@ def known_language(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame
 
 def good_quality(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents that the rules learned from ``labels`` score as worth keeping."""
+    small_batches(spark)
     name = "_statistics"
     while name in docs.columns:
         name += "_"
@@ -45,12 +47,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
+    small_batches(spark)
     copies = minhash.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def masked_personal_data(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """All documents, with the kind of personal data in place of the data; ``n_chars`` follows."""
+    small_batches(spark)
     mask = skip_chain_pii.masker(skip_chain_pii.learn_field(docs))
     return docs.withColumn("text", mask("text")).withColumn("n_chars", F.length("text").cast("long"))
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.tokens import WordEncoder
 from stockflow.llm.words import portions, spare_memory
+from stockflow.session import small_batches
 
 #: Pieces that wait for a place at a time.
 WAITING = 2048
@@ -125,6 +126,7 @@ def pack(docs: DataFrame, content: str, id_col: str = "doc_id", text_col: str =
     ``sequence_id`` and ``offset`` there.  Sequences hold at most ``tokens``
     tokens, ``segments`` pieces and ``loss_tokens`` loss-bearing tokens.
     """
+    small_batches(docs.sparkSession)
     key = docs.select(F.col(id_col).alias("id"))
     prompt = F.col(prompt_col) if prompt_col else F.lit(None).cast("string")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), prompt.alias("prompt"))

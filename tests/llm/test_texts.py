@@ -5,6 +5,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -110,6 +111,16 @@ def test_packing_keeps_every_token_within_all_limits(spark):
         assert np.frombuffer(ids, dtype="<u4").tolist() == want
 
 
+def test_packing_reads_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    vector_packing.pack(table(spark, ["a"]), tokenizer_text("word_bpe_49k.json"))
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("x"), 50_000).alias("text"))
+    assert max(x.n for x in texts.mapInArrow(sizes, "n long").collect()) < 4_000_000
+
+
 def test_counts_of_texts(spark):
     texts = ODD + ["a b c a b c a b", "x y\nx y\n\nz # $", "one two three four"]
     for row in decision_list.text_counts(table(spark, texts)).collect():
