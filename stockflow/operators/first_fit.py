@@ -54,9 +54,13 @@ class FirstFit:
             tree[node] = max(tree[2 * node], tree[2 * node + 1])
         return int(self.ids[batch]), left
 
+    def stocks(self) -> np.ndarray:
+        """Current stocks of all batches."""
+        return np.frombuffer(self.tree, dtype=np.int64)[self.size:self.size + len(self.ids)]
+
     def changed(self) -> tuple[np.ndarray, np.ndarray]:
         """Ids and stocks of the batches whose stock is another than at first."""
-        now = np.frombuffer(self.tree, dtype=np.int64)[self.size:self.size + len(self.ids)]
+        now = self.stocks()
         moved = now != self.before
         return self.ids[moved], now[moved]
 

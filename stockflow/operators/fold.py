@@ -19,17 +19,24 @@ time in one task but not memory.
 
 Output rows are either one outcome per line or the final stock of each
 product, configuration and batch whose stock changed.
+
+Runs that follow each other pass on all stock instead (``carry_stock``).  There
+the batches of a configuration are two arrays in one row, so that a run costs
+little for batches that none of its lines takes from.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockflow.operators import first_fit
+
 # Kinds of input rows, in the order they must reach the fold for one product.
 PRODUCT, CONFIG, BATCH, LINE = 0, 1, 2, 3
 # Checks already decided before the fold; ``PRE_NULL_QUANTITY`` is added to
@@ -66,6 +73,19 @@ FOLD_OUTPUT = T.StructType([
     T.StructField("price_cents", T.LongType()),
 ])
 
+# Stock that passes from run to run, one row for all batches of a configuration (oldest first).
+STOCK = T.StructType([
+    T.StructField("pid", T.LongType()),
+    T.StructField("kind", T.IntegerType()),
+    T.StructField("k1", T.LongType()),
+    T.StructField("v", T.LongType()),
+    T.StructField("ids", T.ArrayType(T.LongType())),
+    T.StructField("stocks", T.ArrayType(T.LongType())),
+])
+OUT_STOCK = "stock"
+#: Batches in the stock rows that the fold hands over at a time.
+STOCK_BATCHES = 500_000
+
 
 class FirstFit:
     """Batches of one configuration in age order, with a max-segment tree.
@@ -116,7 +136,15 @@ class FirstFit:
                 yield bid, int(now)
 
 
-def _fold_partition(batches: Iterator[pd.DataFrame], allocate: bool = True
+def _stock_frame(rows: list[tuple]) -> pd.DataFrame:
+    """Stock rows in the layout of a fold that carries stock."""
+    frame = pd.DataFrame(rows, columns=STOCK.names)
+    frame.insert(0, "rtype", OUT_STOCK)
+    return frame.reindex(columns=[*FOLD_OUTPUT.names, *STOCK.names]).astype(
+        {f.name: "Int64" for f in FOLD_OUTPUT.fields if f.dataType == T.LongType()} | {"outcome": "string"})
+
+
+def _fold_partition(batches: Iterator[pd.DataFrame], allocate: bool = True, carry: bool = False
                     ) -> Iterator[pd.DataFrame]:
     out: dict[str, list] = {f.name: [] for f in FOLD_OUTPUT.fields}
 
@@ -141,20 +169,37 @@ def _fold_partition(batches: Iterator[pd.DataFrame], allocate: bool = True
                 else pd.array(v, dtype="Int64")) for k, v in out.items()})
         for k in out:
             out[k] = []
+        if carry:
+            df[STOCK.names] = None
         return df
 
+    stock: list[tuple] = []  # rows to carry to the next run
+    held = 0  # batches in them
     cur = None
     prod: list = [None, None]  # [product id, stock] of the current product, stock None if absent
     prod_init = None
     cfg: dict[int, int] = {}
     cfg_init: dict[int, int] = {}
     raw_batches: dict[int, tuple[list[int], list[int]]] = {}
-    fits: dict[int, FirstFit] = {}
+    packed: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    fits: dict[int, FirstFit | first_fit.FirstFit] = {}
     last_seq = None
 
+    def carry_product():
+        nonlocal held
+        if prod[1] is not None:
+            stock.append((cur, PRODUCT, prod[0], prod[1], None, None))
+        stock.extend((cur, CONFIG, cid, s, None, None) for cid, s in cfg.items())
+        for cid, (ids, stocks) in packed.items():
+            stock.append((cur, BATCH, cid, 0, ids, fits[cid].stocks() if cid in fits else stocks))
+            held += len(ids)
+
     def close_product():
         if cur is None:
             return
+        if carry:
+            carry_product()
+            return
         if prod[1] is not None and prod[1] != prod_init:
             emit(OUT_PRODUCT, prod[0], stock=prod[1])
         for cid, s in cfg.items():
@@ -173,6 +218,8 @@ def _fold_partition(batches: Iterator[pd.DataFrame], allocate: bool = True
         k4 = pdf["k4"].tolist()
         vs = pdf["v"].tolist()
         pres = pdf["pre"].tolist()
+        if carry:
+            all_ids, all_stocks = pdf["ids"].tolist(), pdf["stocks"].tolist()
         for i in range(len(pids)):
             pid = pids[i]
             if pid != cur:
@@ -180,7 +227,7 @@ def _fold_partition(batches: Iterator[pd.DataFrame], allocate: bool = True
                 cur = pid
                 prod = [pid, None]
                 prod_init = None
-                cfg, cfg_init, raw_batches, fits = {}, {}, {}, {}
+                cfg, cfg_init, raw_batches, packed, fits = {}, {}, {}, {}, {}
                 last_seq = None
             kind = kinds[i]
             if kind == LINE:
@@ -217,7 +264,9 @@ def _fold_partition(batches: Iterator[pd.DataFrame], allocate: bool = True
                     emit(OUT_LINE, seq, "accepted", cs, ps, line=attrs)
                     continue
                 ff = fits.get(cid)
-                if ff is None:
+                if ff is None and cid in packed:
+                    ff = fits[cid] = first_fit.FirstFit(*packed[cid])
+                elif ff is None:
                     ids, stocks = raw_batches.pop(cid, ([], []))
                     ff = fits[cid] = FirstFit(ids, stocks)
                 hit = ff.take(q)
@@ -231,14 +280,21 @@ def _fold_partition(batches: Iterator[pd.DataFrame], allocate: bool = True
             elif kind == CONFIG:
                 cfg[k1[i]] = int(vs[i])
                 cfg_init[k1[i]] = int(vs[i])
+            elif carry:
+                packed[k1[i]] = all_ids[i], all_stocks[i]
             else:
                 ids, stocks = raw_batches.setdefault(k1[i], ([], []))
                 ids.append(k3[i])
                 stocks.append(int(vs[i]))
+            if held >= STOCK_BATCHES:
+                yield _stock_frame(stock)
+                stock, held = [], 0
         if len(out["rtype"]) >= 10000:
             yield flush()
     close_product()
     yield flush()
+    if stock:
+        yield _stock_frame(stock)
 
 
 def _row(pid, kind, k1, k2, k3, v, pre, k4=None):
@@ -263,12 +319,26 @@ def state_rows(products: DataFrame, configs: DataFrame, batches: DataFrame) -> D
     return p.unionByName(c).unionByName(b)
 
 
-def state_entity() -> list:
-    """Which stock a state row holds: ``rtype`` and ``id`` as in the fold's output."""
+def packed_stock(state: DataFrame) -> DataFrame:
+    """``state_rows`` as ``STOCK``: the batches of a configuration in one row, oldest first."""
+    batch = F.col("kind") == BATCH
+    none = F.lit(None).cast("array<long>")
+    own = state.where(~batch).select("pid", "kind", "k1", "v", none.alias("ids"), none.alias("stocks"))
+    aged = F.sort_array(F.collect_list(F.struct("k2", "k3", "v")))
+    packed = state.where(batch).groupBy("pid", "kind", "k1").agg(aged.alias("aged")).select(
+        "pid", "kind", "k1", F.lit(0).cast("long").alias("v"), F.col("aged.k3").alias("ids"), F.col("aged.v").alias("stocks"))
+    return own.unionByName(packed)
+
+
+def stock_levels(stock: DataFrame) -> DataFrame:
+    """``STOCK`` rows as one row for each product, configuration and batch: rtype, id, stock."""
     kind = F.col("kind")
-    return [F.when(kind == PRODUCT, OUT_PRODUCT).when(kind == CONFIG, OUT_CONFIG)
-            .otherwise(OUT_BATCH).alias("rtype"),
-            F.when(kind == BATCH, F.col("k3")).otherwise(F.col("k1")).alias("id")]
+    own = stock.where(kind != BATCH).select(
+        F.when(kind == PRODUCT, OUT_PRODUCT).otherwise(OUT_CONFIG).alias("rtype"), F.col("k1").alias("id"),
+        F.col("v").alias("stock"))
+    batches = stock.where(kind == BATCH).select(F.explode(F.arrays_zip("ids", "stocks")).alias("b"))
+    return own.unionByName(batches.select(
+        F.lit(OUT_BATCH).alias("rtype"), F.col("b.ids").alias("id"), F.col("b.stocks").alias("stock")))
 
 
 def line_rows(lines: DataFrame, *keep: str) -> DataFrame:
@@ -318,3 +388,19 @@ def run_fold(rows: DataFrame, allocate: bool = True, partitions: int | None = No
     return (shuffled
             .sortWithinPartitions("pid", "kind", "k1", "k2", "k3")
             .mapInPandas(fold, FOLD_OUTPUT))
+
+
+def carry_stock(stock: DataFrame, lines: DataFrame) -> DataFrame:
+    """Run the ordered fold over ``lines`` (as ``line_rows``) from ``stock`` (``STOCK`` rows).
+
+    Besides the outcomes, the result has all stock afterwards: rows of rtype
+    ``OUT_STOCK`` with the columns of ``STOCK``.
+    """
+    def fold(batches):
+        return _fold_partition(batches, carry=True)
+
+    out = T.StructType([*FOLD_OUTPUT.fields, *STOCK.fields])
+    rows = lines.unionByName(stock, allowMissingColumns=True)
+    zeros = {c: 0 for c in FOLD_INPUT.names}  # so that these columns reach pandas as whole numbers
+    return (rows.fillna(zeros).repartition("pid").sortWithinPartitions("pid", "kind", "k1", "k2", "k3")
+            .mapInPandas(fold, out))

@@ -15,13 +15,13 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockflow.operators import fold as fo
 from stockflow.operators.ids import dense_ids
 from stockflow.plans import posting
 from stockflow.plans.ledger import Ledger
 from stockflow.schema import MONEY, MONEY_SUM
-from stockflow.sources.tables import write_all
 
 Tables = Mapping[str, DataFrame]
 
@@ -30,18 +30,23 @@ class DailyLedger(Ledger):
     """A ledger with one run per UTC arrival day.
 
     Prices and references do not depend on stock, so ``prepare`` checks all
-    lines once and writes them by day (``lines/run_key=k``).  Stock is kept in
-    the fold's own layout (``stock/run_key=k``, the given stock as run 0).  A
-    day then reads only its lines and the stock left by the day before, and
-    writes its outcomes, all stock and what it adds to order totals
-    (``totals/run_key=k``).
+    lines once and writes them by day (``lines/run_key=k``), and the given stock
+    (``stock``) with all batches of a configuration in one row.  A day then
+    reads only its lines and the stock left by the day before.  One fold
+    writes its outcomes together with all stock (``fold/run_key=k``); what it adds to
+    order totals follows (``totals/run_key=k``).
 
     Copies of a line share its arrival time, hence its day, so no earlier day
     can have posted one of a day's lines.
     """
 
-    def _rows(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(fo.FOLD_INPUT).parquet(f"{self.root}/{folder}")
+    def _stock(self, key: int | None) -> DataFrame:
+        """All stock as day ``key`` left it, or as given."""
+        if not key:
+            return self.spark.read.schema(fo.STOCK).parquet(f"{self.root}/stock")
+        schema = T.StructType([fo.FOLD_OUTPUT["rtype"], *fo.STOCK.fields])
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/fold/run_key={key}")
+        return rows.where(F.col("rtype") == fo.OUT_STOCK).drop("rtype")
 
     def prepare(self) -> None:
         """Check and write all lines and the given stock, unless an earlier call did."""
@@ -59,7 +64,7 @@ class DailyLedger(Ledger):
          .write.mode("overwrite").partitionBy("run_key").parquet(f"{self.root}/lines"))
         stock = fo.state_rows(self.base["products"], self.base["product_configurations"],
                               self.base["product_items"])
-        stock.write.mode("overwrite").parquet(self._stock_path(0))
+        fo.packed_stock(stock).write.mode("overwrite").parquet(f"{self.root}/stock")
         self.spark.range(0, 1, 1, 1).write.mode("overwrite").parquet(done)
 
     def days(self) -> list[int]:
@@ -68,24 +73,18 @@ class DailyLedger(Ledger):
         return sorted(r["run_key"] for r in keys.collect())
 
     def stock_state(self, key: int | None) -> DataFrame:
-        rows = self._rows(f"stock/run_key={key or 0}")
-        return (rows.select(*fo.state_entity(), F.col("v").alias("stock"))
-                .groupBy("rtype", "id").agg(F.min("stock").alias("stock")))
+        return fo.stock_levels(self._stock(key)).groupBy("rtype", "id").agg(F.min("stock").alias("stock"))
 
     def post_day(self, key: int, committed: list[int] | None = None) -> None:
         """Post (or re-post) the lines of day ``key`` and commit them."""
         done = self.committed() if committed is None else committed
-        before = self._rows(f"stock/run_key={max((k for k in done if k < key), default=0)}")
+        before = self._stock(max((k for k in done if k < key), default=None))
+        lines = self.spark.read.schema(fo.FOLD_INPUT).parquet(f"{self.root}/lines/run_key={key}")
         fold = f"{self.root}/fold/run_key={key}"
-        fo.run_fold(before.unionByName(self._rows(f"lines/run_key={key}")), adaptive=True) \
-            .write.mode("overwrite").parquet(fold)
+        fo.carry_stock(before, lines).write.mode("overwrite").parquet(fold)
         folded = self.spark.read.schema(fo.FOLD_OUTPUT).parquet(fold)
-        changes = folded.where(F.col("rtype") != fo.OUT_LINE).select("rtype", "id", "stock")
-        after = (before.select("*", *fo.state_entity()).join(changes, ["rtype", "id"], "left")
-                 .withColumn("v", F.coalesce("stock", "v")).select(*fo.FOLD_INPUT.names))
-        write_all({self._stock_path(key): after,
-                   f"{self.root}/totals/run_key={key}":
-                       posting.order_additions(posting.line_outcomes(folded))}, "overwrite")
+        posting.order_additions(posting.line_outcomes(folded)).write.mode("overwrite").parquet(
+            f"{self.root}/totals/run_key={key}")
         self.commit(key)
 
 

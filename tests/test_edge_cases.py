@@ -169,6 +169,23 @@ def test_daily_runs_equal_one_posting_and_rerun_is_idempotent(spark):
     assert stock == 0
 
 
+def test_daily_runs_pass_on_one_stock_row_for_all_batches_of_a_configuration(spark):
+    t = empty_tables(
+        spark,
+        products=[(1, "p", None, True, D("1"), 900, T0, T0)],
+        product_configurations=[(1, 1, "c", True, D("2.00"), 900, T0, T0), (2, 1, "d", False, D("2.00"), 5, T0, T0)],
+        product_items=[(k, 1 + k % 2, 1, None, k, T0, T0) for k in range(1, 101)],
+        order_headers=[(1, 1, D("0"), T0, "new", T0, T0)],
+        incoming_order_lines=[(k, 1, 1, None, 50, T0, T0 + dt.timedelta(days=k)) for k in (1, 2)])
+    root = run_folder(spark, "daily-stock")
+    assert {r["batch_id"] for r in scheduled.post_daily_order_lines(t, root).collect()} == {50, 52}
+    runs = spark.read.parquet(f"{root}/fold").where("rtype = 'stock'")
+    assert {r["count"] for r in runs.groupBy("run_key").count().collect()} == {1 + 2 + 2}
+    last = scheduled.DailyLedger(spark, t, root)
+    stock = {r["id"]: r["stock"] for r in last.stock_state(last.committed()[-1]).where("rtype = 'batch'").collect()}
+    assert stock == {k: {50: 0, 52: 2}.get(k, k) for k in range(1, 101)}
+
+
 def test_migrate_schema_rounds_decimal_to_int(spark):
     df = spark.createDataFrame([(D("10.49"),), (D("10.50"),), (D("-10.50"),)], "price decimal(12,2)")
     got = [r["price"] for r in changes.migrate_schema(df, {"price": "int"}).collect()]
