@@ -37,6 +37,8 @@ BLOCK_REQUESTS = 100_000
 
 NEEDS = "array<struct<resource: bigint, amount: bigint>>"
 STOCK, REQUEST = 0, 1
+#: Block number of a chain that is not cut.
+WHOLE = -1
 _FAR = 1 << 62
 
 # What a block did to one resource: the stock it started and ended with, by how much less (``down``)
@@ -74,8 +76,8 @@ def reserve(requests: DataFrame, stocks: DataFrame, folder: str, most: int | Non
     the number of requests, ``most`` saves the search for long chains.
     """
     if most is not None and most <= block_requests:
-        starts = stocks.select("chain", F.lit(0).alias("block"), "resource", F.col("stock").alias("start"))
-        walked = _walk(requests.withColumn("block", F.lit(0)), starts, f"{folder}/walks", bounds=False)
+        starts = stocks.select("chain", F.lit(WHOLE).alias("block"), "resource", F.col("stock").alias("start"))
+        walked = _walk(requests.withColumn("block", F.lit(WHOLE)), starts, f"{folder}/walks")
         final = walked.where("use is not null").select("chain", "use.resource", F.col("use.end").alias("stock"))
         return Reservations(walked.where("use is null").drop("use", "block"), final, 1)
 
@@ -84,7 +86,7 @@ def reserve(requests: DataFrame, stocks: DataFrame, folder: str, most: int | Non
     starts = requests.select("chain", "block").distinct().join(stocks.withColumnRenamed("stock", "start"), "chain")
     wanted, rounds = requests, 0
     while True:
-        _walk(wanted, starts, f"{folder}/walks/round={rounds}", bounds=True)
+        _walk(wanted, starts, f"{folder}/walks/round={rounds}")
         walked = requests.sparkSession.read.parquet(f"{folder}/walks")
         whole, long = _newest_uses(walked)
         stocked = stocks.join(long.select("chain").distinct(), "chain", "left_semi")
@@ -101,31 +103,35 @@ def reserve(requests: DataFrame, stocks: DataFrame, folder: str, most: int | Non
 
 
 def _newest_uses(walked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What the last walk of each block did to its stocks: for chains of one block, and for longer ones.
+    """What the last walk of each block did to its stocks: for chains in one piece, and for those in blocks.
 
-    A chain of one block starts from its true stock, so one walk settles it.
+    A chain in one piece starts from its true stock, so one walk settles it.
     """
+    uses = walked.where("use is not null").select("chain", "block", "round", "use.*")
     newest = F.rank().over(Window.partitionBy("chain", "block").orderBy(F.desc("round")))
-    last = F.max("block").over(Window.partitionBy("chain"))
-    uses = (walked.where("use is not null").select("chain", "block", "round", "use.*")
-            .withColumn("_newest", newest).where("_newest = 1").withColumn("_last", last))
-    return tuple(uses.where(test).drop("_newest", "_last") for test in ("_last = 0", "_last > 0"))
+    in_blocks = uses.where(F.col("block") != WHOLE).withColumn("_newest", newest).where("_newest = 1").drop("_newest")
+    return uses.where(F.col("block") == WHOLE), in_blocks
 
 
 def _in_blocks(requests: DataFrame, size: int) -> DataFrame:
     """Adds ``block``: consecutive requests of a chain, less than twice ``size`` of them (copies aside).
 
-    Positions are whole numbers that no two requests of a chain share, so a range
-    of ``size`` positions holds no more requests than that.  Blocks are made of whole ranges.
+    A chain of at most ``size`` requests stays ``WHOLE``.  Others are few, no more
+    than one for every ``size`` requests.  Positions are whole numbers that no two requests of a
+    chain share, so a range of ``size`` positions holds no more requests than
+    that.  Blocks are made of whole ranges.
     """
-    requests = requests.withColumn("_range", F.floor(F.col("position") / size))
+    long = F.broadcast(requests.groupBy("chain").count().where(F.col("count") > size).select("chain"))
+    whole = requests.join(long, "chain", "left_anti").withColumn("block", F.lit(WHOLE))
+    requests = requests.join(long, "chain", "left_semi").withColumn("_range", F.floor(F.col("position") / size))
     ranges = requests.groupBy("chain", "_range").agg(F.count("*").alias("n"))
     before = Window.partitionBy("chain").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     block = F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / size).cast("int")
-    return requests.join(ranges.select("chain", "_range", block.alias("block")), ["chain", "_range"]).drop("_range")
+    return whole.unionByName(
+        requests.join(ranges.select("chain", "_range", block.alias("block")), ["chain", "_range"]).drop("_range"))
 
 
-def _walk(requests: DataFrame, starts: DataFrame, path: str, bounds: bool) -> DataFrame:
+def _walk(requests: DataFrame, starts: DataFrame, path: str) -> DataFrame:
     """Walk every block from its start; returns the written decisions and uses."""
     other = [c for c in requests.columns if c not in ("chain", "block", "position", "needs", "judged")]
     requests = requests.select("chain", "block", "position", "judged", F.col("needs").cast(NEEDS), *other,
@@ -138,13 +144,10 @@ def _walk(requests: DataFrame, starts: DataFrame, path: str, bounds: bool) -> Da
     out = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema.fields if f.name != "kind"])
     out = out.add("refused_by", T.IntegerType()).add("left", T.ArrayType(T.LongType())).add("use", _USE)
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _walk_partition(batches, bounds)
-
     # A fixed number of partitions: the work is Python per row, which sizes in bytes would underrate.
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (rows.repartition(n, "chain", "block").sortWithinPartitions("chain", "block", "kind", "position")
-     .mapInArrow(walk, out).write.parquet(path))
+     .mapInArrow(_walk_partition, out).write.parquet(path))
     return rows.sparkSession.read.schema(out).parquet(path)
 
 
@@ -184,7 +187,7 @@ def _values(column: pa.Array) -> list:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
-def _walk_partition(batches: Iterator[pa.RecordBatch], bounds: bool) -> Iterator[pa.RecordBatch]:
+def _walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     now, last, schema = None, None, None
     for batch in batches:
         passed = batch.select([n for n in batch.schema.names if n != "kind"])
@@ -217,7 +220,7 @@ def _walk_partition(batches: Iterator[pa.RecordBatch], bounds: bool) -> Iterator
                     if have is None or have < amounts[k]:
                         refused = k - a
                         break
-                if bounds:
+                if blocks[i] != WHOLE:  # only these may start from another stock
                     now.note(list(zip(resources[a:b], amounts[a:b])), refused)
                 if refused is None:
                     for k in range(a, b):
@@ -281,7 +284,7 @@ def _shifted(walked: DataFrame, settled: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.when(more != 0, F.struct("resource", more)))).alias("_more")))
     left = F.zip_with("needs", "left", lambda need, stock:
                       stock + F.coalesce(F.try_element_at("_more", need["resource"]), F.lit(0)))
-    # Chains of one block are walked once.
+    # Chains in one piece are walked once.
     return (walked.where("use is null").drop("use").join(last, ["chain", "block"], "left")
             .where(F.col("round") == F.coalesce("_last", F.lit(0)))
             .withColumn("left", F.when(F.size("_more") > 0, left).otherwise(F.col("left")))

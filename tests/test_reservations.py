@@ -54,6 +54,19 @@ def test_reservations_equal_the_walk_in_order(spark, seed, block):
     assert {(x.chain, x.resource): x.stock for x in got.stocks.collect()} == level
 
 
+def test_only_long_chains_are_cut_and_keep_bounds(spark):
+    requests = [(chain, k * 1000, [(1, 1)], True) for chain, n in ((1, 6), (2, 30)) for k in range(n)]
+    folder = run_folder(spark, "whole")
+    got = reserve(spark.createDataFrame(requests, f"chain long, position long, needs {NEEDS}, judged boolean"),
+                  spark.createDataFrame([(1, 1, 4), (2, 1, 4)], "chain long, resource long, stock long"), folder,
+                  block_requests=6)
+    granted = got.decisions.where("refused_by is null").groupBy("chain").count()
+    assert {tuple(x) for x in granted.collect()} == {(1, 4), (2, 4)}
+    uses = spark.read.parquet(f"{folder}/walks").where("use is not null")
+    assert {x.block for x in uses.where("chain = 1").collect()} == {-1}
+    assert {x.block for x in uses.where("chain = 2").collect()} == set(range(5))
+
+
 def test_a_busy_product_is_posted_in_several_blocks(spark):
     t = load_tables(spark, data_dir("odd"))
     want, state = model_from_tables(t)
